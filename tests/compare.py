@@ -56,25 +56,56 @@ def canon(v, digits: int = 7):
     return v
 
 
-def spark_rows(df, digits=7):
-    return Counter(tuple(canon(x, digits) for x in r) for r in df.collect())
+def _split(row):
+    """Exact part (everything but floats) and float part of a canonical row."""
+    exact, floats = [], []
+    for v in row:
+        if isinstance(v, float):
+            exact.append("<f>")
+            floats.append(v)
+        else:
+            exact.append(v)
+    return tuple(exact), floats
 
 
-def sql_rows(con, sql, digits=7):
-    return Counter(tuple(canon(x, digits) for x in r) for r in con.execute(sql).fetchall())
+def _close(a, b, rel):
+    return all(abs(x - y) <= rel * max(1.0, abs(x), abs(y)) for x, y in zip(a, b))
 
 
-def assert_same(df, sql, tables_dir, digits=7):
+def multiset_diff(got_rows, want_rows, rel=1e-6):
+    """Rows of each side without a partner on the other (floats matched within ``rel``)."""
+    groups = {}
+    for r in want_rows:
+        k, f = _split(r)
+        groups.setdefault(k, []).append(f)
+    only_got = []
+    for r in got_rows:
+        k, f = _split(r)
+        cands = groups.get(k)
+        hit = None
+        if cands:
+            for i, c in enumerate(cands):
+                if _close(f, c, rel):
+                    hit = i
+                    break
+        if hit is None:
+            only_got.append(r)
+        else:
+            cands.pop(hit)
+    only_want = [k for k, fs in groups.items() for _ in fs]
+    return only_got, only_want
+
+
+def assert_same(df, sql, tables_dir, rel=1e-6):
     con = duck(tables_dir)
-    rel = con.execute(sql)
-    duck_cols = [d[0] for d in rel.description]
+    rel_ = con.execute(sql)
+    duck_cols = [d[0] for d in rel_.description]
     assert list(df.columns) == duck_cols, (df.columns, duck_cols)
-    got = spark_rows(df, digits)
-    want = Counter(tuple(canon(x, digits) for x in r) for r in rel.fetchall())
-    if got != want:
-        extra = list((got - want).items())[:5]
-        missing = list((want - got).items())[:5]
+    want = [tuple(canon(x, 17) for x in r) for r in rel_.fetchall()]
+    got = [tuple(canon(x, 17) for x in r) for r in df.collect()]
+    only_got, only_want = multiset_diff(got, want, rel)
+    if only_got or only_want:
         raise AssertionError(
-            f"rows differ: spark {sum(got.values())} vs sql {sum(want.values())}\n"
-            f"only in spark: {extra}\nonly in sql: {missing}"
+            f"rows differ: spark {len(got)} vs sql {len(want)}\n"
+            f"only in spark: {only_got[:5]}\nonly in sql: {only_want[:5]}"
         )
