@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from patronage.session import materialize
+
 DEFAULT_BUCKETS = 64
 
 
@@ -68,11 +70,15 @@ def cumulative_counts(
     ]).where(F.col("value").isNotNull() & ~F.isnan("value"))
     key = -F.col("value") if descending else F.col("value")
     base = base.withColumn("_key", key)
-    edges = _edges(base, "_key", buckets)
     names = ["cnt", *measures.keys()]
-    vc = base.groupBy(*group_cols, "value", "_key").agg(
-        F.count(F.lit(1)).alias("cnt"), *[F.sum(n).alias(n) for n in measures]
-    ).withColumn("_bucket", _bucket_expr(F.col("_key"), edges))
+    # distinct values with counts: materialized once, then sampled for bucket edges
+    vc = materialize(
+        base.groupBy(*group_cols, "value", "_key").agg(
+            F.count(F.lit(1)).alias("cnt"), *[F.sum(n).alias(n) for n in measures]
+        )
+    )
+    edges = _edges(vc, "_key", buckets)
+    vc = vc.withColumn("_bucket", _bucket_expr(F.col("_key"), edges))
     w_in = Window.partitionBy(*group_cols, "_bucket").orderBy("_key").rowsBetween(
         Window.unboundedPreceding, -1
     )

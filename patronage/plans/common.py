@@ -36,6 +36,10 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def sql_with(*parts: str) -> str:
-    """Join CTE definitions and a final SELECT into one statement."""
+    """Join CTE definitions (repeats dropped) and a final SELECT into one statement."""
     *ctes, select = parts
-    return ("WITH " + ",\n".join(ctes) + "\n" + select) if ctes else select
+    seen: list[str] = []
+    for c in ctes:
+        if c not in seen:
+            seen.append(c)
+    return ("WITH " + ",\n".join(seen) + "\n" + select) if seen else select

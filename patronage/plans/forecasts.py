@@ -55,7 +55,7 @@ def _em_sql(x: str = "x", m: str = "m") -> str:
 SCORED_CTES = CLEAN_LINES_CTES + (
     "cal_clean AS (SELECT * FROM clean WHERE invoice_date <= TIMESTAMP '2011-06-30 00:00:00')",
     *purchase_summary_ctes("cal_clean", "summary"),
-    f"""scored AS (
+    f"""btyd_scored AS (
   SELECT customer_id, frequency, recency, t, monetary_value,
          {_ey_sql('90.0', 'frequency', 'recency', 't')} AS predicted_purchases,
          {_em_sql('frequency', 'monetary_value')} AS predicted_monetary
@@ -63,7 +63,7 @@ SCORED_CTES = CLEAN_LINES_CTES + (
     f"""scored_customers AS (
   SELECT *, round(predicted_purchases * predicted_monetary * power(0.99, 90.0 / 365.0), 6) AS clv,
          round(1.0 - {_palive_sql('frequency', 'recency', 't')}, 6) AS churn_probability
-  FROM scored)""",
+  FROM btyd_scored)""",
 )
 
 SCORED_CUSTOMERS_SQL = sql_with(*SCORED_CTES, "SELECT * FROM scored_customers")

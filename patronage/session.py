@@ -28,3 +28,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of the job ``name`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/patronage/{name}/{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Cut the lineage of ``df`` with a reliable checkpoint under ``spark.checkpoint.dir``.
+
+    Used at fan-out points (a table read by several later steps, or by a driver-side action
+    such as quantile sampling) so that the upstream plan runs once, and so that a lost
+    executor re-reads the checkpoint instead of recomputing the whole lineage.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -41,9 +41,9 @@ def canon(v, digits: int = 7):
     if isinstance(v, (dt.datetime, dt.date)):
         return v.isoformat()
     if isinstance(v, dict):
-        return tuple(sorted((canon(k), canon(x)) for k, x in v.items()))
+        return tuple(sorted(((canon(k), canon(x)) for k, x in v.items()), key=repr))
     if hasattr(v, "asDict"):
-        return tuple(canon(x) for x in v)
+        return canon(v.asDict(recursive=False), digits)
     if isinstance(v, (list, tuple)):
         return tuple(canon(x) for x in v)
     try:
