@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.btyd import BgNbdParams, GammaGammaParams, expected_purchases
-from patronage.functions.ranking import cumulative_counts
 from patronage.functions.time import ts_lit
 from patronage.operators import btyd
+from patronage.operators.evaluation import classification_metrics, regression_metrics
 from patronage.operators import features as feat
 from patronage.plans.cleaning import CLEAN_LINES_CTES
 from patronage.plans.common import CUTOFF, FORECAST_END, HOLDOUT_END, clean_lines, sql_with, table
@@ -260,57 +260,6 @@ def outcomes(clean: DataFrame, scores: DataFrame, start=CUTOFF, end=FORECAST_END
     )
 
 
-def regression_metrics(df: DataFrame, pred: str, actual: str) -> DataFrame:
-    """customers, MAE, RMSE and R^2 (null when the actuals do not vary)."""
-    mean_a = df.agg(F.avg(actual).alias("_ma"))
-    e = F.col(pred) - F.col(actual)
-    d = F.col(actual) - F.col("_ma")
-    one = df.crossJoin(F.broadcast(mean_a)).agg(
-        F.count(F.lit(1)).cast("bigint").alias("customers"),
-        F.avg(F.abs(e)).alias("mae"),
-        F.sqrt(F.avg(e * e)).alias("rmse"),
-        F.sum(e * e).alias("_sse"),
-        F.sum(d * d).alias("_sst"),
-    )
-    return one.select("customers", "mae", "rmse",
-                      F.when(F.col("_sst") != 0, F.lit(1.0) - F.col("_sse") / F.col("_sst")).alias("r2"))
-
-
-def classification_metrics(df: DataFrame, score: str, label: str, threshold: float = 0.5) -> DataFrame:
-    """ROC AUC (ties count half), average precision over distinct thresholds, and precision,
-    recall, F1 at ``score >= threshold``. Ranks come from distributed cumulative counts."""
-    cum = cumulative_counts(df, score, measures={"pos": F.col(label)})
-    neg = F.col("cnt") - F.col("pos")
-    neg_before = F.col("cnt_before") - F.col("pos_before")
-    tp_incl = F.col("pos_total") - F.col("pos_before")
-    pp_incl = F.col("cnt_total") - F.col("cnt_before")
-    parts = cum.agg(
-        F.sum(F.col("pos") * (neg_before + neg / F.lit(2.0))).alias("_auc_num"),
-        F.sum(F.col("pos") * tp_incl / pp_incl).alias("_ap_num"),
-        F.max("pos_total").alias("_pos_all"),
-        F.max("cnt_total").alias("_cnt_all"),
-    )
-    at = df.agg(
-        F.count(F.lit(1)).cast("bigint").alias("customers"),
-        F.count_if((F.col(score) >= threshold) & (F.col(label) == 1)).alias("_tp"),
-        F.count_if(F.col(score) >= threshold).alias("_pp"),
-        F.count_if(F.col(label) == 1).alias("_p"),
-    )
-    P, N = F.col("_pos_all"), F.col("_cnt_all") - F.col("_pos_all")
-    both = (P > 0) & (N > 0)
-    prec = F.when(F.col("_pp") > 0, F.col("_tp") / F.col("_pp")).otherwise(F.lit(0.0))
-    rec = F.when(F.col("_p") > 0, F.col("_tp") / F.col("_p")).otherwise(F.lit(0.0))
-    f1 = F.when(prec + rec > 0, F.lit(2.0) * prec * rec / (prec + rec)).otherwise(F.lit(0.0))
-    return at.crossJoin(parts).select(
-        "customers",
-        F.when(both, F.col("_auc_num") / (P * N)).alias("roc_auc"),
-        F.when(both, F.col("_ap_num") / P).alias("average_precision"),
-        prec.alias("precision"),
-        rec.alias("recall"),
-        f1.alias("f1"),
-    )
-
-
 def clv_forecast_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     clean = clean_lines(spark, tables_dir)
     out = outcomes(clean, scored(clean)).withColumn("_pred", F.greatest(F.col("clv"), F.lit(0.0)))
