@@ -397,3 +397,19 @@ def frequency_recency_grid(summary: DataFrame, bgnbd: BgNbdParams, t: float = 1.
         expected_purchases(x, tx, T, t, bgnbd).alias("expected_purchases"),
         p_alive(x, tx, T, bgnbd).alias("p_alive"),
     )
+
+
+def bgnbd_neg_log_likelihood(summary: DataFrame, params: BgNbdParams, x: str = "frequency", t_x: str = "recency",
+                             T: str = "t") -> float:
+    """-mean ln L of the BG/NBD model at ``params`` (times in the summary's unit)."""
+    stats = _bgnbd_stats(summary, x, t_x, T)
+    hist = stats.groupBy("x").agg(F.sum("n").alias("n")).collect()
+    xs = np.array([h["x"] for h in hist], dtype=float)
+    ns = np.array([h["n"] for h in hist], dtype=float)
+    N = float(ns.sum())
+    theta = np.array([params.r, params.alpha, params.a, params.b])
+    (s_ll, *_), = _evaluate(stats, ("r", "alpha", "a", "b"), [theta], _bgnbd_terms(), {"scale": 1.0})
+    r, alpha, a, b = theta
+    g_ll = np.sum(ns * (lgamma(r + xs) - math.lgamma(r) + math.lgamma(a + b) + lgamma(b + xs)
+                        - math.lgamma(b) - lgamma(a + b + xs))) + N * r * math.log(alpha)
+    return float(-(g_ll + s_ll) / N)
