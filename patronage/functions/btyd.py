@@ -97,34 +97,35 @@ def discount_factor(horizon_days: float, annual_rate: float) -> float:
     return (1.0 - annual_rate) ** (horizon_days / 365.0)
 
 
-def prob_repeat_count(n: int, T: Column, prm: BgNbdParams) -> Column:
-    """P(X(T) = n): probability of exactly ``n`` repeat purchases in (0, T] for a new customer.
-
-    P = B(a, b+n)/B(a, b) NB(n) + 1{n>0} B(a+1, b+n-1)/B(a, b) [1 - sum_{j<n} NB(j)],
-    NB(j) = (r)_j / j! (alpha/(alpha+T))^r (T/(alpha+T))^j. Beta ratios are finite products.
+def repeat_count_probabilities(T: Column, prm: BgNbdParams, max_x: int) -> Column:
+    """[P(X(T) = 0), ..., P(X(T) = max_x - 1), P(X(T) >= max_x)]: repeat purchases in (0, T].
+
+    P(X = x) = B(a, b+x)/B(a, b) NB(x) + 1{x>0} B(a+1, b+x-1)/B(a, b) [1 - sum_{j<x} NB(j)], with
+    NB(j) = (r)_j / j! (alpha/(alpha+T))^r (T/(alpha+T))^j. All terms come from one running
+    recurrence (JVM-side ``aggregate``): NB(x+1) = NB(x) (r+x)/(x+1) T/(alpha+T),
+    B(a, b+x+1)/B(a, b) = B(a, b+x)/B(a, b) (b+x)/(a+b+x), and
+    B(a+1, b+x-1)/B(a, b) = a B(a, b+x)/B(a, b) / (b+x-1).
     """
-    r, alpha, a, b = (float(prm.r), float(prm.alpha), float(prm.a), float(prm.b))
-    share = T / (F.lit(alpha) + T)
-    base = F.pow(F.lit(alpha) / (F.lit(alpha) + T), F.lit(r))
-
-    def nb(j: int) -> Column:
-        coef = 1.0
-        for i in range(j):
-            coef *= (r + i) / (i + 1)
-        return F.lit(coef) * base * F.pow(share, F.lit(float(j)))
-
-    beta1 = 1.0
-    for i in range(n):
-        beta1 *= (b + i) / (a + b + i)
-    out = F.lit(beta1) * nb(n)
-    if n > 0:
-        beta2 = a
-        for i in range(n - 1):
-            beta2 *= b + i
-        for i in range(n):
-            beta2 /= a + b + i
-        tail = F.lit(1.0)
-        for j in range(n):
-            tail = tail - nb(j)
-        out = out + F.lit(beta2) * tail
-    return out
+    r, alpha, a, b = (F.lit(float(v)) for v in (prm.r, prm.alpha, prm.a, prm.b))
+    share = T / (alpha + T)
+    init = F.struct(
+        F.pow(alpha / (alpha + T), r).alias("nb"),
+        F.lit(1.0).alias("b1"),
+        F.lit(0.0).alias("cum"),
+        F.array().cast("array<double>").alias("p"),
+    )
+
+    def step(acc, k):
+        x = k.cast("double")
+        p = acc["b1"] * acc["nb"] + F.when(
+            x > 0, a * acc["b1"] / (b + x - F.lit(1.0)) * (F.lit(1.0) - acc["cum"])
+        ).otherwise(F.lit(0.0))
+        return F.struct(
+            (acc["nb"] * (r + x) / (x + F.lit(1.0)) * share).alias("nb"),
+            (acc["b1"] * (b + x) / (a + b + x)).alias("b1"),
+            (acc["cum"] + acc["nb"]).alias("cum"),
+            F.concat(acc["p"], F.array(p)).alias("p"),
+        )
+
+    probs = F.aggregate(F.sequence(F.lit(0), F.lit(max_x - 1)), init, step, lambda acc: acc["p"])
+    return F.concat(probs, F.array(F.lit(1.0) - F.aggregate(probs, F.lit(0.0), lambda s, v: s + v)))

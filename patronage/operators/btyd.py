@@ -27,7 +27,7 @@ from patronage.functions.btyd import (
     expected_order_value,
     expected_purchases,
     p_alive,
-    prob_repeat_count,
+    repeat_count_probabilities,
 )
 
 RETRY_PENALIZERS = (0.001, 0.01, 0.1, 1.0)
@@ -367,9 +367,8 @@ def repeat_frequency_fit(summary: DataFrame, bgnbd: BgNbdParams, max_x: int = 7)
         F.count(F.lit(1)).cast("bigint").alias("observed")
     )
     ages = summary.groupBy(F.col("t").cast("double").alias("T")).agg(F.count(F.lit(1)).cast("double").alias("n"))
-    probs = [prob_repeat_count(i, F.col("T"), bgnbd) for i in range(max_x)]
-    tail = F.lit(1.0) - sum(probs, F.lit(0.0))
-    exp_row = ages.agg(*[F.sum(F.col("n") * p).alias(f"e{i}") for i, p in enumerate([*probs, tail])])
+    probs = ages.select("n", repeat_count_probabilities(F.col("T"), bgnbd, max_x).alias("_p"))
+    exp_row = probs.agg(*[F.sum(F.col("n") * F.col("_p")[i]).alias(f"e{i}") for i in range(max_x + 1)])
     exp_long = exp_row.select(F.inline(F.array(*[
         F.struct(F.lit(i).alias("repeat_purchases"), F.col(f"e{i}").alias("expected")) for i in range(max_x + 1)
     ])))

@@ -98,15 +98,17 @@ def score_and_recommend(scored: DataFrame, playbook: DataFrame) -> DataFrame:
     )
 
 
-PRIORITY_ORDER = (F.col("priority_score").desc_nulls_last(), F.col("customer_id").asc())
+def priority_order() -> tuple[Column, Column]:
+    """Priority score descending (nulls last), then customer id ascending."""
+    return F.col("priority_score").desc_nulls_last(), F.col("customer_id").asc()
 
 
 def top_priority(recs: DataFrame, n: int = 100) -> DataFrame:
     """First n customers by priority (nulls last, ties by id) with rank and value at risk."""
-    top = recs.orderBy(*PRIORITY_ORDER).limit(n)
+    top = recs.orderBy(*priority_order()).limit(n)
     # n rows: the ranking window runs on the bounded top-k
     return top.select(
-        F.row_number().over(Window.orderBy(*PRIORITY_ORDER)).cast("int").alias("rank"),
+        F.row_number().over(Window.orderBy(*priority_order())).cast("int").alias("rank"),
         "customer_id", "clv", "churn_probability", "clv_band", "churn_risk", "priority_score",
         (F.col("clv") * F.col("churn_probability")).alias("value_at_risk"),
     )
@@ -117,7 +119,7 @@ def action_plan(recs: DataFrame, n: int = 10) -> DataFrame:
 
     ``row_number() <= n`` lets Spark keep only n rows per segment before the shuffle.
     """
-    w = Window.partitionBy("combined_segment").orderBy(*PRIORITY_ORDER)
+    w = Window.partitionBy("combined_segment").orderBy(*priority_order())
     top = recs.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n)
     ids = top.groupBy("combined_segment").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("_rn", "customer_id"))), lambda s: s["customer_id"]).alias(

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.numeric import finite_or, zero_div
+from patronage.functions.numeric import finite_or, money_sum, zero_div
 from patronage.functions.time import to_datetime, ts_lit, whole_days
 
 # The 13 point-in-time model features, in model input order.
@@ -47,7 +47,7 @@ def rfm_features(clean: DataFrame, cutoff, upto=None) -> DataFrame:
     agg = df.groupBy("customer_id").agg(
         F.max("invoice_date").alias("_last"),
         F.count_distinct("invoice_no").alias("frequency"),
-        F.sum("total_sales").alias("monetary"),
+        money_sum("total_sales").alias("monetary"),
     )
     return agg.select(
         "customer_id",
@@ -63,7 +63,7 @@ def rfm_line_features(lines: DataFrame, cutoff) -> DataFrame:
     agg = lines.groupBy("customer_id").agg(
         F.max("invoice_date").alias("_last"),
         F.count(F.lit(1)).alias("frequency"),
-        F.sum("total_sales").alias("monetary"),
+        money_sum("total_sales").alias("monetary"),
     )
     return agg.select(
         "customer_id",

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from patronage.functions.numeric import money_sum
 from patronage.functions.ranking import exact_percentiles
 from patronage.functions.time import quarter_label, whole_days
 from patronage.sources.invoices import customer_text
@@ -140,7 +141,7 @@ def top_products(clean: DataFrame, n: int = 10) -> DataFrame:
 
 
 def top_customers_by_revenue(clean: DataFrame, n: int = 20) -> DataFrame:
-    per = clean.groupBy("customer_id").agg(F.sum("total_sales").alias("revenue"))
+    per = clean.groupBy("customer_id").agg(money_sum("total_sales").alias("revenue"))
     top = ranked_top(per, [F.col("revenue").desc(), F.col("customer_id").asc()], n)
     return top.select("rank", "customer_id", "revenue")
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.ranking import exact_percentiles
-from patronage.operators.decisioning import PRIORITY_ORDER, churn_band
+from patronage.operators.decisioning import churn_band, priority_order
 
 # Campaign defaults and bounds.
 DEFAULT_TOP_N = 100
@@ -40,7 +40,7 @@ def segment_summary(recs: DataFrame) -> DataFrame:
 
 
 def _top(recs: DataFrame, n: int) -> DataFrame:
-    return recs.orderBy(*PRIORITY_ORDER).limit(n)
+    return recs.orderBy(*priority_order()).limit(n)
 
 
 def business_summary(recs: DataFrame, top_n: int = DEFAULT_TOP_N, high_churn: float = 0.5) -> DataFrame:
@@ -124,8 +124,8 @@ def campaign_roi_batch(requests: DataFrame, recs: DataFrame) -> DataFrame:
     req = req.withColumn("_valid", F.coalesce(valid, F.lit(False)))
     # prefix totals over the first MAX_TOP_N customers by priority (a bounded top-k)
     top = _top(recs, MAX_TOP_N)
-    w = Window.orderBy(*PRIORITY_ORDER)
-    run = Window.orderBy(*PRIORITY_ORDER).rowsBetween(Window.unboundedPreceding, 0)
+    w = Window.orderBy(*priority_order())
+    run = Window.orderBy(*priority_order()).rowsBetween(Window.unboundedPreceding, 0)
     prefix = top.select(
         F.row_number().over(w).alias("_rank"),
         F.count(F.lit(1)).over(run).alias("_n"),
@@ -209,7 +209,7 @@ def run_summary(recs: DataFrame, top_ids: int = 10) -> DataFrame:
     bands = recs.groupBy("clv_band").agg(F.count(F.lit(1)).cast("bigint").alias("_n")).agg(
         F.map_from_entries(F.collect_list(F.struct("clv_band", "_n"))).alias("band_counts")
     )
-    top = _top(recs, top_ids).select(F.row_number().over(Window.orderBy(*PRIORITY_ORDER)).alias("_r"), "customer_id")
+    top = _top(recs, top_ids).select(F.row_number().over(Window.orderBy(*priority_order())).alias("_r"), "customer_id")
     ids = top.agg(F.transform(F.array_sort(F.collect_list(F.struct("_r", "customer_id"))), lambda s: s["customer_id"])
                   .alias("top_ids"))
     return allc.crossJoin(bands).crossJoin(ids)

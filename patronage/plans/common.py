@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.operators.cleaning import clean_invoice_lines, notebook_clean_lines, observation_window
+from patronage.session import shared
 from patronage.sources.invoices import read_invoice_lines
 from patronage.sources.tables import read_table, table_path
 
@@ -20,11 +21,15 @@ def invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean_invoice_lines(invoice_lines(spark, tables_dir))
+    """Clean lines (training order), materialized once per session and input version."""
+    return shared(spark, "clean_lines", [table_path(tables_dir, "invoice_lines")],
+                  lambda: clean_invoice_lines(invoice_lines(spark, tables_dir)))
 
 
 def notebook_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return notebook_clean_lines(invoice_lines(spark, tables_dir))
+    """Lines cleaned in the analysis order, materialized once per session and input version."""
+    return shared(spark, "notebook_lines", [table_path(tables_dir, "invoice_lines")],
+                  lambda: notebook_clean_lines(invoice_lines(spark, tables_dir)))
 
 
 def window_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,8 +24,8 @@ CUTOFF_TS = "TIMESTAMP '2011-06-30 00:00:00'"
 RFM_CTES = CLEAN_LINES_CTES + (
     f"""rfm AS (
   SELECT customer_id, {sql_days('max(invoice_date)', CUTOFF_TS)} AS recency,
-         count(DISTINCT invoice_no) AS frequency, sum(total_sales) AS monetary,
-         ln(1 + sum(total_sales)) AS monetary_log
+         count(DISTINCT invoice_no) AS frequency, round(sum(total_sales), 4) AS monetary,
+         ln(1 + round(sum(total_sales), 4)) AS monetary_log
   FROM clean WHERE invoice_date <= {CUTOFF_TS} GROUP BY customer_id)""",
 )
 
@@ -34,7 +34,7 @@ RFM_FEATURES_SQL = sql_with(*RFM_CTES, "SELECT * FROM rfm")
 RFM_LINE_FEATURES_SQL = sql_with(
     *WINDOW_LINES_CTES,
     f"""SELECT customer_id, {sql_days('max(invoice_date)', CUTOFF_TS)} AS recency,
-       count(*) AS frequency, sum(total_sales) AS monetary
+       count(*) AS frequency, round(sum(total_sales), 4) AS monetary
 FROM window_lines GROUP BY customer_id""",
 )
 

@@ -7,9 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from patronage.operators import btyd
 from patronage.operators import decisioning as dec
 from patronage.plans.common import clean_lines, sql_with, table
-from patronage.plans.forecasts import SCORED_CTES, SCORING_BGNBD, SCORING_GAMMA_GAMMA, calibration_summary, scored
+from patronage.plans.forecasts import (
+    SCORED_CTES,
+    SCORING_BGNBD,
+    SCORING_GAMMA_GAMMA,
+    calibration_summary,
+    scored_customers,
+)
 from patronage.plans.forecasts import DISCOUNTED_CLV_SQL as _DCLV_SQL
-from patronage.session import run_folder
+from patronage.session import run_folder, shared
+from patronage.sources.tables import table_path
 
 # CTEs: scored customers banded by value quintiles and churn thresholds, with playbook actions
 # and the priority score (mean of average-tie percentile ranks of clv and churn).
@@ -120,14 +127,18 @@ GROUP BY g.clv_segment, g.churn_risk_segment""",
 
 
 def recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The recommendations table as a lazy plan (not written)."""
-    return dec.score_and_recommend(scored(clean_lines(spark, tables_dir)), table(spark, tables_dir, "action_playbook"))
+    """The recommendations table (materialized once per session and input version)."""
+    return shared(
+        spark, "recommendations",
+        [table_path(tables_dir, "invoice_lines"), table_path(tables_dir, "action_playbook")],
+        lambda: dec.score_and_recommend(scored_customers(spark, tables_dir), table(spark, tables_dir, "action_playbook")),
+    )
 
 
 def write_recommendations(recs: DataFrame, path: str) -> DataFrame:
     """Write the recommendations table in priority order (range-partitioned sort, so the files
     are in order) and return it as read back."""
-    recs.orderBy(*dec.PRIORITY_ORDER).write.mode("errorifexists").parquet(path)
+    recs.orderBy(*dec.priority_order()).write.mode("errorifexists").parquet(path)
     return recs.sparkSession.read.parquet(path)
 
 
@@ -153,7 +164,7 @@ def log_clv_quintiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def churn_bands_four(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dec.churn_bands_four(scored(clean_lines(spark, tables_dir)))
+    return dec.churn_bands_four(scored_customers(spark, tables_dir))
 
 
 def next_best_action(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,5 +180,5 @@ def segment_crosstab(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_clv_band_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dec.approx_band_edges(scored(clean_lines(spark, tables_dir)))
+    return dec.approx_band_edges(scored_customers(spark, tables_dir))
 

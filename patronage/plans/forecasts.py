@@ -13,7 +13,8 @@ from patronage.operators import features as feat
 from patronage.plans.cleaning import CLEAN_LINES_CTES
 from patronage.plans.common import CUTOFF, FORECAST_END, HOLDOUT_END, clean_lines, sql_with, table
 from patronage.plans.customers import CAL_HOLDOUT_CTES, purchase_summary_ctes
-from patronage.session import run_folder
+from patronage.session import run_folder, shared
+from patronage.sources.tables import table_path
 
 # Fixed scoring parameters in days (BG/NBD r, alpha, a, b; Gamma-Gamma p, q, v), the
 # forecast horizon in days and the annual discount rate.
@@ -154,7 +155,9 @@ def scored(clean: DataFrame) -> DataFrame:
 
 
 def scored_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scored(clean_lines(spark, tables_dir))
+    """Fixed-parameter scores of the calibration customers (materialized once per session)."""
+    return shared(spark, "scored_customers", [table_path(tables_dir, "invoice_lines")],
+                  lambda: scored(clean_lines(spark, tables_dir)))
 
 
 def discounted_clv(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -262,13 +265,14 @@ def outcomes(clean: DataFrame, scores: DataFrame, start=CUTOFF, end=FORECAST_END
 
 def clv_forecast_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     clean = clean_lines(spark, tables_dir)
-    out = outcomes(clean, scored(clean)).withColumn("_pred", F.greatest(F.col("clv"), F.lit(0.0)))
+    out = outcomes(clean, scored_customers(spark, tables_dir)).withColumn("_pred", F.greatest(F.col("clv"), F.lit(0.0)))
     return regression_metrics(out, "_pred", "actual")
 
 
 def churn_score_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     clean = clean_lines(spark, tables_dir)
-    return classification_metrics(outcomes(clean, scored(clean)), "churn_probability", "label", 0.5)
+    return classification_metrics(outcomes(clean, scored_customers(spark, tables_dir)), "churn_probability", "label",
+                                  0.5)
 
 
 def score_submitted(requests: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -84,7 +84,7 @@ TOP_PRODUCTS_SQL = sql_with(
 
 TOP_CUSTOMERS_BY_REVENUE_SQL = sql_with(
     *CLEAN_LINES_CTES,
-    """top AS (SELECT customer_id, sum(total_sales) AS revenue FROM clean GROUP BY customer_id
+    """top AS (SELECT customer_id, round(sum(total_sales), 4) AS revenue FROM clean GROUP BY customer_id
         ORDER BY revenue DESC, customer_id LIMIT 20)""",
     """SELECT CAST(row_number() OVER (ORDER BY revenue DESC, customer_id) AS INTEGER) AS rank, customer_id, revenue
 FROM top""",

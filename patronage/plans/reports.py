@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from patronage.operators import decisioning as dec
 from patronage.operators import reports as rep
 from patronage.operators import segmentation as seg
-from patronage.plans.common import clean_lines, sql_with, table
+from patronage.plans.common import sql_with, table
 from patronage.plans.customers import rfm_features as _rfm
 from patronage.plans.decisions import RECOMMENDATION_CTES, recommendations
-from patronage.plans.forecasts import scored
+from patronage.plans.forecasts import scored_customers
 from patronage.plans.segments import NAMED_CTES, SCORES_CTES
 from patronage.plans.segments import segment_leaders as _leaders
 from patronage.session import run_folder
@@ -178,12 +178,9 @@ def executive_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customer_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    clean = clean_lines(spark, tables_dir)
     rfm = _rfm(spark, tables_dir)
     rules = seg.rfm_rule_segments(seg.rfm_quartile_scores(rfm)).join(rfm, "customer_id")
-    sc = scored(clean)
-    recs = dec.score_and_recommend(sc, table(spark, tables_dir, "action_playbook"))
-    return rep.customer_profiles(rules, sc, recs)
+    return rep.customer_profiles(rules, scored_customers(spark, tables_dir), recommendations(spark, tables_dir))
 
 
 def campaign_roi_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -191,7 +188,7 @@ def campaign_roi_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def prediction_lookup_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rep.prediction_lookup_batch(table(spark, tables_dir, "score_requests"), scored(clean_lines(spark, tables_dir)))
+    return rep.prediction_lookup_batch(table(spark, tables_dir, "score_requests"), scored_customers(spark, tables_dir))
 
 
 def reload_saved_results(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -39,3 +39,34 @@ def materialize(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHARED: dict = {}
+
+
+def input_signature(spark: SparkSession, paths) -> tuple:
+    """(path, bytes, files, modification time) per input path, read through the Hadoop
+    file system so it works for local, HDFS and object-store paths alike."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        fs = path.getFileSystem(conf)
+        summary = fs.getContentSummary(path)
+        out.append((p, summary.getLength(), summary.getFileCount(), fs.getFileStatus(path).getModificationTime()))
+    return tuple(out)
+
+
+def shared(spark: SparkSession, name: str, inputs, build):
+    """A table that many jobs start from, built once per session and input version.
+
+    ``build()`` returns the DataFrame; it is checkpointed under spark.checkpoint.dir and reused
+    while the input files (``inputs``: paths) keep their size and modification time.
+    """
+    key = (spark.sparkContext.applicationId, name, input_signature(spark, inputs))
+    df = _SHARED.get(key)
+    if df is None:
+        df = materialize(build())
+        _SHARED[key] = df
+    return df

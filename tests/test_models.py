@@ -6,7 +6,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from patronage.functions.btyd import BgNbdParams, GammaGammaParams, expected_purchases, p_alive, prob_repeat_count
+from patronage.functions.btyd import (
+    BgNbdParams,
+    GammaGammaParams,
+    expected_purchases,
+    p_alive,
+    repeat_count_probabilities,
+)
 from patronage.operators import btyd
 
 CDNOW = BgNbdParams(r=0.243, alpha=4.414, a=0.793, b=2.426)
@@ -23,9 +29,18 @@ def test_published_cdnow_example(spark):
 def test_repeat_count_probabilities_sum_to_one(spark):
     df = spark.createDataFrame([(20.0,), (300.0,)], "T double")
     prm = BgNbdParams(2.0, 400.0, 0.8, 2.5)
-    total = sum(prob_repeat_count(i, F.col("T"), prm) for i in range(60))
-    for r in df.select(total.alias("s")).collect():
-        assert r.s == pytest.approx(1.0, abs=1e-9)
+    rows = df.select(repeat_count_probabilities(F.col("T"), prm, 60).alias("p")).collect()
+    for r in rows:
+        assert len(r.p) == 61 and r.p[-1] == pytest.approx(0.0, abs=1e-6)
+        assert all(v >= 0 for v in r.p[:-1])
+    # x = 0 against the closed form: beta1 NB(0), no tail term
+    t0 = rows[0].p[0]
+    assert t0 == pytest.approx((400 / 420) ** 2.0, rel=1e-12)
+    # the mean repeat count equals the expected purchases of a new customer over (0, T]
+    zero = F.lit(0.0)
+    ey = df.select(expected_purchases(zero, zero, zero, F.col("T"), prm).alias("e")).collect()
+    for r, e in zip(rows, ey):
+        assert sum(i * v for i, v in enumerate(r.p[:-1])) == pytest.approx(e.e, rel=1e-8)
 
 
 def _simulate_bgnbd(n, prm, seed):
