@@ -39,6 +39,32 @@ def drop_missing(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.where(cond)
 
 
+def normalize_types(df: DataFrame, strict: bool = True) -> DataFrame:
+    """Type text inputs: customer number to whole-number text, quantity and price to numbers,
+    invoice date to a zone-less timestamp.
+
+    Strict mode truncates the customer number and fails the job on an unparsable date or
+    number (ANSI casts); lenient mode rounds the customer number and turns bad values into null.
+    """
+    cust = F.col("customer_id").cast("double")
+    if strict:
+        cid = cust.cast("bigint").cast("string")
+        date = F.to_timestamp_ntz(F.col("invoice_date").cast("string"))
+        qty = F.col("quantity").cast("bigint")
+        price = F.col("unit_price").cast("double")
+    else:
+        cid = F.rint(F.expr("try_cast(customer_id AS double)")).cast("bigint").cast("string")
+        date = F.expr("try_to_timestamp(CAST(invoice_date AS STRING))").cast("timestamp_ntz")
+        qty = F.expr("try_cast(quantity AS bigint)")
+        price = F.expr("try_cast(unit_price AS double)")
+    return (
+        df.withColumn("customer_id", cid)
+        .withColumn("invoice_date", date)
+        .withColumn("quantity", qty)
+        .withColumn("unit_price", price)
+    )
+
+
 def with_customer_text(df: DataFrame) -> DataFrame:
     """customer_id (a whole number held as double) becomes whole-number text."""
     return df.withColumn("customer_id", customer_text(F.col("customer_id")))

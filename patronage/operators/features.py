@@ -158,6 +158,28 @@ def calibration_holdout_summary(clean: DataFrame, calibration_end, observation_e
     )
 
 
+def orders_in_window(clean: DataFrame, snapshot, days: int) -> DataFrame:
+    """Distinct invoices per customer in (snapshot - days, snapshot]."""
+    s = to_datetime(snapshot)
+    ts = F.col("invoice_date")
+    sub = clean.where((ts > ts_lit(s - dt.timedelta(days=days))) & (ts <= ts_lit(s)))
+    return sub.groupBy("customer_id").agg(F.count_distinct("invoice_no").cast("bigint").alias(f"orders_last_{days}d"))
+
+
+def spend_in_window(clean: DataFrame, snapshot, days: int) -> DataFrame:
+    """Summed line revenue per customer in (snapshot - days, snapshot]."""
+    s = to_datetime(snapshot)
+    ts = F.col("invoice_date")
+    sub = clean.where((ts > ts_lit(s - dt.timedelta(days=days))) & (ts <= ts_lit(s)))
+    return sub.groupBy("customer_id").agg(F.sum("total_sales").alias(f"spend_last_{days}d"))
+
+
+def avg_basket_size(clean: DataFrame) -> DataFrame:
+    """Mean over a customer's invoices of the invoice's summed quantity."""
+    inv = clean.groupBy("customer_id", "invoice_no").agg(F.sum("quantity").alias("_q"))
+    return inv.groupBy("customer_id").agg(F.avg("_q").alias("avg_basket_size"))
+
+
 def _check_window(days: int) -> None:
     if days is None or days <= 0:
         raise ValueError(f"window must be a positive number of days, got {days}")

@@ -8,6 +8,7 @@ neither loses nor repeats rows. Readers of the landing folder see committed file
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from patronage.sources.invoices import INVOICE_LINE_SCHEMA, normalize_landing
@@ -46,9 +47,8 @@ def read_landing(spark: SparkSession, landing_path: str) -> DataFrame:
     return spark.read.schema(normalize_landing_schema()).parquet(landing_path)
 
 
-def normalize_landing_schema():
-    from pyspark.sql import types as T
-
+def normalize_landing_schema() -> T.StructType:
+    """Landing-table schema: the raw schema with customer_id as text."""
     return T.StructType(
         [T.StructField(f.name, T.StringType() if f.name == "customer_id" else f.dataType) for f in INVOICE_LINE_SCHEMA.fields]
     )

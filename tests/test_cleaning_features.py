@@ -122,3 +122,39 @@ def test_clean_is_independent_of_partitioning(spark, tiny_dir):
     a = cl.clean_invoice_lines(lines).groupBy().agg(F.count("*"), F.sum("total_sales")).first()
     b = cl.clean_invoice_lines(lines.repartition(13)).groupBy().agg(F.count("*"), F.sum("total_sales")).first()
     assert a[0] == b[0] and a[1] == pytest.approx(b[1], rel=1e-12)
+
+
+def test_csv_source_and_type_normalization(spark, tmp_path):
+    from patronage.operators.cleaning import normalize_types
+    from patronage.sources.csv import read_invoice_csv
+
+    # made-up lines for the test; one has a bad date and one a fractional customer number
+    path = tmp_path / "lines.csv"
+    path.write_bytes(
+        "invoice_no,stock_code,description,quantity,invoice_date,unit_price,customer_id,country\n"
+        'A1,X,"Caf\xe9, large",2,2011-01-02 10:00:00,1.5,17850.0,France\n'
+        "A2,Y,Mug,1,not a date,2.0,17850.6,UK\n"
+        "A3,Z,,3,2011-01-03 00:00:00,0.5,,NA\n".encode("ISO-8859-1")
+    )
+    raw = read_invoice_csv(spark, str(path))
+    rows = {r.invoice_no: r for r in raw.collect()}
+    assert rows["A1"].description == "Café, large" and rows["A3"].customer_id is None
+    assert rows["A3"].country == "NA"
+    assert read_invoice_csv(spark, str(path), null_values="NA").where("country IS NULL").count() == 1
+    lenient = {r.invoice_no: r for r in normalize_types(raw, strict=False).collect()}
+    assert lenient["A1"].customer_id == "17850" and lenient["A2"].customer_id == "17851"
+    assert lenient["A2"].invoice_date is None and lenient["A1"].quantity == 2
+    with pytest.raises(Exception):
+        normalize_types(raw, strict=True).collect()
+    ok = normalize_types(raw.where("invoice_no <> 'A2'"), strict=True).collect()
+    assert {r.customer_id for r in ok} == {"17850", None}
+
+
+def test_window_counters(spark):
+    rows = [clean_line("c", "a", "2021-03-01 00:00:00", 10, qty=2), clean_line("c", "a", "2021-03-25 00:00:00", 5),
+            clean_line("c", "b", "2021-03-30 00:00:00", 7, qty=4), clean_line("d", "z", "2021-01-01 00:00:00", 1)]
+    df = spark.createDataFrame(rows, CLEAN_SCHEMA)
+    o = {r.customer_id: r.orders_last_7d for r in feat.orders_in_window(df, "2021-03-31", 7).collect()}
+    s = {r.customer_id: r.spend_last_30d for r in feat.spend_in_window(df, "2021-03-31", 30).collect()}
+    b = {r.customer_id: r.avg_basket_size for r in feat.avg_basket_size(df).collect()}
+    assert o == {"c": 2} and s == {"c": 12.0} and b["c"] == 3.5
