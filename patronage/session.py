@@ -31,14 +31,18 @@ def run_folder(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df):
-    """Cut the lineage of ``df`` with a reliable checkpoint under ``spark.checkpoint.dir``.
+    """Write ``df`` as a Parquet table in a fresh folder under ``spark.checkpoint.dir`` and
+    return the table read back.
 
     Used at fan-out points (a table read by several later steps, or by a driver-side action
-    such as quantile sampling) so that the upstream plan runs once, and so that a lost
-    executor re-reads the checkpoint instead of recomputing the whole lineage.
+    such as quantile sampling) so that the upstream plan runs once. The written table cuts the
+    lineage (a lost executor re-reads files instead of recomputing the upstream), and unlike an
+    RDD checkpoint later readers still get column pruning and filter pushdown.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = run_folder(spark, "tables")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 _SHARED: dict = {}
