@@ -11,6 +11,10 @@ partition. Both break on customer-sized tables at scale. The helpers here instea
    evenly), and add per-bucket offsets computed from a table of at most groups x buckets rows.
 
 The results are exact: the buckets only decide how work is split, never what is counted.
+
+When the table of distinct values is small (at most ``SMALL_DISTINCT`` rows, checked by counting
+it after it is written), the bucketing is skipped: a window per group over at most that many
+rows, or Spark's exact ``percentile`` with value frequencies, is cheaper and stays bounded.
 """
 
 from __future__ import annotations
@@ -23,6 +27,7 @@ from pyspark.sql import functions as F
 from patronage.session import materialize
 
 DEFAULT_BUCKETS = 64
+SMALL_DISTINCT = 1_000_000
 
 
 def _bucket_expr(key: Column, edges: Sequence[float]) -> Column:
@@ -46,6 +51,22 @@ def _edges(df: DataFrame, key: str, buckets: int) -> list[float]:
     return sorted({float(e) for e in found if e is not None})
 
 
+def _value_counts(df: DataFrame, value, measures: dict[str, Column], group_cols: list[str],
+                  descending: bool) -> tuple[DataFrame, int]:
+    """Written table of (groups, value, sort key, count, measure sums) and its row count."""
+    val = F.col(value) if isinstance(value, str) else value
+    base = df.select(*group_cols, val.cast("double").alias("value"), *[
+        m.cast("bigint").alias(name) for name, m in measures.items()
+    ]).where(F.col("value").isNotNull() & ~F.isnan("value"))
+    key = -F.col("value") if descending else F.col("value")
+    vc = materialize(
+        base.withColumn("_key", key).groupBy(*group_cols, "value", "_key").agg(
+            F.count(F.lit(1)).alias("cnt"), *[F.sum(n).alias(n) for n in measures]
+        )
+    )
+    return vc, vc.count()
+
+
 def cumulative_counts(
     df: DataFrame,
     value: str | Column,
@@ -53,6 +74,7 @@ def cumulative_counts(
     group_cols: Sequence[str] = (),
     descending: bool = False,
     buckets: int = DEFAULT_BUCKETS,
+    small: int = SMALL_DISTINCT,
 ) -> DataFrame:
     """One row per group and distinct non-null value, in value order within each group.
 
@@ -64,56 +86,60 @@ def cumulative_counts(
     """
     measures = dict(measures or {})
     group_cols = list(group_cols)
-    val = F.col(value) if isinstance(value, str) else value
-    base = df.select(*group_cols, val.cast("double").alias("value"), *[
-        m.cast("bigint").alias(name) for name, m in measures.items()
-    ]).where(F.col("value").isNotNull() & ~F.isnan("value"))
-    key = -F.col("value") if descending else F.col("value")
-    base = base.withColumn("_key", key)
-    names = ["cnt", *measures.keys()]
-    # distinct values with counts: materialized once, then sampled for bucket edges
-    vc = materialize(
-        base.groupBy(*group_cols, "value", "_key").agg(
-            F.count(F.lit(1)).alias("cnt"), *[F.sum(n).alias(n) for n in measures]
-        )
-    )
+    vc, n = _value_counts(df, value, measures, group_cols, descending)
+    return _cumulate(vc, n, ["cnt", *measures.keys()], group_cols, buckets, small)
+
+
+def _cumulate(vc: DataFrame, n: int, names: list[str], group_cols: list[str], buckets: int,
+              small: int) -> DataFrame:
+    """Running totals over a written distinct-value table of ``n`` rows (see cumulative_counts)."""
+    if n <= small:
+        # at most ``small`` rows in all: one ordered window per group is bounded
+        before = Window.partitionBy(*group_cols).orderBy("_key").rowsBetween(Window.unboundedPreceding, -1)
+        whole = Window.partitionBy(*group_cols)
+        cols = [*group_cols, "value"]
+        for m in names:
+            cols += [F.col(m), F.coalesce(F.sum(m).over(before), F.lit(0)).alias(f"{m}_before"),
+                     F.sum(m).over(whole).alias(f"{m}_total")]
+        return vc.select(*cols)
     edges = _edges(vc, "_key", buckets)
     vc = vc.withColumn("_bucket", _bucket_expr(F.col("_key"), edges))
     w_in = Window.partitionBy(*group_cols, "_bucket").orderBy("_key").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    for n in names:
-        vc = vc.withColumn(f"_{n}_in", F.coalesce(F.sum(n).over(w_in), F.lit(0)))
-    totals = vc.groupBy(*group_cols, "_bucket").agg(*[F.sum(n).alias(f"_{n}_b") for n in names])
+    for m in names:
+        vc = vc.withColumn(f"_{m}_in", F.coalesce(F.sum(m).over(w_in), F.lit(0)))
+    totals = vc.groupBy(*group_cols, "_bucket").agg(*[F.sum(m).alias(f"_{m}_b") for m in names])
     w_b = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1
     )
     w_all = Window.partitionBy(*group_cols)
-    for n in names:
+    for m in names:
         totals = totals.withColumn(
-            f"_{n}_off", F.coalesce(F.sum(f"_{n}_b").over(w_b), F.lit(0))
-        ).withColumn(f"{n}_total", F.sum(f"_{n}_b").over(w_all))
+            f"_{m}_off", F.coalesce(F.sum(f"_{m}_b").over(w_b), F.lit(0))
+        ).withColumn(f"{m}_total", F.sum(f"_{m}_b").over(w_all))
     # groups x buckets rows at most: bounded by the caller's few groups and ``buckets``
     out = vc.join(F.broadcast(totals), [*group_cols, "_bucket"])
     cols = [*group_cols, "value"]
-    for n in names:
+    for m in names:
         cols += [
-            F.col(n),
-            (F.col(f"_{n}_off") + F.col(f"_{n}_in")).alias(f"{n}_before"),
-            F.col(f"{n}_total"),
+            F.col(m),
+            (F.col(f"_{m}_off") + F.col(f"_{m}_in")).alias(f"{m}_before"),
+            F.col(f"{m}_total"),
         ]
     return out.select(*cols)
 
 
 def average_rank_pct(
-    df: DataFrame, key_col: str, value: str, out_col: str, buckets: int = DEFAULT_BUCKETS
+    df: DataFrame, key_col: str, value: str, out_col: str, buckets: int = DEFAULT_BUCKETS,
+    small: int = SMALL_DISTINCT,
 ) -> DataFrame:
     """Adds ``out_col`` = (1-based average rank of ``value`` among ties) / non-null count.
 
     Null values get a null rank. ``key_col`` identifies rows of ``df`` (it is not used for the
     rank, only to keep the result a per-row column). Ties share the mean of their positions.
     """
-    cum = cumulative_counts(df, value, buckets=buckets)
+    cum = cumulative_counts(df, value, buckets=buckets, small=small)
     ranks = cum.select(
         F.col("value").alias("_rv"),
         ((F.col("cnt_before") + (F.col("cnt") + F.lit(1)) / F.lit(2.0)) / F.col("cnt_total")).alias(
@@ -129,6 +155,7 @@ def exact_percentiles(
     probs: Sequence[float],
     group_cols: Sequence[str] = (),
     buckets: int = DEFAULT_BUCKETS,
+    small: int = SMALL_DISTINCT,
 ) -> DataFrame:
     """Linear-interpolation percentiles (numpy ``linear``, SQL ``percentile_cont``), exactly.
 
@@ -137,8 +164,14 @@ def exact_percentiles(
     order statistics at the floor and ceiling of that position. Groups with no values are absent.
     """
     group_cols = list(group_cols)
-    cum = cumulative_counts(df, value, group_cols=group_cols, buckets=buckets)
     spark = df.sparkSession
+    vc, n = _value_counts(df, value, {}, group_cols, False)
+    if n <= small:
+        # at most ``small`` distinct values in all: the exact aggregate's value map is bounded
+        arr = F.array(*[F.lit(float(p)) for p in probs])
+        agg = vc.groupBy(*group_cols).agg(F.percentile(F.col("value"), arr, F.col("cnt")).alias("_q"))
+        return agg.select(*group_cols, F.inline(F.arrays_zip(arr.alias("p"), F.col("_q").alias("q"))))
+    cum = _cumulate(vc, n, ["cnt"], group_cols, buckets, small=-1)
     p_df = spark.createDataFrame([(float(p),) for p in probs], "p double")
     totals = cum.select(*group_cols, "cnt_total").distinct()
     targets = (

@@ -4,34 +4,37 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from patronage.functions.ranking import average_rank_pct, cumulative_counts, exact_percentiles
+from patronage.functions.ranking import SMALL_DISTINCT, average_rank_pct, cumulative_counts, exact_percentiles
 from patronage.operators import decisioning as dec
 from patronage.operators import reports as rep
 from patronage.operators.evaluation import classification_metrics
 
 
-def test_average_tie_rank(spark):
+@pytest.mark.parametrize("small", [SMALL_DISTINCT, -1], ids=["bounded", "bucketed"])
+def test_average_tie_rank(spark, small):
     df = spark.createDataFrame([(str(i), float(v)) for i, v in enumerate([1, 2, 2, 3])], "k string, v double")
-    out = {r.k: r.pct for r in average_rank_pct(df, "k", "v", "pct").collect()}
+    out = {r.k: r.pct for r in average_rank_pct(df, "k", "v", "pct", buckets=3, small=small).collect()}
     assert [out[k] for k in "0123"] == [0.25, 0.625, 0.625, 1.0]
 
 
-def test_exact_percentiles_match_numpy_with_ties_and_groups(spark):
+@pytest.mark.parametrize("small", [SMALL_DISTINCT, -1], ids=["bounded", "bucketed"])
+def test_exact_percentiles_match_numpy_with_ties_and_groups(spark, small):
     rng = np.random.default_rng(7)
     rows = [(str(g), float(v)) for g in range(3) for v in rng.integers(0, 40, size=200 + 37 * g)]
     rows += [("3", 5.0)]  # a group with a single value
     df = spark.createDataFrame(rows, "g string, v double")
     probs = [0.0, 0.1, 0.25, 0.5, 0.8, 1.0]
-    got = {(r.g, r.p): r.q for r in exact_percentiles(df, "v", probs, group_cols=["g"], buckets=8).collect()}
+    got = {(r.g, r.p): r.q for r in exact_percentiles(df, "v", probs, group_cols=["g"], buckets=8, small=small).collect()}
     for g in "0123":
         vals = np.array([v for k, v in rows if k == g])
         for p in probs:
             assert got[(g, p)] == pytest.approx(float(np.quantile(vals, p)), abs=1e-9)
 
 
-def test_cumulative_counts_descending(spark):
+@pytest.mark.parametrize("small", [SMALL_DISTINCT, -1], ids=["bounded", "bucketed"])
+def test_cumulative_counts_descending(spark, small):
     df = spark.createDataFrame([(float(v), lab) for v, lab in [(3, 1), (1, 0), (2, 1), (2, 0), (5, 1)]], "v double, y int")
-    cum = {r.value: r for r in cumulative_counts(df, "v", {"pos": F.col("y")}, descending=True, buckets=3).collect()}
+    cum = {r.value: r for r in cumulative_counts(df, "v", {"pos": F.col("y")}, descending=True, buckets=3, small=small).collect()}
     assert cum[5.0].cnt_before == 0 and cum[3.0].cnt_before == 1 and cum[2.0].cnt_before == 2
     assert cum[1.0].pos_before == 3 and cum[1.0].cnt_total == 5
 
