@@ -71,11 +71,13 @@ class _Fit:
     converged: bool
 
 
-def _bfgs(fg_multi, phi0: np.ndarray, max_iter: int = 200, gtol: float = 1e-8) -> _Fit:
-    """BFGS on log-parameters; each iteration evaluates several step lengths in one job."""
+def _bfgs_steps(phi0: np.ndarray, max_iter: int = 200, gtol: float = 1e-8):
+    """BFGS on log-parameters as a coroutine: yields lists of candidate points, receives their
+    (objective, gradient) pairs, and returns a :class:`_Fit`. Each iteration proposes several step
+    lengths at once, so one Spark job evaluates a whole line search."""
     steps = (1.0, 0.5, 0.2, 0.05, 0.01, 1e-3, 1e-4)
     phi = np.clip(phi0.astype(float), -LOG_BOUND, LOG_BOUND)
-    (f, g), = fg_multi([phi])
+    (f, g), = yield [phi]
     if not (np.isfinite(f) and np.all(np.isfinite(g))):
         return _Fit(phi, f, g, False)
     n = len(phi)
@@ -87,10 +89,9 @@ def _bfgs(fg_multi, phi0: np.ndarray, max_iter: int = 200, gtol: float = 1e-8) -
         if g @ p >= 0:
             H = np.eye(n)
             p = -g
-        scale = max(1.0, np.max(np.abs(p)) / 5.0)
-        p = p / scale
+        p = p / max(1.0, np.max(np.abs(p)) / 5.0)
         cands = [np.clip(phi + s * p, -LOG_BOUND, LOG_BOUND) for s in steps]
-        results = fg_multi(cands)
+        results = yield cands
         chosen = None
         for s, c, (fc, gc) in zip(steps, cands, results):
             if np.isfinite(fc) and np.all(np.isfinite(gc)) and fc <= f + 1e-4 * s * (g @ p):
@@ -104,8 +105,8 @@ def _bfgs(fg_multi, phi0: np.ndarray, max_iter: int = 200, gtol: float = 1e-8) -
         sy = s_vec @ y
         if sy > 1e-14:
             rho = 1.0 / sy
-            I = np.eye(n)
-            H = (I - rho * np.outer(s_vec, y)) @ H @ (I - rho * np.outer(y, s_vec)) + rho * np.outer(s_vec, s_vec)
+            eye = np.eye(n)
+            H = (eye - rho * np.outer(s_vec, y)) @ H @ (eye - rho * np.outer(y, s_vec)) + rho * np.outer(s_vec, s_vec)
         small_change = abs(f - fc) <= 1e-15 * max(1.0, abs(f))
         phi, f, g = c, fc, gc
         if small_change and np.max(np.abs(g)) < 1e-6:
@@ -113,6 +114,30 @@ def _bfgs(fg_multi, phi0: np.ndarray, max_iter: int = 200, gtol: float = 1e-8) -
     return _Fit(phi, f, g, np.max(np.abs(g)) < 1e-6)
 
 
+def _minimize_many(phi0: np.ndarray, keys, sums, value) -> dict:
+    """Run one BFGS per key in lockstep. ``sums(thetas)`` evaluates the Spark part for all
+    candidates of all running fits in one job; ``value(key, theta, sums)`` turns it into the
+    key's (objective, gradient in log-parameters)."""
+    coros = {k: _bfgs_steps(phi0) for k in keys}
+    pending = {k: c.send(None) for k, c in coros.items()}
+    done: dict = {}
+    while pending:
+        order = list(pending)
+        flat = [ph for k in order for ph in pending[k]]
+        all_sums = sums([np.exp(ph) for ph in flat])
+        i, nxt = 0, {}
+        for k in order:
+            m = len(pending[k])
+            vals = [value(k, np.exp(ph), sm) for ph, sm in zip(pending[k], all_sums[i:i + m])]
+            i += m
+            try:
+                nxt[k] = coros[k].send(vals)
+            except StopIteration as stop:
+                done[k] = stop.value
+        pending = nxt
+    return done
+
+
 # ---------------------------------------------------------------- BG/NBD fit
 
 
@@ -182,52 +207,76 @@ def fit_bgnbd(
     alpha is returned in the original unit. If no finite optimum is found, retries with each
     penalizer of ``retry`` in turn, then raises :class:`FitError`.
     """
-    stats = _compact(_bgnbd_stats(summary, x, t_x, T)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        head = stats.agg(F.max("T").alias("scale"), F.sum("n").alias("N")).first()
-        if head is None or head["N"] is None or head["N"] == 0:
-            raise FitError("no customers to fit")
-        scale = float(head["scale"]) if head["scale"] and head["scale"] > 0 else 1.0
-        N = float(head["N"])
-        hist = stats.groupBy("x").agg(F.sum("n").alias("n")).orderBy("x").collect()
-        xs = np.array([h["x"] for h in hist], dtype=float)
-        ns = np.array([h["n"] for h in hist], dtype=float)
+    with _BgNbdProblem(summary, x, t_x, T) as prob:
         for lam in [penalizer, *retry]:
-            fit = _fit_bgnbd_once(stats, xs, ns, N, scale, lam)
+            fit = prob.fit([lam])[lam]
             if fit is not None:
                 return fit
-        raise FitError("BG/NBD fit found no finite optimum with any penalizer")
-    finally:
-        stats.unpersist()
-
-
-def _fit_bgnbd_once(stats, xs, ns, N, scale, lam) -> BgNbdFit | None:
-    terms = _bgnbd_terms()
-
-    def fg_multi(phis):
-        thetas = [np.exp(p) for p in phis]
-        sums = _evaluate(stats, ("r", "alpha", "a", "b"), thetas, terms, {"scale": float(scale)})
-        out = []
-        for th, (s_ll, s_r, s_alpha, s_a, s_b) in zip(thetas, sums):
-            r, alpha, a, b = th
-            g_ll = np.sum(ns * (lgamma(r + xs) - math.lgamma(r) + math.lgamma(a + b) + lgamma(b + xs)
-                                - math.lgamma(b) - lgamma(a + b + xs))) + N * r * math.log(alpha)
-            ll = g_ll + s_ll
-            d_r = np.sum(ns * (digamma(r + xs) - digamma(r)[0])) + N * math.log(alpha) + s_r
-            d_alpha = N * r / alpha + s_alpha
-            d_a = np.sum(ns * (digamma(a + b)[0] - digamma(a + b + xs))) + s_a
-            d_b = np.sum(ns * (digamma(a + b)[0] + digamma(b + xs) - digamma(b)[0] - digamma(a + b + xs))) + s_b
-            f = -ll / N + lam * float(np.sum(th ** 2))
-            grad_theta = -np.array([d_r, d_alpha, d_a, d_b]) / N + 2 * lam * th
-            out.append((f, grad_theta * th))
-        return out
+    raise FitError("BG/NBD fit found no finite optimum with any penalizer")
 
-    fit = _bfgs(fg_multi, np.zeros(4))
-    if not fit.converged or not np.isfinite(fit.f) or np.any(np.abs(fit.phi) >= LOG_BOUND - 1e-6):
-        return None
-    r, alpha, a, b = np.exp(fit.phi)
-    penalty = lam * float(np.sum(np.exp(fit.phi) ** 2))
-    return BgNbdFit(BgNbdParams(float(r), float(alpha * scale), float(a), float(b)), float(lam), float(fit.f - penalty), scale)
+
+def fit_bgnbd_grid(summary: DataFrame, penalizers: Sequence[float], x: str = "frequency",
+                   t_x: str = "recency", T: str = "t") -> dict[float, BgNbdFit | None]:
+    """One fit per penalizer (no retry ladder), run in lockstep: each optimizer iteration of all
+    fits is a single Spark job. A penalizer without a finite optimum maps to None."""
+    with _BgNbdProblem(summary, x, t_x, T) as prob:
+        return prob.fit(list(penalizers))
+
+
+class _BgNbdProblem:
+    """Sufficient statistics of a BG/NBD fit, persisted while fits run."""
+
+    def __init__(self, summary: DataFrame, x: str, t_x: str, T: str):
+        self.stats = _compact(_bgnbd_stats(summary, x, t_x, T)).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def __enter__(self):
+        head = self.stats.agg(F.max("T").alias("scale"), F.sum("n").alias("N")).first()
+        if head is None or head["N"] is None or head["N"] == 0:
+            self.stats.unpersist()
+            raise FitError("no customers to fit")
+        self.scale = float(head["scale"]) if head["scale"] and head["scale"] > 0 else 1.0
+        self.N = float(head["N"])
+        # distinct repeat counts: bounded by the number of purchase days
+        hist = self.stats.groupBy("x").agg(F.sum("n").alias("n")).orderBy("x").collect()
+        self.xs = np.array([h["x"] for h in hist], dtype=float)
+        self.ns = np.array([h["n"] for h in hist], dtype=float)
+        self.terms = _bgnbd_terms()
+        return self
+
+    def __exit__(self, *exc):
+        self.stats.unpersist()
+        return False
+
+    def _sums(self, thetas):
+        return _evaluate(self.stats, ("r", "alpha", "a", "b"), thetas, self.terms, {"scale": float(self.scale)})
+
+    def _value(self, lam, th, sums):
+        s_ll, s_r, s_alpha, s_a, s_b = sums
+        xs, ns, N = self.xs, self.ns, self.N
+        r, alpha, a, b = th
+        g_ll = np.sum(ns * (lgamma(r + xs) - math.lgamma(r) + math.lgamma(a + b) + lgamma(b + xs)
+                            - math.lgamma(b) - lgamma(a + b + xs))) + N * r * math.log(alpha)
+        ll = g_ll + s_ll
+        d_r = np.sum(ns * (digamma(r + xs) - digamma(r)[0])) + N * math.log(alpha) + s_r
+        d_alpha = N * r / alpha + s_alpha
+        d_a = np.sum(ns * (digamma(a + b)[0] - digamma(a + b + xs))) + s_a
+        d_b = np.sum(ns * (digamma(a + b)[0] + digamma(b + xs) - digamma(b)[0] - digamma(a + b + xs))) + s_b
+        f = -ll / N + lam * float(np.sum(th ** 2))
+        grad_theta = -np.array([d_r, d_alpha, d_a, d_b]) / N + 2 * lam * th
+        return f, grad_theta * th
+
+    def fit(self, lams) -> dict[float, BgNbdFit | None]:
+        fits = _minimize_many(np.zeros(4), lams, self._sums, self._value)
+        out: dict[float, BgNbdFit | None] = {}
+        for lam, fit in fits.items():
+            if not fit.converged or not np.isfinite(fit.f) or np.any(np.abs(fit.phi) >= LOG_BOUND - 1e-6):
+                out[lam] = None
+                continue
+            r, alpha, a, b = np.exp(fit.phi)
+            penalty = lam * float(np.sum(np.exp(fit.phi) ** 2))
+            out[lam] = BgNbdFit(BgNbdParams(float(r), float(alpha * self.scale), float(a), float(b)), float(lam),
+                                float(fit.f - penalty), self.scale)
+        return out
 
 
 # ---------------------------------------------------------------- Gamma-Gamma fit
@@ -284,23 +333,21 @@ def _fit_gg_once(data, xs, ns, N, S1, S2, S3, lam):
     aggs = [F.sum(n * w * F.log(xm_v)).alias("s0"), F.sum(n * F.col("x") * F.log(xm_v)).alias("s1"),
             F.sum(n * F.log(xm_v)).alias("s2"), F.sum(n * w / xm_v).alias("s3")]
 
-    def fg_multi(phis):
-        thetas = [np.exp(p) for p in phis]
-        sums = _evaluate(data, ("p", "q", "v"), thetas, aggs)
-        out = []
-        for th, (A, Gp, Gq, Gv) in zip(thetas, sums):
-            p, q, v = th
-            ll = (np.sum(ns * (lgamma(p * xs + q) - lgamma(p * xs))) - N * math.lgamma(q) + N * q * math.log(v)
-                  + p * S1 - S2 + p * S3 - A)
-            d_p = np.sum(ns * xs * (digamma(p * xs + q) - digamma(p * xs))) + S1 + S3 - Gp
-            d_q = np.sum(ns * digamma(p * xs + q)) - N * digamma(q)[0] + N * math.log(v) - Gq
-            d_v = N * q / v - Gv
-            f = -ll / N + lam * float(np.sum(th ** 2))
-            grad = (-np.array([d_p, d_q, d_v]) / N + 2 * lam * th) * th
-            out.append((f, grad))
-        return out
-
-    fit = _bfgs(fg_multi, np.zeros(3))
+    def sums(thetas):
+        return _evaluate(data, ("p", "q", "v"), thetas, aggs)
+
+    def value(_, th, parts):
+        A, Gp, Gq, Gv = parts
+        p, q, v = th
+        ll = (np.sum(ns * (lgamma(p * xs + q) - lgamma(p * xs))) - N * math.lgamma(q) + N * q * math.log(v)
+              + p * S1 - S2 + p * S3 - A)
+        d_p = np.sum(ns * xs * (digamma(p * xs + q) - digamma(p * xs))) + S1 + S3 - Gp
+        d_q = np.sum(ns * digamma(p * xs + q)) - N * digamma(q)[0] + N * math.log(v) - Gq
+        d_v = N * q / v - Gv
+        f = -ll / N + lam * float(np.sum(th ** 2))
+        return f, (-np.array([d_p, d_q, d_v]) / N + 2 * lam * th) * th
+
+    fit = _minimize_many(np.zeros(3), [lam], sums, value)[lam]
     if not fit.converged or not np.isfinite(fit.f) or np.any(np.abs(fit.phi) >= LOG_BOUND - 1e-6):
         return None
     th = np.exp(fit.phi)

@@ -216,7 +216,7 @@ def assemble(df: DataFrame, cols: Sequence[str], out: str = "features") -> DataF
 
 
 def kmeans_fit(X: DataFrame, k: int, seed: int, features: str = "features", max_iter: int = 300):
-    km = KMeans(k=k, seed=seed, featuresCol=features, predictionCol="cluster", maxIter=max_iter, tol=1e-6)
+    km = KMeans(k=k, seed=seed, featuresCol=features, predictionCol="cluster", maxIter=max_iter, tol=1e-4)
     return km.fit(X)
 
 

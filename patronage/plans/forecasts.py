@@ -214,12 +214,10 @@ def tune_penalizer(spark: SparkSession, tables_dir: str) -> DataFrame:
     ch = _cal_holdout(spark, tables_dir).persist()
     rows = []
     try:
+        fits = btyd.fit_bgnbd_grid(ch, PENALIZER_GRID, x="frequency_cal", t_x="recency_cal", T="t_cal")
         for lam in PENALIZER_GRID:
-            try:
-                fit = btyd.fit_bgnbd(ch, lam, retry=(), x="frequency_cal", t_x="recency_cal", T="t_cal")
-                rmse = holdout_errors(ch, fit.params).first()["rmse"]
-            except btyd.FitError:
-                rmse = None
+            fit = fits.get(lam)
+            rmse = holdout_errors(ch, fit.params).first()["rmse"] if fit is not None else None
             rows.append((float(lam), None if rmse is None else float(rmse)))
     finally:
         ch.unpersist()
