@@ -56,11 +56,18 @@ def digamma(v: np.ndarray) -> np.ndarray:
     return out
 
 
-def _compact(df: DataFrame) -> DataFrame:
-    """Sufficient-statistics tables are small next to the input: keep them in few partitions so
-    each optimizer step schedules few tasks (at most the default parallelism)."""
-    spark = df.sparkSession
-    return df.coalesce(max(1, spark.sparkContext.defaultParallelism))
+ROWS_PER_FIT_PARTITION = 200_000
+
+
+def _compact(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Persist a sufficient-statistics table; return (view in partitions of about
+    ROWS_PER_FIT_PARTITION rows, the persisted table to unpersist when done).
+
+    These tables are small next to the input (distinct statistics, not customers), and every
+    optimizer step scans them, so a small table should not schedule many near-empty tasks.
+    """
+    n = df.persist(StorageLevel.MEMORY_AND_DISK).count()
+    return df.coalesce(max(1, -(-n // ROWS_PER_FIT_PARTITION))), df
 
 
 @dataclass
@@ -227,12 +234,12 @@ class _BgNbdProblem:
     """Sufficient statistics of a BG/NBD fit, persisted while fits run."""
 
     def __init__(self, summary: DataFrame, x: str, t_x: str, T: str):
-        self.stats = _compact(_bgnbd_stats(summary, x, t_x, T)).persist(StorageLevel.MEMORY_AND_DISK)
+        self.stats, self._cached = _compact(_bgnbd_stats(summary, x, t_x, T))
 
     def __enter__(self):
         head = self.stats.agg(F.max("T").alias("scale"), F.sum("n").alias("N")).first()
         if head is None or head["N"] is None or head["N"] == 0:
-            self.stats.unpersist()
+            self._cached.unpersist()
             raise FitError("no customers to fit")
         self.scale = float(head["scale"]) if head["scale"] and head["scale"] > 0 else 1.0
         self.N = float(head["N"])
@@ -244,7 +251,7 @@ class _BgNbdProblem:
         return self
 
     def __exit__(self, *exc):
-        self.stats.unpersist()
+        self._cached.unpersist()
         return False
 
     def _sums(self, thetas):
@@ -302,7 +309,7 @@ def fit_gamma_gamma(
     data = summary.where((F.col(x) > 0) & (F.col(m) > 0)).groupBy(
         F.col(x).cast("double").alias("x"), F.col(m).cast("double").alias("m")
     ).agg(F.count(F.lit(1)).cast("double").alias("n"))
-    data = _compact(data).persist(StorageLevel.MEMORY_AND_DISK)
+    data, cached = _compact(data)
     try:
         head = data.agg(
             F.sum("n").alias("N"),
@@ -322,7 +329,7 @@ def fit_gamma_gamma(
                 return GammaGammaFit(fit[0], float(lam), fit[1], int(N))
         raise FitError("Gamma-Gamma fit found no finite optimum with any penalizer")
     finally:
-        data.unpersist()
+        cached.unpersist()
 
 
 def _fit_gg_once(data, xs, ns, N, S1, S2, S3, lam):

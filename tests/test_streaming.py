@@ -31,7 +31,7 @@ def staged(tiny_dir, tmp_path):
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=lambda t: tuple((v is None, str(v)) for v in t))
 
 
 def test_ingest_stream_resumes_without_loss_or_duplicates(spark, staged, tiny_dir):
@@ -82,17 +82,22 @@ def test_incremental_state_equals_recomputation_after_every_step(spark, tiny_dir
     mid = incremental.apply_pending(lines, state, max_days=40)
     day = mid[-1]
     landed = lines.where(F.to_date("loaded_at") <= F.lit(day))
-    assert _rows(incremental.current_state(spark, state)) == _rows(incremental.customer_state(landed))
+    mid_state = incremental.current_state(spark, state)
+    want_mid = incremental.customer_state(landed)
+    assert _rows(mid_state.drop("net_spend")) == _rows(want_mid.drop("net_spend"))
+    mid_spend = {r.customer_id: r.net_spend for r in mid_state.collect()}
+    for r in want_mid.collect():
+        assert mid_spend[r.customer_id] == pytest.approx(r.net_spend, rel=1e-9, abs=1e-6)
     rest = incremental.apply_pending(lines, state)
     assert rest and rest[0] > day
     assert incremental.apply_pending(lines, state) == []  # re-running applies nothing
     final = incremental.current_state(spark, state)
     want = incremental.customer_state(lines)
-    assert sorted(r[:5] for r in final.collect()) == sorted(r[:5] for r in want.collect())
+    assert _rows(final.drop("net_spend")) == _rows(want.drop("net_spend"))
     got_spend = {r.customer_id: r.net_spend for r in final.collect()}
     for r in want.collect():
         assert got_spend[r.customer_id] == pytest.approx(r.net_spend, rel=1e-9, abs=1e-6)
     early = first[-1]
     as_of = incremental.state_as_of(spark, state, early)
     want_early = incremental.customer_state(lines.where(F.to_date("loaded_at") <= F.lit(early)))
-    assert sorted(r[:5] for r in as_of.collect()) == sorted(r[:5] for r in want_early.collect())
+    assert _rows(as_of.drop("net_spend")) == _rows(want_early.drop("net_spend"))
