@@ -25,9 +25,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.session import materialize
+from patronage.sources.lookups import bounded_broadcast
 
 DEFAULT_BUCKETS = 64
 SMALL_DISTINCT = 1_000_000
+BROADCAST_ROWS = 100_000
 
 
 def _bucket_expr(key: Column, edges: Sequence[float]) -> Column:
@@ -118,8 +120,8 @@ def _cumulate(vc: DataFrame, n: int, names: list[str], group_cols: list[str], bu
         totals = totals.withColumn(
             f"_{m}_off", F.coalesce(F.sum(f"_{m}_b").over(w_b), F.lit(0))
         ).withColumn(f"{m}_total", F.sum(f"_{m}_b").over(w_all))
-    # groups x buckets rows at most: bounded by the caller's few groups and ``buckets``
-    out = vc.join(F.broadcast(totals), [*group_cols, "_bucket"])
+    # groups x buckets rows: broadcast only after checking that size
+    out = vc.join(bounded_broadcast(totals, BROADCAST_ROWS), [*group_cols, "_bucket"])
     cols = [*group_cols, "value"]
     for m in names:
         cols += [
@@ -184,8 +186,8 @@ def exact_percentiles(
     cond = (F.col("_idx") >= F.col("cnt_before")) & (F.col("_idx") < F.col("cnt_before") + F.col("cnt"))
     for g in group_cols:
         cond = cond & F.col(f"t.{g}").eqNullSafe(F.col(f"c.{g}"))
-    # targets hold at most groups x probabilities x 2 rows
-    hit = cum.alias("c").join(F.broadcast(targets.alias("t")), cond).select(
+    # targets hold groups x probabilities x 2 rows: broadcast only after checking that size
+    hit = cum.alias("c").join(bounded_broadcast(targets, BROADCAST_ROWS).alias("t"), cond).select(
         *[F.col(f"t.{g}").alias(g) for g in group_cols],
         "t.p",
         "t._pos",

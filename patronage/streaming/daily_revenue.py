@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from patronage.sources.invoices import INVOICE_LINE_SCHEMA
+from patronage.sources.lookups import bounded_broadcast
 
 LATE_DAYS = 30
 
@@ -83,9 +84,11 @@ def start_daily_revenue(
 def read_daily_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
     """The daily table over every committed batch (one committed attempt per batch)."""
     commits = spark.read.parquet(f"{out_dir}/commits")
-    # one row per committed attempt: a small table, one or two rows per micro-batch
+    # one row per micro-batch (replays add an attempt): broadcast after a size check
     chosen = commits.withColumn("_r", F.row_number().over(Window.partitionBy("batch").orderBy("attempt"))).where(
         F.col("_r") == 1
     ).select("batch", "attempt")
-    partials = spark.read.parquet(f"{out_dir}/partials").join(F.broadcast(chosen), ["batch", "attempt"], "left_semi")
+    partials = spark.read.parquet(f"{out_dir}/partials").join(
+        bounded_broadcast(chosen, 1_000_000), ["batch", "attempt"], "left_semi"
+    )
     return daily_totals(partials)
