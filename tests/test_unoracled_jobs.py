@@ -100,3 +100,35 @@ def test_tuned_penalizer_marks_exactly_one_best(spark, sf_dir):
     assert [r.penalizer for r in sorted(rows, key=lambda r: r.penalizer)] == pytest.approx(list(forecasts.PENALIZER_GRID))
     best = [r for r in rows if r.best]
     assert len(best) == 1 and best[0].rmse == min(r.rmse for r in rows if r.rmse is not None)
+
+
+def test_one_dimensional_scores_are_ordered(spark):
+    rng = np.random.default_rng(9)
+    rows = []
+    for k, (rec, freq, mon) in enumerate([(5, 50, 5000.0), (30, 20, 1500.0), (80, 8, 400.0), (200, 2, 50.0)]):
+        for i in range(60):
+            rows.append((f"{k}-{i}", int(rec + rng.integers(0, 3)), int(freq + rng.integers(0, 3)), mon + float(rng.normal(0, 5))))
+    df = spark.createDataFrame(rows, "customer_id string, recency long, frequency long, monetary double")
+    got = {r.customer_id.split("-")[0]: r.rfm_score for r in seg.rfm_kmeans_scores(df, k=4, seed=0).collect()}
+    assert got == {"0": "444", "1": "333", "2": "222", "3": "111"}
+
+
+def test_champion_scoring_covers_active_customers(spark, tiny_dir):
+    from patronage.operators import features as feat
+
+    out = models.gbt_scoring(spark, tiny_dir)
+    champ = models.load_champion(spark, tiny_dir).first()
+    active = feat.snapshot_features(common.clean_lines(spark, tiny_dir), "2011-06-30", int(champ.feature_window_days))
+    assert out.count() == active.count() == out.select("customer_id").distinct().count()
+    assert out.where(~F.col("churn_probability").between(0, 1) | (F.col("predicted_clv_90d") < 0)).count() == 0
+
+
+def test_training_run_end_to_end(spark, tiny_dir):
+    row = models.clv_training_run(spark, tiny_dir).first()
+    assert row.customers == forecasts.scored_customers(spark, tiny_dir).count()
+    assert row.landed_lines == spark.read.parquet(f"{tiny_dir}/invoice_lines.parquet").count()
+    assert row.recommendation in {"promote_new_model", "review_tradeoffs_before_promotion", "keep_old_model",
+                                  "no_previous_metrics_to_compare"}
+    assert min(row.bgnbd_r, row.bgnbd_alpha, row.bgnbd_a, row.bgnbd_b, row.gg_p, row.gg_q, row.gg_v) > 0
+    recs = spark.read.parquet(f"{row.output_dir}/recommendations")
+    assert recs.count() == row.customers
