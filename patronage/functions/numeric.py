@@ -6,16 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def round_half_away(x: Column, digits: int = 2) -> Column:
-    """Round half away from zero on the decimal text of a double (``round`` is HALF_UP)."""
-    return F.round(x, digits)
-
-
-def safe_div(num: Column, den: Column) -> Column:
-    """``num / den``, null when ``den`` is 0 or null (ANSI division by zero would throw)."""
-    return F.when(den != 0, num / den)
-
-
 def zero_div(num: Column, den: Column) -> Column:
     """``num / den``, 0 when ``den`` is 0."""
     return F.when(den != 0, num / den).otherwise(F.lit(0.0))

@@ -27,10 +27,6 @@ def ts_lit(value) -> Column:
     return F.lit(to_datetime(value).strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
-def date_lit(value) -> Column:
-    return F.lit(to_datetime(value).strftime("%Y-%m-%d")).cast("date")
-
-
 def whole_days(start: Column, end: Column) -> Column:
     """Elapsed whole days from ``start`` to ``end``, floored (06-29 10:00 to 06-30 00:00 is 0).
 
