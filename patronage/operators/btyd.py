@@ -30,7 +30,9 @@ from patronage.functions.btyd import (
     repeat_count_probabilities,
 )
 
+# Penalizers tried in turn when a fit finds no finite optimum.
 RETRY_PENALIZERS = (0.001, 0.01, 0.1, 1.0)
+# Log-parameters are kept within +-LOG_BOUND; a fit ending on the bound has no finite optimum.
 LOG_BOUND = 30.0
 
 

@@ -312,6 +312,7 @@ def rfm_kmeans_scores(rfm: DataFrame, k: int = 4, seed: int = 0) -> DataFrame:
     )
 
 
+# Persona names, in the order they are assigned from cluster centroids.
 PERSONAS = ("Champion", "Loyal", "Recent", "Dormant")
 
 

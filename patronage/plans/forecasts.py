@@ -22,6 +22,7 @@ SCORING_BGNBD = BgNbdParams(r=2.0, alpha=400.0, a=0.8, b=2.5)
 SCORING_GAMMA_GAMMA = GammaGammaParams(p=6.0, q=4.0, v=100000.0)
 HORIZON_DAYS = 90
 ANNUAL_DISCOUNT = 0.01
+# Penalizers compared by holdout error when tuning BG/NBD.
 PENALIZER_GRID = (0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0)
 
 

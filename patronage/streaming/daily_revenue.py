@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from patronage.sources.invoices import INVOICE_LINE_SCHEMA
 from patronage.sources.lookups import bounded_broadcast
 
+# A line landing more than this many days after its invoice time is late.
 LATE_DAYS = 30
 
 
