@@ -230,3 +230,24 @@ def frequency_monetary_corr(summary: DataFrame) -> DataFrame:
 def approx_customers_by_country(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Distinct customers per country estimated with HyperLogLog++ (relative sd ``rsd``)."""
     return clean.groupBy("country").agg(F.approx_count_distinct("customer_id", rsd).cast("bigint").alias("customers"))
+
+
+def cohort_retention(clean: DataFrame) -> DataFrame:
+    """Customers still buying n months after their first purchase month, per monthly cohort.
+
+    Lines are first reduced to distinct (customer, month) pairs, so a customer with many lines
+    weighs no more than one row per month; the cohort of each customer is the minimum month.
+    """
+    months = clean.select("customer_id", F.trunc(F.to_date("invoice_date"), "month").alias("month")).distinct()
+    first = months.groupBy("customer_id").agg(F.min("month").alias("_first"))
+    active = months.join(first, "customer_id").select(
+        F.date_format("_first", "yyyy-MM").alias("cohort"),
+        F.months_between("month", "_first").cast("int").alias("months_since"),
+    )
+    counts = active.groupBy("cohort", "months_since").agg(F.count(F.lit(1)).cast("bigint").alias("customers"))
+    sizes = counts.where(F.col("months_since") == 0).select("cohort", F.col("customers").alias("cohort_size"))
+    # one row per cohort month: bounded by the calendar
+    return counts.join(F.broadcast(sizes), "cohort").select(
+        "cohort", "months_since", "customers", "cohort_size",
+        (F.col("customers") / F.col("cohort_size")).alias("retention"),
+    )

@@ -145,6 +145,19 @@ FREQUENCY_MONETARY_CORR_SQL = sql_with(
 FROM summary WHERE monetary_value > 0""",
 )
 
+CUSTOMER_COHORT_RETENTION_SQL = sql_with(
+    *CLEAN_LINES_CTES,
+    "cm AS (SELECT DISTINCT customer_id, date_trunc('month', invoice_date) AS month FROM clean)",
+    "firsts AS (SELECT customer_id, min(month) AS first_month FROM cm GROUP BY customer_id)",
+    """act AS (SELECT strftime(f.first_month, '%Y-%m') AS cohort,
+                  CAST(date_diff('month', f.first_month, c.month) AS INTEGER) AS months_since
+           FROM cm c JOIN firsts f ON c.customer_id = f.customer_id)""",
+    "cnt AS (SELECT cohort, months_since, count(*) AS customers FROM act GROUP BY cohort, months_since)",
+    """SELECT c.cohort, c.months_since, c.customers, s.customers AS cohort_size,
+       CAST(c.customers AS DOUBLE) / s.customers AS retention
+FROM cnt c JOIN cnt s ON s.cohort = c.cohort AND s.months_since = 0""",
+)
+
 
 def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prof.null_profile(invoice_lines(spark, tables_dir).select(*RAW_COLUMNS))
@@ -204,3 +217,8 @@ def observation_span(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def frequency_monetary_corr(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prof.frequency_monetary_corr(feat.purchase_summary(clean_lines(spark, tables_dir)))
+
+
+def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly acquisition cohorts: customers active n months after their first purchase."""
+    return prof.cohort_retention(clean_lines(spark, tables_dir))
