@@ -158,3 +158,14 @@ def test_window_counters(spark):
     s = {r.customer_id: r.spend_last_30d for r in feat.spend_in_window(df, "2021-03-31", 30).collect()}
     b = {r.customer_id: r.avg_basket_size for r in feat.avg_basket_size(df).collect()}
     assert o == {"c": 2} and s == {"c": 12.0} and b["c"] == 3.5
+
+
+def test_cohort_retention_counts_months_since_first_purchase(spark):
+    from patronage.operators.profiling import cohort_retention
+
+    rows = [clean_line("a", "1", "2020-11-30 23:59:00", 5), clean_line("a", "2", "2021-01-01 00:00:00", 5),
+            clean_line("a", "3", "2021-01-20 00:00:00", 5), clean_line("b", "4", "2020-11-02 10:00:00", 5),
+            clean_line("c", "5", "2020-12-15 00:00:00", 5)]
+    got = {(r.cohort, r.months_since): (r.customers, r.cohort_size, r.retention)
+           for r in cohort_retention(spark.createDataFrame(rows, CLEAN_SCHEMA)).collect()}
+    assert got == {("2020-11", 0): (2, 2, 1.0), ("2020-11", 2): (1, 2, 0.5), ("2020-12", 0): (1, 1, 1.0)}
