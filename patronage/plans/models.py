@@ -17,7 +17,7 @@ from patronage.operators.cleaning import split_calibration_holdout
 from patronage.plans.common import CUTOFF, HOLDOUT_END, clean_lines, sql_with, table
 from patronage.plans.decisions import write_recommendations
 from patronage.plans.forecasts import ANNUAL_DISCOUNT, HORIZON_DAYS, calibration_summary
-from patronage.session import materialize, run_folder
+from patronage.session import input_signature, materialize, run_folder
 from patronage.sources.invoices import ingest_invoice_lines
 from patronage.sources.tables import table_path
 
@@ -60,6 +60,21 @@ FROM champ c LEFT JOIN per p ON c.model_version = p.model_version""",
 )
 
 
+_MODELS: dict = {}
+
+
+def _trained(spark: SparkSession, tables_dir: str, kind: str, train: DataFrame, features=feat.FEATURE_COLUMNS,
+             settings=(TRAINING_SNAPSHOT, VALIDATION_SNAPSHOT, WINDOW_DAYS, WINDOW_DAYS)):
+    """The boosted model of ``kind`` ('clv' or 'churn') for these inputs and settings, trained
+    once per session and input version and reused by later jobs (each job still saves its run)."""
+    key = (spark.sparkContext.applicationId, input_signature(spark, [table_path(tables_dir, "invoice_lines")]),
+           kind, tuple(features), tuple(str(v) for v in settings))
+    if key not in _MODELS:
+        train_fn = sup.train_clv_regressor if kind == "clv" else sup.train_churn_classifier
+        _MODELS[key] = train_fn(train, features)
+    return _MODELS[key]
+
+
 def _out_of_time(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """Materialized training and validation sets (customer-sized, read by several passes)."""
     sets = materialize(feat.out_of_time_sets(clean_lines(spark, tables_dir), VALIDATION_SNAPSHOT, WINDOW_DAYS))
@@ -76,7 +91,7 @@ def _run(version: str, metrics: dict, features=feat.FEATURE_COLUMNS, train_s=TRA
 def train_clv_regressor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train the CLV regressor at the training snapshot, save the run, predict validation."""
     train, val = _out_of_time(spark, tables_dir)
-    model = sup.train_clv_regressor(train)
+    model = _trained(spark, tables_dir, "clv", train)
     pred = materialize(sup.predict_clv(model, val))
     version = sup.new_version()
     sup.save_model_run(spark, run_folder(spark, "model_registry"), _run(version, sup.clv_metrics(pred)), clv=model)
@@ -86,7 +101,7 @@ def train_clv_regressor(spark: SparkSession, tables_dir: str) -> DataFrame:
 def train_churn_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train the churn classifier at the training snapshot, save the run, predict validation."""
     train, val = _out_of_time(spark, tables_dir)
-    model = sup.train_churn_classifier(train)
+    model = _trained(spark, tables_dir, "churn", train)
     pred = materialize(sup.predict_churn(model, val))
     metrics = sup.churn_metrics(pred) if model is not None else {}
     sup.save_model_run(spark, run_folder(spark, "model_registry"), _run(sup.new_version(), metrics), churn=model)
@@ -95,8 +110,8 @@ def train_churn_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _train_both(spark: SparkSession, tables_dir: str, registry: str, version: str):
     train, val = _out_of_time(spark, tables_dir)
-    clv = sup.train_clv_regressor(train)
-    churn = sup.train_churn_classifier(train)
+    clv = _trained(spark, tables_dir, "clv", train)
+    churn = _trained(spark, tables_dir, "churn", train)
     pred = materialize(sup.predict_churn(churn, sup.predict_clv(clv, val)))
     metrics = {**sup.clv_metrics(pred), **(sup.churn_metrics(pred) if churn is not None else {})}
     sup.save_model_run(spark, registry, _run(version, metrics), clv=clv, churn=churn)
@@ -144,8 +159,9 @@ def gbt_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     clv, churn = sup.load_models(registry, version)
     if clv is None:
         train = materialize(sup.labelled_snapshot(clean, train_s, fw, tw, cap=val_s))
-        clv = sup.train_clv_regressor(train, features)
-        churn = sup.train_churn_classifier(train, features)
+        settings = (train_s, val_s, fw, tw)
+        clv = _trained(spark, tables_dir, "clv", train, features, settings)
+        churn = _trained(spark, tables_dir, "churn", train, features, settings)
         sup.save_model_run(spark, registry, _run(version, {}, features, train_s, val_s, fw, tw, "rebuilt"), clv, churn)
         clv, churn = sup.load_models(registry, version)
     return sup.score_at(clean, CUTOFF, clv, churn, features, fw)
