@@ -102,16 +102,20 @@ def ingest_invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean purchase lines with revenue: known customers, filled country, purchases only, outliers removed."""
     return clean_lines(spark, tables_dir)
 
 
 def notebook_clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines cleaned in the analysis order (complete rows, joint z-score, then purchases)."""
     return notebook_lines(spark, tables_dir)
 
 
 def split_calibration_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean lines labelled calibration (to the cutoff midnight) or holdout (to the holdout end)."""
     return _split(clean_lines(spark, tables_dir), CUTOFF, HOLDOUT_END)
 
 
 def observation_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Analysis-cleaned lines inside the segmentation window, both ends included."""
     return _window(notebook_lines(spark, tables_dir), WINDOW_START, CUTOFF)

@@ -17,6 +17,7 @@ FORECAST_END = "2011-09-28"  # cutoff + 90 days
 
 
 def invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw invoice lines with the required columns checked."""
     return read_invoice_lines(spark, table_path(tables_dir, "invoice_lines"))
 
 
@@ -33,10 +34,12 @@ def notebook_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def window_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Analysis-cleaned lines inside the segmentation window."""
     return observation_window(notebook_lines(spark, tables_dir), WINDOW_START, CUTOFF)
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Any input table of ``tables_dir`` by name."""
     return read_table(spark, tables_dir, name)
 
 

@@ -204,35 +204,43 @@ def month_ends(first: str = "2010-03-31", last: str = "2011-11-30") -> list[dt.d
 
 
 def rfm_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recency, invoice frequency and spend per customer at the cutoff, from calibration lines."""
     return feat.rfm_features(clean_lines(spark, tables_dir), CUTOFF, upto=CUTOFF)
 
 
 def rfm_line_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recency, line frequency and spend per customer over the segmentation window."""
     return feat.rfm_line_features(window_lines(spark, tables_dir), CUTOFF)
 
 
 def standardize_rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Population-standardized recency, frequency and log spend, the clustering input."""
     rfm = rfm_features(spark, tables_dir)
     return feat.standardize(rfm, ["recency", "frequency", "monetary_log"])
 
 
 def purchase_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeat purchase days, span, age and mean repeat-day spend per customer (all clean lines)."""
     return feat.purchase_summary(clean_lines(spark, tables_dir))
 
 
 def calibration_holdout_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calibration-period summary plus holdout purchase days, for out-of-time validation."""
     return feat.calibration_holdout_summary(clean_lines(spark, tables_dir), CUTOFF, HOLDOUT_END)
 
 
 def snapshot_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 13 point-in-time features of customers active in the 90 days before the cutoff."""
     return feat.snapshot_features(clean_lines(spark, tables_dir), CUTOFF, 90)
 
 
 def snapshot_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """90-day outcomes after the cutoff for the customers featured at it."""
     return feat.snapshot_targets(clean_lines(spark, tables_dir), CUTOFF, 90)
 
 
 def out_of_time_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training (2011-04-01) and validation (cutoff) rows: features joined to their targets."""
     return feat.out_of_time_sets(clean_lines(spark, tables_dir), CUTOFF, 90)
 
 

@@ -143,14 +143,17 @@ def write_recommendations(recs: DataFrame, path: str) -> DataFrame:
 
 
 def score_and_recommend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bands, actions and priority for every scored customer, written in priority order."""
     return write_recommendations(recommendations(spark, tables_dir), run_folder(spark, "recommendations"))
 
 
 def top_priority(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hundred customers with the highest retention priority, with value at risk."""
     return dec.top_priority(recommendations(spark, tables_dir), 100)
 
 
 def action_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per value-and-risk segment: its size and its ten highest-priority customer ids."""
     return dec.action_plan(recommendations(spark, tables_dir), 10)
 
 
@@ -160,14 +163,17 @@ def _dclv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def log_clv_quintiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeat buyers in five log-CLV bands, with count and mean CLV per band."""
     return dec.log_clv_quintiles(_dclv(spark, tables_dir))
 
 
 def churn_bands_four(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Churn probability of each scored customer in four right-closed risk bands."""
     return dec.churn_bands_four(scored_customers(spark, tables_dir))
 
 
 def next_best_action(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One rule-based next action per repeat buyer from its value band and risk group."""
     clean = clean_lines(spark, tables_dir)
     summary = calibration_summary(clean)
     dclv = btyd.discounted_clv(summary, SCORING_BGNBD, SCORING_GAMMA_GAMMA, months=3, monthly_rate=0.01)
@@ -176,9 +182,11 @@ def next_best_action(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def segment_crosstab(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers per log-CLV band and four-level churn band, every pair shown."""
     return dec.segment_crosstab(next_best_action(spark, tables_dir))
 
 
 def approx_clv_band_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate CLV quintile edges with bounded rank error, for very large populations."""
     return dec.approx_band_edges(scored_customers(spark, tables_dir))
 

@@ -162,11 +162,13 @@ def scored_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def discounted_clv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month-by-month discounted three-month CLV of repeat buyers (fixed parameters)."""
     summary = calibration_summary(clean_lines(spark, tables_dir))
     return btyd.discounted_clv(summary, SCORING_BGNBD, SCORING_GAMMA_GAMMA, months=3, monthly_rate=0.01)
 
 
 def fit_bgnbd(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """BG/NBD parameters fitted to the calibration summary (penalizer 0, retry ladder)."""
     fit = btyd.fit_bgnbd(calibration_summary(clean_lines(spark, tables_dir)), penalizer=0.0)
     p = fit.params
     return spark.createDataFrame(
@@ -176,6 +178,7 @@ def fit_bgnbd(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fit_gamma_gamma(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gamma-Gamma spend parameters fitted to repeat buyers with positive spend."""
     fit = btyd.fit_gamma_gamma(calibration_summary(clean_lines(spark, tables_dir)), penalizer=0.0)
     p = fit.params
     return spark.createDataFrame(
@@ -205,6 +208,7 @@ def holdout_errors(cal_holdout: DataFrame, params: BgNbdParams) -> DataFrame:
 
 
 def validate_bgnbd(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holdout error of a BG/NBD fit on the calibration period."""
     ch = _cal_holdout(spark, tables_dir)
     fit = btyd.fit_bgnbd(ch, 0.0, x="frequency_cal", t_x="recency_cal", T="t_cal")
     return holdout_errors(ch, fit.params)
@@ -231,6 +235,7 @@ def tune_penalizer(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def holdout_calibration_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean actual against predicted holdout purchase days per calibration frequency."""
     ch = _cal_holdout(spark, tables_dir)
     x, tx, T, d = (F.col(c).cast("double") for c in ("frequency_cal", "recency_cal", "t_cal", "duration_holdout"))
     pred = ch.withColumn("_p", expected_purchases(x, tx, T, d, SCORING_BGNBD))
@@ -242,10 +247,12 @@ def holdout_calibration_curve(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def frequency_recency_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next-day expected purchases and P(alive) over the whole frequency-by-recency grid."""
     return btyd.frequency_recency_grid(scored_customers(spark, tables_dir), SCORING_BGNBD, 1.0)
 
 
 def repeat_frequency_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observed against BG/NBD-expected customers per repeat count, 7+ pooled."""
     return btyd.repeat_frequency_fit(scored_customers(spark, tables_dir), SCORING_BGNBD, 7)
 
 
@@ -263,12 +270,14 @@ def outcomes(clean: DataFrame, scores: DataFrame, start=CUTOFF, end=FORECAST_END
 
 
 def clv_forecast_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """MAE, RMSE and R squared of the 90-day CLV forecast against actual spend."""
     clean = clean_lines(spark, tables_dir)
     out = outcomes(clean, scored_customers(spark, tables_dir)).withColumn("_pred", F.greatest(F.col("clv"), F.lit(0.0)))
     return regression_metrics(out, "_pred", "actual")
 
 
 def churn_score_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ROC AUC, average precision and thresholded scores of churn probability against real churn."""
     clean = clean_lines(spark, tables_dir)
     return classification_metrics(outcomes(clean, scored_customers(spark, tables_dir)), "churn_probability", "label",
                                   0.5)

@@ -127,12 +127,14 @@ def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_champion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest promoted run of the model registry, with its features and windows."""
     return sup.champion(table(spark, tables_dir, "model_runs")).select(
         "model_version", "trained_at", "feature_columns", "feature_window_days", "target_window_days", "promoted_runs"
     )
 
 
 def model_promotion_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every registered run compared with the champion before it: promote, review or keep."""
     return sup.promotion_review(table(spark, tables_dir, "model_runs"))
 
 

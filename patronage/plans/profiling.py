@@ -160,62 +160,77 @@ FROM cnt c JOIN cnt s ON s.cohort = c.cohort AND s.months_since = 0""",
 
 
 def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, nulls and non-nulls per column of the raw lines."""
     return prof.null_profile(invoice_lines(spark, tables_dir).select(*RAW_COLUMNS))
 
 
 def describe_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, mean, sample sd, min, exact quartiles and max of raw quantity and unit price."""
     return prof.describe_numeric(invoice_lines(spark, tables_dir), NUMERIC_COLUMNS)
 
 
 def describe_categorical(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, distinct values, most frequent value and its frequency of the raw text columns."""
     return prof.describe_categorical(invoice_lines(spark, tables_dir), TEXT_COLUMNS)
 
 
 def duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each line content occurring more than once, with its number of copies."""
     return prof.duplicate_rows(invoice_lines(spark, tables_dir), RAW_COLUMNS[:-1])
 
 
 def dependency_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys carrying several values of what they should determine."""
     return prof.dependency_violations(invoice_lines(spark, tables_dir), DEPENDENCIES)
 
 
 def customers_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten countries with most customers and their share of the summed counts."""
     return prof.customers_by_country(clean_lines(spark, tables_dir), 10)
 
 
 def approx_customers_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct customers per country estimated with HyperLogLog++."""
     return prof.approx_customers_by_country(clean_lines(spark, tables_dir))
 
 
 def top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten stock codes on the most clean lines and their mean line count."""
     return prof.top_products(clean_lines(spark, tables_dir), 10)
 
 
 def top_customers_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty customers with the largest revenue in clean lines."""
     return prof.top_customers_by_revenue(clean_lines(spark, tables_dir), 20)
 
 
 def customer_quarterly_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Line count per customer and calendar quarter."""
     return prof.customer_quarterly_purchases(clean_lines(spark, tables_dir))
 
 
 def quarterly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, revenue and customers per calendar quarter."""
     return prof.quarterly_trend(clean_lines(spark, tables_dir))
 
 
 def box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quartiles, whiskers and outlier counts of raw quantity and unit price."""
     return prof.box_stats(invoice_lines(spark, tables_dir), NUMERIC_COLUMNS)
 
 
 def histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Twenty equal-width bins of customer spend at the cutoff."""
     return prof.histogram(_rfm_features(spark, tables_dir), "monetary", 20)
 
 
 def observation_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last purchase, span and the 200-day calibration end."""
     return prof.observation_span(clean_lines(spark, tables_dir), 200)
 
 
 def frequency_monetary_corr(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correlation of repeat frequency and mean repeat spend (Gamma-Gamma assumption check)."""
     return prof.frequency_monetary_corr(feat.purchase_summary(clean_lines(spark, tables_dir)))
 
 

@@ -154,40 +154,49 @@ RELOAD_SAVED_RESULTS_SQL = sql_with(
 
 
 def segment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers, mean, median and total CLV and mean churn per value and churn band."""
     return rep.segment_summary(recommendations(spark, tables_dir))
 
 
 def business_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline figures for all customers and the top-100 priority group."""
     return rep.business_summary(recommendations(spark, tables_dir), 100)
 
 
 def campaign_roi_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Economics of the default top-100 campaign per value and churn band."""
     return rep.campaign_roi_by_segment(recommendations(spark, tables_dir))
 
 
 def priority_band_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, total CLV and mean priority per band among the top-100 customers."""
     return rep.priority_band_summary(dec.top_priority(recommendations(spark, tables_dir), 100))
 
 
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers, CLV, churn, customers per value band and the ten top-priority ids."""
     return rep.run_summary(recommendations(spark, tables_dir), 10)
 
 
 def executive_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five decision rows with their focus and the figure behind each."""
     return rep.executive_actions(_leaders(spark, tables_dir), business_summary(spark, tables_dir))
 
 
 def customer_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One profile per customer with optional RFM, model and decision sections."""
     rfm = _rfm(spark, tables_dir)
     rules = seg.rfm_rule_segments(seg.rfm_quartile_scores(rfm)).join(rfm, "customer_id")
     return rep.customer_profiles(rules, scored_customers(spark, tables_dir), recommendations(spark, tables_dir))
 
 
 def campaign_roi_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every campaign request validated, its audience chosen and its economics priced."""
     return rep.campaign_roi_batch(table(spark, tables_dir, "campaign_requests"), recommendations(spark, tables_dir))
 
 
 def prediction_lookup_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every scoring-request entry answered from the saved scores, unknown ids flagged."""
     return rep.prediction_lookup_batch(table(spark, tables_dir, "score_requests"), scored_customers(spark, tables_dir))
 
 

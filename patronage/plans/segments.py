@@ -124,28 +124,34 @@ FROM per""",
 
 
 def rfm_quartile_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recency, frequency and spend scored 1-4 by value quartiles, with the three-digit score."""
     return seg.rfm_quartile_scores(_rfm(spark, tables_dir))
 
 
 def rfm_rule_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rule-based segment of every customer from its quartile scores."""
     return seg.rfm_rule_segments(rfm_quartile_scores(spark, tables_dir))
 
 
 def score_lookup_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Named segment per customer from the score lookup, with segment sizes."""
     return seg.score_lookup_segments(rfm_quartile_scores(spark, tables_dir), table(spark, tables_dir, "score_segments"))
 
 
 def segment_rfm_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean recency, frequency, spend and customers per named segment."""
     rfm = _rfm(spark, tables_dir)
     named = seg.score_lookup_segments(seg.rfm_quartile_scores(rfm), table(spark, tables_dir, "score_segments"))
     return seg.segment_rfm_summary(named, rfm)
 
 
 def rfm_segment_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Named segments ranked by size with their share of all customers."""
     return seg.rfm_segment_health(segment_rfm_summary(spark, tables_dir))
 
 
 def segment_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The largest, highest-spending and most frequent named segment."""
     return seg.segment_leaders(segment_rfm_summary(spark, tables_dir))
 
 
@@ -155,18 +161,22 @@ def quartile_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def order_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spend-quartile clusters relabelled 0..k-1 by mean spend."""
     return seg.order_clusters(quartile_clusters(spark, tables_dir))
 
 
 def cluster_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Means, exact medians, counts and total spend per cluster."""
     return seg.cluster_profile(quartile_clusters(spark, tables_dir))
 
 
 def cluster_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster means against the overall mean and the largest cluster mean."""
     return seg.cluster_index(quartile_clusters(spark, tables_dir))
 
 
 def revenue_by_cluster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total spend per cluster and its share of all spend."""
     return seg.revenue_by_cluster(quartile_clusters(spark, tables_dir))
 
 
@@ -181,6 +191,7 @@ def kmeans_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def choose_k(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The number of clusters chosen from the inertia sweep (smallest second difference, at most 5)."""
     return seg.choose_k(kmeans_sweep(spark, tables_dir), cap=5)
 
 
@@ -190,10 +201,12 @@ def kmeans_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rfm_kmeans_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recency, frequency and spend scored 1-4 by one-dimensional k-means on window RFM."""
     return seg.rfm_kmeans_scores(_rfm_lines(spark, tables_dir), k=4, seed=0)
 
 
 def persona_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four k-means personas on standardized log scores, named by centroid."""
     return seg.persona_segments(rfm_kmeans_scores(spark, tables_dir), k=4, seed=42)
 
 
