@@ -41,6 +41,7 @@ class FitError(RuntimeError):
 
 
 def lgamma(v: np.ndarray) -> np.ndarray:
+    """Log-gamma of each value (driver-side, for the bounded repeat-count histogram)."""
     return np.array([math.lgamma(float(x)) for x in np.atleast_1d(v)])
 
 

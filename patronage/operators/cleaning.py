@@ -102,6 +102,7 @@ def drop_returns(df: DataFrame) -> DataFrame:
 
 
 def line_revenue(df: DataFrame) -> DataFrame:
+    """total_sales = quantity x unit_price."""
     return df.withColumn("total_sales", F.col("quantity") * F.col("unit_price"))
 
 

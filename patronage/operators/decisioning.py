@@ -136,6 +136,7 @@ def log_clv_bands(dclv: DataFrame) -> DataFrame:
 
 
 def log_clv_quintiles(dclv: DataFrame) -> DataFrame:
+    """Customers and mean clv_3m per log-CLV band."""
     banded = log_clv_bands(dclv)
     return banded.groupBy("clv_segment").agg(
         F.count(F.lit(1)).cast("bigint").alias("customers"), F.avg("clv_3m").alias("mean_clv")
@@ -143,6 +144,7 @@ def log_clv_quintiles(dclv: DataFrame) -> DataFrame:
 
 
 def churn_bands_four(scored: DataFrame) -> DataFrame:
+    """Each customer's churn probability in four right-closed risk bands."""
     return scored.select(
         "customer_id", "churn_probability", churn_band_four(F.col("churn_probability")).alias("churn_risk_segment")
     )

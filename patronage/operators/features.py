@@ -255,6 +255,7 @@ def snapshot_features_at(clean: DataFrame, snapshots: Sequence, window_days: int
 
 
 def snapshot_features(clean: DataFrame, snapshot="2011-06-30", window_days: int = 90) -> DataFrame:
+    """The 13 features at one snapshot (see snapshot_features_at)."""
     return snapshot_features_at(clean, [snapshot], window_days).drop("snapshot")
 
 
@@ -294,6 +295,7 @@ def snapshot_targets_at(
 
 
 def snapshot_targets(clean: DataFrame, snapshot="2011-06-30", window_days: int = 90) -> DataFrame:
+    """Outcomes after one snapshot for the customers featured at it."""
     _check_window(window_days)
     feats = snapshot_features_at(clean, [snapshot], window_days).select("snapshot", "customer_id")
     return snapshot_targets_at(clean, feats, [snapshot], window_days).drop("snapshot")

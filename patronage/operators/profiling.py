@@ -141,18 +141,21 @@ def top_products(clean: DataFrame, n: int = 10) -> DataFrame:
 
 
 def top_customers_by_revenue(clean: DataFrame, n: int = 20) -> DataFrame:
+    """The first n customers by summed line revenue, ties by id."""
     per = clean.groupBy("customer_id").agg(money_sum("total_sales").alias("revenue"))
     top = ranked_top(per, [F.col("revenue").desc(), F.col("customer_id").asc()], n)
     return top.select("rank", "customer_id", "revenue")
 
 
 def customer_quarterly_purchases(clean: DataFrame) -> DataFrame:
+    """Line count per customer and calendar quarter (yyyyQn)."""
     return clean.groupBy("customer_id", quarter_label(F.col("invoice_date")).alias("quarter")).agg(
         F.count(F.lit(1)).cast("bigint").alias("lines")
     )
 
 
 def quarterly_trend(clean: DataFrame) -> DataFrame:
+    """Lines, revenue and distinct customers per calendar quarter."""
     return clean.groupBy(quarter_label(F.col("invoice_date")).alias("quarter")).agg(
         F.count(F.lit(1)).cast("bigint").alias("lines"),
         F.sum("total_sales").alias("revenue"),

@@ -176,6 +176,7 @@ def campaign_roi_by_segment(recs: DataFrame, top_n: int = DEFAULT_TOP_N, margin_
 
 
 def priority_band_summary(top: DataFrame) -> DataFrame:
+    """Customers, total clv and mean priority per band of a top list."""
     return top.groupBy("clv_band", "churn_risk").agg(
         F.count(F.lit(1)).cast("bigint").alias("customers"), F.sum("clv").alias("total_clv"),
         F.avg("priority_score").alias("mean_priority"),

@@ -199,6 +199,7 @@ def cluster_index(df: DataFrame, cluster: str = "cluster") -> DataFrame:
 
 
 def revenue_by_cluster(df: DataFrame, cluster: str = "cluster") -> DataFrame:
+    """Summed spend per cluster and its share of all spend."""
     per = df.groupBy(cluster).agg(F.sum("monetary").alias("revenue"))
     total = per.agg(F.sum("revenue").alias("_t"))
     return per.crossJoin(F.broadcast(total)).select(
@@ -212,10 +213,12 @@ def revenue_by_cluster(df: DataFrame, cluster: str = "cluster") -> DataFrame:
 
 
 def assemble(df: DataFrame, cols: Sequence[str], out: str = "features") -> DataFrame:
+    """Add a feature vector column built from ``cols``."""
     return VectorAssembler(inputCols=list(cols), outputCol=out).transform(df)
 
 
 def kmeans_fit(X: DataFrame, k: int, seed: int, features: str = "features", max_iter: int = 300):
+    """One seeded MLlib k-means fit writing labels to ``cluster``."""
     km = KMeans(k=k, seed=seed, featuresCol=features, predictionCol="cluster", maxIter=max_iter, tol=1e-4)
     return km.fit(X)
 

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of the Parquet table ``name`` in ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read the Parquet table ``name`` from ``tables_dir``."""
     return spark.read.parquet(table_path(tables_dir, name))

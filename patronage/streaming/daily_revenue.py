@@ -24,6 +24,7 @@ LATE_DAYS = 30
 
 
 def late_flag(late_days: int = LATE_DAYS):
+    """True for a line landing more than ``late_days`` after its invoice time."""
     return F.col("loaded_at") > F.col("invoice_date") + F.expr(f"INTERVAL {int(late_days)} DAYS")
 
 
@@ -73,6 +74,7 @@ def start_daily_revenue(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
+    """Start the daily-revenue stream over Parquet files arriving in ``source_dir``."""
     reader = spark.readStream.schema(INVOICE_LINE_SCHEMA).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))

@@ -102,6 +102,7 @@ def state_as_of(spark: SparkSession, state_dir: str, day) -> DataFrame:
 
 
 def applied_days(spark: SparkSession, state_dir: str) -> list[dt.date]:
+    """The landing days already merged into the state, in order."""
     return sorted(r["batch_day"] for r in _log(spark, state_dir).select("batch_day").distinct().collect())
 
 
