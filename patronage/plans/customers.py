@@ -246,8 +246,13 @@ def out_of_time_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_feature_snapshots(features: DataFrame, path: str) -> DataFrame:
     """Write snapshot features partitioned by snapshot (old snapshots never change, so later
-    runs can add partitions) and return the table as read back."""
-    (features.repartition("snapshot").write.mode("errorifexists").partitionBy("snapshot").parquet(path))
+    runs can add partitions) and return the table as read back.
+
+    The rebalance hint keeps rows clustered by snapshot while adaptive execution splits large
+    snapshots over several writers and merges small ones, so no single task writes a whole
+    snapshot and files stay evenly sized.
+    """
+    features.hint("rebalance", "snapshot").write.mode("errorifexists").partitionBy("snapshot").parquet(path)
     spark = features.sparkSession
     back = spark.read.parquet(path)
     return back.select(
