@@ -43,20 +43,24 @@ def normalize_types(df: DataFrame, strict: bool = True) -> DataFrame:
     """Type text inputs: customer number to whole-number text, quantity and price to numbers,
     invoice date to a zone-less timestamp.
 
-    Strict mode truncates the customer number and fails the job on an unparsable date or
-    number (ANSI casts); lenient mode rounds the customer number and turns bad values into null.
+    Strict mode truncates the customer number and fails the job on a value that does not parse
+    (whatever the session's ANSI setting); lenient mode rounds the customer number and turns
+    unparsable values into null.
     """
-    cust = F.col("customer_id").cast("double")
+    cust = F.expr("try_cast(customer_id AS double)")
+    date = F.expr("try_to_timestamp(CAST(invoice_date AS STRING))").cast("timestamp_ntz")
+    qty = F.expr("try_cast(quantity AS bigint)")
+    price = F.expr("try_cast(unit_price AS double)")
     if strict:
-        cid = cust.cast("bigint").cast("string")
-        date = F.to_timestamp_ntz(F.col("invoice_date").cast("string"))
-        qty = F.col("quantity").cast("bigint")
-        price = F.col("unit_price").cast("double")
+        def checked(raw: str, parsed: Column) -> Column:
+            bad = F.col(raw).isNotNull() & parsed.isNull()
+            return F.when(bad, F.raise_error(F.concat(F.lit(f"unparsable {raw}: "), F.col(raw).cast("string")))).otherwise(
+                parsed)
+
+        cid = checked("customer_id", cust).cast("bigint").cast("string")
+        date, qty, price = checked("invoice_date", date), checked("quantity", qty), checked("unit_price", price)
     else:
-        cid = F.rint(F.expr("try_cast(customer_id AS double)")).cast("bigint").cast("string")
-        date = F.expr("try_to_timestamp(CAST(invoice_date AS STRING))").cast("timestamp_ntz")
-        qty = F.expr("try_cast(quantity AS bigint)")
-        price = F.expr("try_cast(unit_price AS double)")
+        cid = F.rint(cust).cast("bigint").cast("string")
     return (
         df.withColumn("customer_id", cid)
         .withColumn("invoice_date", date)

@@ -169,3 +169,19 @@ def test_cohort_retention_counts_months_since_first_purchase(spark):
     got = {(r.cohort, r.months_since): (r.customers, r.cohort_size, r.retention)
            for r in cohort_retention(spark.createDataFrame(rows, CLEAN_SCHEMA)).collect()}
     assert got == {("2020-11", 0): (2, 2, 1.0), ("2020-11", 2): (1, 2, 0.5), ("2020-12", 0): (1, 1, 1.0)}
+
+
+def test_strict_typing_fails_without_ansi_too(spark):
+    from patronage.operators.cleaning import normalize_types
+
+    df = spark.createDataFrame([("A1", "X", "Mug", "2", "2011-13-45 10:00:00", "1.5", "17850", "UK")],
+                               ", ".join(f"{c} string" for c in ("invoice_no", "stock_code", "description", "quantity",
+                                                                  "invoice_date", "unit_price", "customer_id", "country")))
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception, match="unparsable invoice_date"):
+            normalize_types(df, strict=True).collect()
+        assert normalize_types(df, strict=False).first().invoice_date is None
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
