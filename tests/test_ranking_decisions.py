@@ -124,3 +124,20 @@ def test_text_that_is_not_a_list_becomes_one_item(spark, tmp_path):
     assert back["7"].recommendations == ["Send a voucher"] and back["7"].clv_band == "Low"
     assert back["8"].recommendations == []
     assert back["9"].recommendations == ["a", "b"]
+
+
+def test_hot_value_holding_a_third_of_rows(spark):
+    """One value holds a third of all rows: the bucketed path still returns exact ranks and
+    percentiles (the value-count table turns the hot value into a single row)."""
+    rng = np.random.default_rng(11)
+    vals = np.concatenate([np.zeros(1000), rng.normal(50, 20, size=2000).round(2)])
+    df = spark.createDataFrame([(str(i), float(v)) for i, v in enumerate(vals)], "k string, v double")
+    probs = [0.1, 0.33, 0.5, 0.9]
+    got = {r.p: r.q for r in exact_percentiles(df, "v", probs, buckets=16, small=-1).collect()}
+    for p in probs:
+        assert got[p] == pytest.approx(float(np.quantile(vals, p)), abs=1e-9)
+    ranks = {r.k: r.pct for r in average_rank_pct(df, "k", "v", "pct", buckets=16, small=-1).collect()}
+    for i in (0, 1500, 2999):
+        ties = vals == vals[i]
+        want = (np.sum(vals < vals[i]) + (ties.sum() + 1) / 2) / len(vals)
+        assert ranks[str(i)] == pytest.approx(want, abs=1e-12)
