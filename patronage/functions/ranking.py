@@ -12,8 +12,9 @@ partition. Both break on customer-sized tables at scale. The helpers here instea
 
 The results are exact: the buckets only decide how work is split, never what is counted.
 
-When the table of distinct values is small (at most ``SMALL_DISTINCT`` rows, checked by counting
-it after it is written), the bucketing is skipped: a window per group over at most that many
+When the table of distinct values is small (at most ``SMALL_DISTINCT`` rows, or the session
+setting ``spark.patronage.exactRank.maxLocalValues``, checked by counting it after it is
+written), the bucketing is skipped: a window per group over at most that many
 rows, or Spark's exact ``percentile`` with value frequencies, is cheaper and stays bounded.
 """
 
@@ -29,9 +30,17 @@ from patronage.sources.lookups import bounded_broadcast
 
 DEFAULT_BUCKETS = 64
 SMALL_DISTINCT = 1_000_000
+SMALL_DISTINCT_CONF = "spark.patronage.exactRank.maxLocalValues"
 BROADCAST_ROWS = 100_000
 
 
+def _small_limit(df: DataFrame, small: int | None) -> int:
+    """The bound for the local path: the argument, else the session setting, else the default."""
+    if small is not None:
+        return int(small)
+    return int(df.sparkSession.conf.get(SMALL_DISTINCT_CONF, str(SMALL_DISTINCT)))
+
+
 def _bucket_expr(key: Column, edges: Sequence[float]) -> Column:
     """A balanced CASE tree (log2(len(edges)) comparisons) giving the bucket of ``key``."""
 
@@ -76,7 +85,7 @@ def cumulative_counts(
     group_cols: Sequence[str] = (),
     descending: bool = False,
     buckets: int = DEFAULT_BUCKETS,
-    small: int = SMALL_DISTINCT,
+    small: int | None = None,
 ) -> DataFrame:
     """One row per group and distinct non-null value, in value order within each group.
 
@@ -89,7 +98,7 @@ def cumulative_counts(
     measures = dict(measures or {})
     group_cols = list(group_cols)
     vc, n = _value_counts(df, value, measures, group_cols, descending)
-    return _cumulate(vc, n, ["cnt", *measures.keys()], group_cols, buckets, small)
+    return _cumulate(vc, n, ["cnt", *measures.keys()], group_cols, buckets, _small_limit(df, small))
 
 
 def _cumulate(vc: DataFrame, n: int, names: list[str], group_cols: list[str], buckets: int,
@@ -134,7 +143,7 @@ def _cumulate(vc: DataFrame, n: int, names: list[str], group_cols: list[str], bu
 
 def average_rank_pct(
     df: DataFrame, key_col: str, value: str, out_col: str, buckets: int = DEFAULT_BUCKETS,
-    small: int = SMALL_DISTINCT,
+    small: int | None = None,
 ) -> DataFrame:
     """Adds ``out_col`` = (1-based average rank of ``value`` among ties) / non-null count.
 
@@ -157,7 +166,7 @@ def exact_percentiles(
     probs: Sequence[float],
     group_cols: Sequence[str] = (),
     buckets: int = DEFAULT_BUCKETS,
-    small: int = SMALL_DISTINCT,
+    small: int | None = None,
 ) -> DataFrame:
     """Linear-interpolation percentiles (numpy ``linear``, SQL ``percentile_cont``), exactly.
 
@@ -168,6 +177,7 @@ def exact_percentiles(
     group_cols = list(group_cols)
     spark = df.sparkSession
     vc, n = _value_counts(df, value, {}, group_cols, False)
+    small = _small_limit(df, small)
     if n <= small:
         # at most ``small`` distinct values in all: the exact aggregate's value map is bounded
         arr = F.array(*[F.lit(float(p)) for p in probs])

@@ -141,3 +141,17 @@ def test_hot_value_holding_a_third_of_rows(spark):
         ties = vals == vals[i]
         want = (np.sum(vals < vals[i]) + (ties.sum() + 1) / 2) / len(vals)
         assert ranks[str(i)] == pytest.approx(want, abs=1e-12)
+
+
+def test_local_path_bound_is_a_session_setting(spark):
+    from patronage.functions import ranking
+
+    df = spark.createDataFrame([(float(v),) for v in [3, 1, 2, 2, 9]], "v double")
+    spark.conf.set(ranking.SMALL_DISTINCT_CONF, "2")
+    try:
+        assert ranking._small_limit(df, None) == 2
+        got = {r.p: r.q for r in exact_percentiles(df, "v", [0.5, 0.75], buckets=2).collect()}
+        assert got == {0.5: 2.0, 0.75: 3.0}
+    finally:
+        spark.conf.unset(ranking.SMALL_DISTINCT_CONF)
+    assert ranking._small_limit(df, None) == ranking.SMALL_DISTINCT
