@@ -1,23 +1,27 @@
 """Delete passages that repeat earlier ones, by winnowing over line hashes.
 
-Texts rarely break a shared passage into the same lines, so lines here end at line feeds and after
-clause marks (``. , ; : ! ?``). From every window of neighbouring lines, winnowing keeps the line
-with the smallest hash as a fingerprint; lines of few words never serve, as they repeat by chance.
-The choice depends on the window alone, so a repeated run of lines has the same fingerprints
-everywhere. Each fingerprint is joined with its first place in the corpus and extended both ways
-over the neighbouring lines that agree. Joined runs of enough words are deleted wherever they
-repeat; the first place stays. Everything is built from Spark SQL functions.
+Texts rarely break a shared passage into the same lines, so lines are cut by content: at line
+feeds, after clause marks, and after words that end in ``d`` or ``s``, which cuts long clauses
+alike everywhere. From every window of neighbouring lines, winnowing keeps the line with the
+smallest hash as a fingerprint; lines of few words never serve, as they repeat by chance. The
+choice depends on the window alone, so a repeated run of lines has the same fingerprints
+everywhere. Each fingerprint is joined with its first place in the corpus and extended both ways:
+up to the next fingerprint if all lines between agree, else over the neighbours that do. Runs of
+enough words are deleted wherever they repeat; the first place stays. Everything is built from
+Spark SQL functions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.session import materialize
 
-LINE_END = r"(?<=[.,;:!?]\s)|(?<=\n)"
-NEIGHBOURS = 3  # lines on each side that a fingerprint carries for its extension
+LINE_END = r"(?<=[.,;:!?ds]\s)|(?<=\n)"
+SIDES = {"before2": -2, "before1": -1, "after1": 1, "after2": 2}  # neighbours that a fingerprint carries
 
 
 def _word_count(line: Column) -> Column:
@@ -29,62 +33,60 @@ def _trimmed(line: Column) -> Column:
     return F.btrim(line, F.lit(" \t\r\n"))
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def _fingerprints(text: Column, window: int, least_words: int) -> Column:
-    """The chosen lines of a text: sign (hash), line (number) and the hashes before and after."""
-    lines = F.transform(F.split(text, LINE_END, -1), _trimmed)
+    """The chosen lines of a text: sign (hash), line (number), the distance to the next chosen line
+    and the hash of all lines up to it, and the hashes of the neighbours."""
     never = F.lit((1 << 63) - 1)
 
-    def chosen(signs: Column) -> Column:
-        weights = F.transform(signs, lambda s: F.when(s["words"] >= least_words, s["sign"]).otherwise(never))
-
-        def among(weights: Column) -> Column:
-            def is_minimum(sign: Column, i: Column) -> Column:
-                runs = [
-                    F.least(*(F.coalesce(F.get(weights, i + first + k), never) for k in range(window))) for first in range(1 - window, 1)
-                ]
-                return (sign != never) & (sign == F.greatest(*runs))
-
-            places = F.filter(F.transform(weights, lambda w, i: F.when(is_minimum(w, i), i)), lambda i: i.isNotNull())
-            return F.transform(
-                places,
-                lambda i: F.struct(
-                    F.get(weights, i).alias("sign"),
-                    i.alias("line"),
-                    *(F.shiftright(F.get(signs, i + d)["sign"], 32).cast("int").alias(_side(d)) for d in range(-NEIGHBOURS, NEIGHBOURS + 1) if d),
-                ),
-            )
+    def windows_minima(weights: Column) -> Column:
+        def place(start: Column) -> Column:
+            return _let(F.slice(weights, start, window), lambda w: start - 2 + F.array_position(w, F.array_min(w)).cast("int"))
+
+        starts = F.sequence(F.lit(1), F.greatest(F.size(weights) - window + 1, F.lit(1)))
+        return F.filter(F.array_distinct(F.transform(starts, place)), lambda i: F.get(weights, i) != never)
 
-        return F.element_at(F.transform(F.array(weights), among), 1)
+    def described(signs: Column, places: Column) -> Column:
+        def fingerprint(line: Column, number: Column) -> Column:
+            gap = F.get(places, number + 1) - line
+            sides = [F.shiftright(F.get(signs, line + d), 32).cast("int").alias(side) for side, d in SIDES.items()]
+            between = F.when(gap > 0, F.xxhash64(F.slice(signs, line + 2, gap)))
+            return F.struct(F.get(signs, line).alias("sign"), line.alias("line"), gap.alias("gap"), between.alias("between"), *sides)
 
-    signs = F.transform(lines, lambda line: F.struct(F.xxhash64(line).alias("sign"), _word_count(line).alias("words")))
-    return F.element_at(F.transform(F.array(signs), chosen), 1)
+        return F.transform(places, fingerprint)
 
+    def chosen(lines: Column) -> Column:
+        signs = F.transform(lines, lambda line: F.xxhash64(line))
+        weights = F.transform(lines, lambda line: F.when(_word_count(line) >= least_words, F.xxhash64(line)).otherwise(never))
+        return _let(signs, lambda s: _let(_let(weights, windows_minima), lambda places: described(s, places)))
 
-def _side(offset: int) -> str:
-    return f"before{-offset}" if offset < 0 else f"after{offset}"
+    return _let(F.transform(F.split(text, LINE_END, -1), _trimmed), chosen)
 
 
-def repeated_lines(documents: DataFrame, window: int = 2, least_words: int = 5) -> DataFrame:
+def repeated_lines(documents: DataFrame, window: int = 4, least_words: int = 4) -> DataFrame:
     """Lines that repeat an earlier place: doc_id, mark (hash of the text) and lines, sorted."""
-    sides = [_side(d) for d in range(-NEIGHBOURS, NEIGHBOURS + 1) if d]
     prints = materialize(
         documents.where("text IS NOT NULL")
         .select("doc_id", F.hash("text").alias("mark"), F.explode(_fingerprints(F.col("text"), window, least_words)).alias("f"))
         .select("doc_id", "mark", "f.*")
     )
-    place = F.struct("doc_id", "mark", "line", *sides)
+    place = F.struct("doc_id", "mark", "line", "gap", "between", *SIDES)
     first = prints.groupBy("sign").agg(F.min(place).alias("first"), F.count("*").alias("places")).where("places > 1").drop("places")
     later = F.struct("doc_id", "mark", "line") > F.struct("first.doc_id", "first.mark", "first.line")
 
-    def reach(sign: int) -> Column:
-        """How many neighbours on one side agree without a break."""
-        agree = [F.coalesce(F.col(_side(sign * d)) == F.col(f"first.{_side(sign * d)}"), F.lit(False)) for d in range(1, NEIGHBOURS + 1)]
-        count = F.lit(0)
-        for same in reversed(agree):
-            count = F.when(same, count + 1).otherwise(0)
-        return count
+    def agree(side: str) -> Column:
+        return F.coalesce(F.col(side) == F.col(f"first.{side}"), F.lit(False))
+
+    def neighbours(near: str, far: str) -> Column:
+        return F.when(agree(near) & agree(far), 2).when(agree(near), 1).otherwise(0)
 
-    runs = prints.join(first, "sign").where(later).select("doc_id", "mark", F.sequence(F.col("line") - reach(-1), F.col("line") + reach(1)).alias("run"))
+    ahead = F.when(agree("gap") & agree("between"), F.col("gap")).otherwise(neighbours("after1", "after2"))
+    run = F.sequence(F.col("line") - neighbours("before1", "before2"), F.col("line") + ahead)
+    runs = prints.join(first, "sign").where(later).select("doc_id", "mark", run.alias("run"))
     return runs.groupBy("doc_id", "mark").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("run")))).alias("lines"))
 
 
@@ -110,10 +112,9 @@ def _without(text: Column, repeated: Column, least_run_words: int) -> Column:
         gone = F.aggregate(
             repeated, start, step, lambda s: F.when(s["words"] >= least_run_words, F.concat(s["gone"], F.sequence(s["first"], s["last"]))).otherwise(s["gone"])
         )
-        numbered = F.transform(F.array(gone), lambda out: F.filter(lines, lambda _, i: ~F.array_contains(out, i)))
-        return F.array_join(F.element_at(numbered, 1), "")
+        return _let(gone, lambda out: F.array_join(F.filter(lines, lambda _, i: ~F.array_contains(out, i)), ""))
 
-    return F.element_at(F.transform(F.array(F.split(text, LINE_END, -1)), kept), 1)
+    return _let(F.split(text, LINE_END, -1), kept)
 
 
 def drop_repeated_passages(documents: DataFrame, least_run_words: int = 20) -> DataFrame:
