@@ -1,36 +1,36 @@
 """Delete passages that repeat earlier ones, by winnowing over line hashes.
 
-Texts rarely break a shared passage into the same lines, so lines are cut by content: at line
-feeds, after clause marks, and after words that end in ``d`` or ``s``, which cuts long clauses
-alike everywhere. From every window of neighbouring lines, winnowing keeps the line with the
-smallest hash as a fingerprint; lines of few words never serve, as they repeat by chance. The
-choice depends on the window alone, so a repeated run of lines has the same fingerprints
-everywhere. Each fingerprint is joined with its first place in the corpus and extended both ways:
-up to the next fingerprint if all lines between agree, else over the neighbours that do. Runs of
-enough words are deleted wherever they repeat; the first place stays. Everything is built from
-Spark SQL functions.
+Texts rarely break a shared passage into the same lines, so lines here also end after clause marks
+(``. , ; : ! ?``). From every window of neighbouring lines, winnowing keeps the line with the
+smallest hash as a fingerprint; short lines never serve, as they repeat by chance. The choice
+depends on the window alone, so a repeated run of lines has the same fingerprints everywhere. Each
+fingerprint is joined with its first place in the corpus and extended both ways over the
+neighbouring lines that agree. Joined runs of enough words are deleted wherever they repeat; the
+first place stays. Everything is built from Spark SQL functions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.session import materialize
 
-LINE_END = r"(?<=[.,;:!?ds]\s)|(?<=\n)"
+CUT = "\x01"  # put after each line end, then split by: much cheaper than a pattern
+LINE_ENDS = (". ", ", ", "; ", ": ", "! ", "? ", "\n")
 SIDES = {"before2": -2, "before1": -1, "after1": 1, "after2": 2}  # neighbours that a fingerprint carries
 
 
-def _word_count(line: Column) -> Column:
-    """Words of a trimmed line, by its spaces."""
-    return F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + (F.length(line) > 0).cast("int")
+def _lines(text: Column) -> Column:
+    """The lines of a text, each with its end."""
+    return F.split(reduce(lambda t, end: F.replace(t, F.lit(end), F.lit(end + CUT)), LINE_ENDS, text), CUT, -1)
 
 
-def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(" \t\r\n"))
+def _word_count(line: Column) -> Column:
+    return F.size(F.filter(F.split(line, r"\s+"), lambda w: w != ""))
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -38,43 +38,37 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def _fingerprints(text: Column, window: int, least_words: int) -> Column:
-    """The chosen lines of a text: sign (hash), line (number), the distance to the next chosen line
-    and the hash of all lines up to it, and the hashes of the neighbours."""
+def _fingerprints(text: Column, window: int, least_bytes: int) -> Column:
+    """The chosen lines of a text: sign (hash), line (number) and the hashes of the neighbours."""
     never = F.lit((1 << 63) - 1)
 
-    def windows_minima(weights: Column) -> Column:
-        def place(start: Column) -> Column:
-            return _let(F.slice(weights, start, window), lambda w: start - 2 + F.array_position(w, F.array_min(w)).cast("int"))
-
-        starts = F.sequence(F.lit(1), F.greatest(F.size(weights) - window + 1, F.lit(1)))
-        return F.filter(F.array_distinct(F.transform(starts, place)), lambda i: F.get(weights, i) != never)
+    def chosen(lines: Column, signs: Column) -> Column:
+        def weight(place: Column) -> Column:
+            return F.when(F.octet_length(F.get(lines, place)) >= least_bytes, F.get(signs, place)).otherwise(never)
 
-    def described(signs: Column, places: Column) -> Column:
-        def fingerprint(line: Column, number: Column) -> Column:
-            gap = F.get(places, number + 1) - line
-            sides = [F.shiftright(F.get(signs, line + d), 32).cast("int").alias(side) for side, d in SIDES.items()]
-            between = F.when(gap > 0, F.xxhash64(F.slice(signs, line + 2, gap)))
-            return F.struct(F.get(signs, line).alias("sign"), line.alias("line"), gap.alias("gap"), between.alias("between"), *sides)
+        def is_minimum(line: Column, place: Column) -> Column:
+            """Whether the line is the smallest of any window that holds it."""
+            around = {d: weight(place + d) for d in range(1 - window, window) if d}
+            least = [F.least(*(around[first + k] for k in range(window) if first + k)) for first in range(1 - window, 1)]
+            return (F.octet_length(line) >= least_bytes) & (F.get(signs, place) <= F.greatest(*least))
 
-        return F.transform(places, fingerprint)
-
-    def chosen(lines: Column) -> Column:
-        signs = F.transform(lines, lambda line: F.xxhash64(line))
-        weights = F.transform(lines, lambda line: F.when(_word_count(line) >= least_words, F.xxhash64(line)).otherwise(never))
-        return _let(signs, lambda s: _let(_let(weights, windows_minima), lambda places: described(s, places)))
+        places = F.filter(F.transform(lines, lambda line, i: F.when(is_minimum(line, i), i)), lambda i: i.isNotNull())
+        sides = {side: (lambda i, d=d: F.shiftright(F.get(signs, i + d), 32).cast("int")) for side, d in SIDES.items()}
+        return F.transform(
+            places, lambda i: F.struct(F.get(signs, i).alias("sign"), i.alias("line"), *(at(i).alias(side) for side, at in sides.items()))
+        )
 
-    return _let(F.transform(F.split(text, LINE_END, -1), _trimmed), chosen)
+    return _let(_lines(text), lambda lines: _let(F.transform(lines, lambda line: F.xxhash64(line)), lambda signs: chosen(lines, signs)))
 
 
-def repeated_lines(documents: DataFrame, window: int = 4, least_words: int = 4) -> DataFrame:
+def repeated_lines(documents: DataFrame, window: int = 3, least_bytes: int = 36) -> DataFrame:
     """Lines that repeat an earlier place: doc_id, mark (hash of the text) and lines, sorted."""
     prints = materialize(
         documents.where("text IS NOT NULL")
-        .select("doc_id", F.hash("text").alias("mark"), F.explode(_fingerprints(F.col("text"), window, least_words)).alias("f"))
+        .select("doc_id", F.hash("text").alias("mark"), F.explode(_fingerprints(F.col("text"), window, least_bytes)).alias("f"))
         .select("doc_id", "mark", "f.*")
     )
-    place = F.struct("doc_id", "mark", "line", "gap", "between", *SIDES)
+    place = F.struct("doc_id", "mark", "line", *SIDES)
     first = prints.groupBy("sign").agg(F.min(place).alias("first"), F.count("*").alias("places")).where("places > 1").drop("places")
     later = F.struct("doc_id", "mark", "line") > F.struct("first.doc_id", "first.mark", "first.line")
 
@@ -84,8 +78,7 @@ def repeated_lines(documents: DataFrame, window: int = 4, least_words: int = 4)
     def neighbours(near: str, far: str) -> Column:
         return F.when(agree(near) & agree(far), 2).when(agree(near), 1).otherwise(0)
 
-    ahead = F.when(agree("gap") & agree("between"), F.col("gap")).otherwise(neighbours("after1", "after2"))
-    run = F.sequence(F.col("line") - neighbours("before1", "before2"), F.col("line") + ahead)
+    run = F.sequence(F.col("line") - neighbours("before1", "before2"), F.col("line") + neighbours("after1", "after2"))
     runs = prints.join(first, "sign").where(later).select("doc_id", "mark", run.alias("run"))
     return runs.groupBy("doc_id", "mark").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("run")))).alias("lines"))
 
@@ -96,7 +89,7 @@ def _without(text: Column, repeated: Column, least_run_words: int) -> Column:
     def kept(lines: Column) -> Column:
         def step(state: Column, i: Column) -> Column:
             """Walk the repeated lines; a run is closed by a gap."""
-            words = _word_count(_trimmed(F.get(lines, i)))
+            words = _word_count(F.get(lines, i))
             goes_on = i == state["last"] + 1
             done = F.when(~goes_on & (state["words"] >= least_run_words), F.concat(state["gone"], F.sequence(state["first"], state["last"]))).otherwise(state["gone"])
             return F.struct(
@@ -114,7 +107,7 @@ def _without(text: Column, repeated: Column, least_run_words: int) -> Column:
         )
         return _let(gone, lambda out: F.array_join(F.filter(lines, lambda _, i: ~F.array_contains(out, i)), ""))
 
-    return _let(F.split(text, LINE_END, -1), kept)
+    return _let(_lines(text), kept)
 
 
 def drop_repeated_passages(documents: DataFrame, least_run_words: int = 20) -> DataFrame:
@@ -123,7 +116,7 @@ def drop_repeated_passages(documents: DataFrame, least_run_words: int = 20) -> D
     A passage stays where it stands first, by doc_id and then by place in the text. All rows and
     columns are kept; a document that only repeats others is left with an empty text. Rows equal
     in doc_id and text count as one document and come out alike. Null texts stay null; a null
-    doc_id comes before all others.
+    doc_id comes before all others. Texts that are cut lose any control characters U+0001.
     """
     repeated = repeated_lines(documents).select(F.col("doc_id").alias("_id"), F.col("mark").alias("_mark"), F.col("lines").alias("_lines"))
     same = F.expr("doc_id <=> _id AND hash(text) = _mark")
