@@ -14,7 +14,6 @@ weight per triple and scoring needs no comparison with landmarks.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -88,6 +87,15 @@ class ToxicityModel:
             total[: len(number)] += self.weights[number] * inside * np.float32(weight)
         return np.add.reduceat(total, starts) + self.bias if len(starts) else np.zeros(0)
 
+    def vocabulary_margins(self, words: list[bytes]) -> np.ndarray:
+        """The margin of each of many words, given by their letter codes."""
+        out = []
+        for at in range(0, len(words), 20_000):
+            part = words[at : at + 20_000]
+            codes = np.frombuffer(b"".join(w + bytes([BREAK]) for w in part), np.uint8).astype(np.int32)
+            out.append(self.word_margins(codes, np.cumsum([0, *[len(w) + 1 for w in part[:-1]]])))
+        return np.concatenate(out)
+
     def margins(self, raws: list[bytes]) -> np.ndarray:
         """The margin of the worst word of each text; without words, that of an empty word."""
         out = np.full(len(raws), self.bias)
@@ -153,7 +161,19 @@ def _fit_svm(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float) ->
     return w
 
 
-def fit_toxicity(raws: list[bytes], toxic: np.ndarray, landmarks: int = 512, negatives: int = 10_000) -> ToxicityModel:
+def _word_numbers(raw: bytes, numbers: dict[bytes, int]) -> np.ndarray:
+    """The words of a text as numbers, new words getting the next ones."""
+    words = _letters([raw])[0].astype(np.uint8).tobytes().split(bytes([BREAK]))
+    return np.array([numbers.setdefault(w, len(numbers)) for w in words if w], np.int64)
+
+
+def _contexts(texts: list[np.ndarray], size: int) -> np.ndarray:
+    """After how many different words each word stands, so that copied texts count once."""
+    pairs = [np.concatenate(([0], t[:-1])) * size + t for t in texts if len(t)]
+    return np.bincount(np.unique(np.concatenate(pairs)) % size if pairs else np.zeros(0, np.int64), minlength=size)
+
+
+def fit_toxicity(raws: list[bytes], toxic: np.ndarray, landmarks: int = 384, negatives: int = 5000) -> ToxicityModel:
     """Fit the machine on labelled texts (``toxic``: 1 or 0 for each).
 
     With no toxic or no clean text the model gives every text the share of toxic ones.
@@ -161,19 +181,19 @@ def fit_toxicity(raws: list[bytes], toxic: np.ndarray, landmarks: int = 512, neg
     toxic = np.asarray(toxic, bool)
     share = float(np.clip(toxic.mean() if len(toxic) else 0.0, 0.01, 0.99))
     constant = ToxicityModel(np.zeros(CODES**3, np.float32), 0.0, 0.0, float(np.log(share / (1 - share))))
-    bags, pairs = [], ({}, {})
-    for raw, t in zip(raws, toxic):
-        words = [w for w in _letters([raw])[0].astype(np.uint8).tobytes().split(bytes([BREAK])) if w]
-        bags.append(set(words))
-        pairs[int(t)].update(dict.fromkeys(zip([b"", *words], words)))
-    good, bad = (Counter(w for _, w in seen) for seen in pairs)  # by distinct word before: copies count once
-    n_good, n_bad = (max(1, len(seen)) for seen in pairs)
-    positive = {w: c for w, c in bad.items() if len(w) > 2 and c > 2 and c / n_bad > 8 * (good[w] + 1) / n_good}
+    numbers: dict[bytes, int] = {b"": 0}
+    texts = [_word_numbers(raw, numbers) for raw in raws]
+    names = list(numbers)
+    bad, good = (_contexts([t for t, kind in zip(texts, toxic) if kind == k], len(names)) for k in (True, False))
+    bags = [np.unique(t) for t in texts]
+    excess = (bad / max(1, bad.sum())) / ((good + 1) / max(1, good.sum()))
+    telling = (bad > 2) & (excess > 8) & (np.array([len(w) for w in names]) > 2)
+    positive = {names[i]: int(bad[i]) for i in np.flatnonzero(telling)}
     if not positive or toxic.all():
         return constant
     rng = np.random.default_rng(0)
-    clean = sorted(w for w in good if w not in positive)
-    clean = [clean[i] for i in rng.permutation(len(clean))[:negatives]]
+    common = np.flatnonzero((good > 0) & ~telling)
+    clean = [names[i] for i in rng.permutation(common)[:negatives]]
     chosen = sorted(positive, key=lambda w: (-positive[w], w))[: landmarks // 2]
     chosen += clean[: landmarks - len(chosen)]
     triples = _kernel_rows(chosen, None).T.copy()
@@ -187,21 +207,12 @@ def fit_toxicity(raws: list[bytes], toxic: np.ndarray, landmarks: int = 512, neg
         weight = np.concatenate([np.sqrt([*positive.values()]), np.ones(len(gapped) + len(clean))])
         w = _fit_svm(_kernel_rows(words, triples) @ project, y, weight, 0.3)
         model = ToxicityModel((triples @ (project @ w[:-1])).astype(np.float32), float(w[-1]))
-        worst: Counter = Counter()
-        hard = set()
-        for bag, bag_is_toxic in zip(bags, toxic):
-            bag = sorted(bag)
-            if not bag:
-                continue
-            codes = np.frombuffer(b"".join(x + bytes([BREAK]) for x in bag), np.uint8).astype(np.int32)
-            starts = np.cumsum([0, *[len(x) + 1 for x in bag[:-1]]])
-            scores = model.word_margins(codes, starts)
-            if bag_is_toxic:
-                worst.update([bag[int(scores.argmax())]] if scores.max() > 0 else [])
-            else:
-                hard.update(bag[i] for i in np.flatnonzero(scores > -0.5)[:50])
-        positive |= {w: bad[w] for w in worst if bad[w] / n_bad > 8 * (good[w] + 1) / n_good}
-        clean = sorted({*clean, *hard} - positive.keys())
+        scores = model.vocabulary_margins(names)
+        worst = {int(bag[scores[bag].argmax()]) for bag, kind in zip(bags, toxic) if kind and len(bag)}
+        positive |= {names[i]: int(bad[i]) for i in worst if scores[i] > 0 and excess[i] > 8}
+        hard = np.flatnonzero((scores > -0.5) & (good > 0))
+        hard = hard[np.argsort(-scores[hard], kind="stable")][:negatives]
+        clean = sorted({*clean, *(names[i] for i in hard)} - positive.keys())
     margins, target = model.margins(raws), toxic.astype(float)
     x, beta = np.column_stack([margins, np.ones(len(margins))]), np.array([1.0, 0.0])
     for _ in range(50):
@@ -212,7 +223,7 @@ def fit_toxicity(raws: list[bytes], toxic: np.ndarray, landmarks: int = 512, neg
     return model
 
 
-def train_toxicity(documents: DataFrame, labels: DataFrame, max_documents: int = 5000) -> ToxicityModel:
+def train_toxicity(documents: DataFrame, labels: DataFrame, max_documents: int = 4000) -> ToxicityModel:
     """Train on at most ``max_documents`` labelled documents, chosen evenly by a hash of their id.
 
     ``labels`` has doc_id and toxic (0 or 1); rows with a null in either are left out.
