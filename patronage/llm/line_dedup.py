@@ -118,7 +118,9 @@ def drop_repeated_passages(documents: DataFrame, least_run_words: int = 20) -> D
     in doc_id and text count as one document and come out alike. Null texts stay null; a null
     doc_id comes before all others. Texts that are cut lose any control characters U+0001.
     """
-    repeated = repeated_lines(documents).select(F.col("doc_id").alias("_id"), F.col("mark").alias("_mark"), F.col("lines").alias("_lines"))
-    same = F.expr("doc_id <=> _id AND hash(text) = _mark")
-    text = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col("_lines"), least_run_words))
-    return documents.join(repeated, same, "left").withColumn("text", text).select(*documents.columns)
+    rows = documents.select(F.struct(*documents.columns).alias("row"))  # keeps any column names apart
+    same = F.expr("row.doc_id <=> doc_id AND hash(row.text) = mark")
+    text = F.col("row.text")
+    cut = F.when(F.col("lines").isNull(), text).otherwise(_without(text, F.col("lines"), least_run_words))
+    columns = [(cut if name == "text" else F.col("row").getField(name)).alias(name) for name in documents.columns]
+    return rows.join(repeated_lines(documents), same, "left").select(*columns)

@@ -75,8 +75,8 @@ def _anchors(half: str, nearest_only: bool) -> Column:
 
 def _at_anchors(fingerprints: DataFrame, name: str, nearest_only: bool) -> DataFrame:
     """One row per half and anchor; the anchor's number also tells the half."""
-    halves = {0: "(fingerprint & 4294967295L)", 1: "shiftrightunsigned(fingerprint, 32)"}
-    keys = F.concat(*(F.transform(_anchors(h, nearest_only), lambda a, k=k: a * 2 + k) for k, h in halves.items()))
+    low, high = (_anchors(half, nearest_only) for half in ("(fingerprint & 4294967295L)", "shiftrightunsigned(fingerprint, 32)"))
+    keys = F.concat(F.transform(low, lambda a: a * 2), F.transform(high, lambda a: a * 2 + 1))
     return fingerprints.select(F.col("fingerprint").alias(name), F.explode(keys).alias("anchor"))
 
 
