@@ -68,9 +68,10 @@ def recommend_actions(segments: DataFrame, playbook: DataFrame) -> DataFrame:
     acts = playbook_actions(playbook)
     pairs = bounded_broadcast(acts.where(F.col("clv_band").isNotNull() & F.col("churn_risk").isNotNull()),
                               PLAYBOOK_MAX_ROWS)
-    default = acts.where(F.col("clv_band").isNull() & F.col("churn_risk").isNull()).select(
-        F.col("recommendations").alias("_default")
-    ).limit(1)
+    # an aggregate, so there is one row even without default actions
+    default = acts.where(F.col("clv_band").isNull() & F.col("churn_risk").isNull()).agg(
+        F.coalesce(F.first("recommendations"), F.array().cast("array<string>")).alias("_default")
+    )
     out = segments.join(pairs, ["clv_band", "churn_risk"], "left").crossJoin(F.broadcast(default))
     return out.withColumn("recommendations", F.coalesce("recommendations", "_default")).drop("_default")
 

@@ -84,7 +84,7 @@ def score_lookup_segments(scores: DataFrame, lookup: DataFrame) -> DataFrame:
     lk = bounded_broadcast(latest_listing(lookup), 10_000)
     named = scores.select("customer_id", "rfm_score").join(lk, "rfm_score", "left")
     counts = named.groupBy("segment").agg(F.count(F.lit(1)).cast("bigint").alias("segment_customers"))
-    out = named.alias("n").join(F.broadcast(counts.alias("c")), F.col("n.segment").eqNullSafe(F.col("c.segment")))
+    out = named.alias("n").join(counts.alias("c"), F.col("n.segment").eqNullSafe(F.col("c.segment")))
     return out.select("n.customer_id", "n.rfm_score", "n.segment", "c.segment_customers")
 
 

@@ -48,6 +48,24 @@ def materialize(df):
 _SHARED: dict = {}
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    """The file system and path object of ``path``, for local, HDFS and object-store paths alike."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists; storage errors are raised, not read as absence."""
+    fs, p = _hadoop_path(spark, path)
+    return fs.exists(p)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, as tables of several part files are."""
+    fs, p = _hadoop_path(spark, path)
+    return fs.getFileStatus(p).isDirectory()
+
+
 def input_signature(spark: SparkSession, paths) -> tuple:
     """(path, bytes, files, modification time) per input path, read through the Hadoop
     file system so it works for local, HDFS and object-store paths alike."""

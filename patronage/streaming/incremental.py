@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from patronage.functions.time import to_datetime
+from patronage.session import path_exists
 from patronage.sources.invoices import customer_text
 
 STATE_COLUMNS = ("customer_id", "first_purchase", "last_purchase", "invoices", "lines", "net_spend")
@@ -61,10 +62,9 @@ def _cid(lines: DataFrame):
 
 
 def _log(spark: SparkSession, state_dir: str) -> DataFrame:
-    try:
+    if path_exists(spark, f"{state_dir}/log"):
         return spark.read.schema(LOG_SCHEMA).parquet(f"{state_dir}/log")
-    except Exception:
-        return spark.createDataFrame([], LOG_SCHEMA)
+    return spark.createDataFrame([], LOG_SCHEMA)
 
 
 def _last_commit(spark: SparkSession, state_dir: str):
@@ -107,9 +107,13 @@ def applied_days(spark: SparkSession, state_dir: str) -> list[dt.date]:
 
 
 def apply_pending(lines: DataFrame, state_dir: str, through_day=None, max_days: int | None = None) -> list[dt.date]:
-    """Merge the landed days after the last applied one (optionally up to ``through_day`` and at
-    most ``max_days`` of them) into the state; returns the days applied. Re-running applies nothing
-    new, and a run after a stop resumes from the next unapplied day."""
+    """Merge the landed days after the last applied one (up to ``through_day``, and at most
+    ``max_days`` of them) into the state; returns the days applied. Re-running applies nothing
+    new, and a run after a stop resumes from the next unapplied day.
+
+    An applied day is closed: lines that land on it later would be missed. So by default the
+    latest landing day waits until lines of a later day are there; pass it as ``through_day`` once
+    it is complete."""
     spark = lines.sparkSession
     last_day, state_folder, pairs_folders, _ = _last_commit(spark, state_dir)
     rows = lines.where(F.col("customer_id").isNotNull()).select(
@@ -118,7 +122,10 @@ def apply_pending(lines: DataFrame, state_dir: str, through_day=None, max_days:
     )
     if last_day is not None:
         rows = rows.where(F.col("batch_day") > F.lit(last_day))
-    if through_day is not None:
+    if through_day is None:
+        latest = lines.agg(F.max(F.to_date("loaded_at"))).first()[0]
+        rows = rows.where(F.col("batch_day") < F.lit(latest))
+    else:
         rows = rows.where(F.col("batch_day") <= F.lit(to_datetime(through_day).date()))
     # distinct landing days: bounded by the calendar, not by the data
     days = sorted(r["batch_day"] for r in rows.select("batch_day").distinct().collect())

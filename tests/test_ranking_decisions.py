@@ -155,3 +155,12 @@ def test_local_path_bound_is_a_session_setting(spark):
     finally:
         spark.conf.unset(ranking.SMALL_DISTINCT_CONF)
     assert ranking._small_limit(df, None) == ranking.SMALL_DISTINCT
+
+
+def test_customers_stay_without_default_actions(spark):
+    from patronage.operators.decisioning import recommend_actions
+
+    customers = spark.createDataFrame([("1", "Low", "High"), ("2", "Active", "Low")], "customer_id string, clv_band string, churn_risk string")
+    playbook = spark.createDataFrame([("Low", "High", 1, "call")], "clv_band string, churn_risk string, action_rank int, action string")
+    got = {r.customer_id: r.recommendations for r in recommend_actions(customers, playbook).collect()}
+    assert got == {"1": ["call"], "2": []}

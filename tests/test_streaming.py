@@ -6,7 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from patronage.plans import streams
 from patronage.streaming import daily_revenue, incremental, ingest
+from tests.helpers import ts
 
 
 def _split_by_load_month(src, dest, parts):
@@ -88,9 +90,12 @@ def test_incremental_state_equals_recomputation_after_every_step(spark, tiny_dir
     mid_spend = {r.customer_id: r.net_spend for r in mid_state.collect()}
     for r in want_mid.collect():
         assert mid_spend[r.customer_id] == pytest.approx(r.net_spend, rel=1e-9, abs=1e-6)
+    last_day = lines.agg(F.max(F.to_date("loaded_at"))).first()[0]
     rest = incremental.apply_pending(lines, state)
-    assert rest and rest[0] > day
+    assert rest and rest[0] > day and rest[-1] < last_day  # the last day may still grow
     assert incremental.apply_pending(lines, state) == []  # re-running applies nothing
+    assert incremental.apply_pending(lines, state, through_day=last_day) == [last_day]
+    assert incremental.apply_pending(lines, state, through_day=last_day) == []
     final = incremental.current_state(spark, state)
     want = incremental.customer_state(lines)
     assert _rows(final.drop("net_spend")) == _rows(want.drop("net_spend"))
@@ -101,3 +106,24 @@ def test_incremental_state_equals_recomputation_after_every_step(spark, tiny_dir
     as_of = incremental.state_as_of(spark, state, early)
     want_early = incremental.customer_state(lines.where(F.to_date("loaded_at") <= F.lit(early)))
     assert _rows(as_of.drop("net_spend")) == _rows(want_early.drop("net_spend"))
+
+
+def test_a_landing_day_that_arrives_in_two_parts_is_applied_whole(spark, tmp_path):
+    rows = [(1.0, "a", ts("2011-01-03 10:00"), 1, 2.0, ts("2011-01-03 12:00")), (2.0, "b", ts("2011-01-04 09:00"), 1, 3.0, ts("2011-01-04 10:00")),
+            (2.0, "c", ts("2011-01-04 18:00"), 1, 4.0, ts("2011-01-04 20:00")), (3.0, "d", ts("2011-01-05 09:00"), 1, 5.0, ts("2011-01-05 10:00"))]
+    schema = "customer_id double, invoice_no string, invoice_date timestamp_ntz, quantity bigint, unit_price double, loaded_at timestamp_ntz"
+    state = str(tmp_path / "state")
+    for landed in (2, 4):
+        incremental.apply_pending(spark.createDataFrame(rows[:landed], schema), state)
+    got = {r.customer_id: r.lines for r in incremental.current_state(spark, state).collect()}
+    assert got == {"1": 1, "2": 2}
+
+
+def test_streams_read_a_table_of_part_files_like_a_single_file(spark, tiny_dir, tmp_path):
+    lines = spark.read.parquet(f"{tiny_dir}/invoice_lines.parquet")
+    lines.repartition(3).write.parquet(str(tmp_path / "invoice_lines.parquet"))
+    for job in (streams.stream_invoice_ingest, streams.streaming_daily_revenue):
+        whole, parts = job(spark, tiny_dir), job(spark, str(tmp_path))
+        if "revenue" in whole.columns:
+            whole, parts = (d.withColumn("revenue", F.round("revenue", 4)) for d in (whole, parts))
+        assert whole.count() > 0 and _rows(parts) == _rows(whole)
