@@ -26,12 +26,12 @@ def _is_missing(df: DataFrame, c: str) -> Column:
     return col.isNull()
 
 
-def unpivot(df: DataFrame, cols: Sequence[str], value_type: str) -> DataFrame:
-    """(column_name, value) rows for ``cols`` (values cast to ``value_type``)."""
+def unpivot(df: DataFrame, cols: Sequence[str], value_type: str, keep: Sequence[str] = ()) -> DataFrame:
+    """(column_name, value) rows for ``cols`` (values cast to ``value_type``), after those of ``keep``."""
     pairs = F.array(
         *[F.struct(F.lit(c).alias("column_name"), F.col(c).cast(value_type).alias("value")) for c in cols]
     )
-    return df.select(F.inline(pairs))
+    return df.select(*keep, F.inline(pairs))
 
 
 def null_profile(df: DataFrame) -> DataFrame:

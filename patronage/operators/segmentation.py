@@ -23,31 +23,34 @@ from patronage.sources.lookups import bounded_broadcast
 RFM_METRICS = ("recency", "frequency", "monetary")
 
 
-def quartile_edges(rfm: DataFrame, metrics: Sequence[str] = RFM_METRICS) -> DataFrame:
-    """One row with the exact 25th/50th/75th percentiles of each metric (``{m}_e1..e3``)."""
-    long = unpivot(rfm, metrics, "double").where(F.col("value").isNotNull())
-    pct = exact_percentiles(long, "value", [0.25, 0.5, 0.75], group_cols=["column_name"])
+def quartile_edges(rfm: DataFrame, metrics: Sequence[str] = RFM_METRICS, by: Sequence[str] = ()) -> DataFrame:
+    """One row with the exact 25th/50th/75th percentiles of each metric (``{m}_e1..e3``), or one
+    for each value of ``by``, which must have few."""
+    long = unpivot(rfm, metrics, "double", by).where(F.col("value").isNotNull())
+    pct = exact_percentiles(long, "value", [0.25, 0.5, 0.75], group_cols=[*by, "column_name"])
     aggs = []
     for m in metrics:
         for i, p in enumerate((0.25, 0.5, 0.75), start=1):
             aggs.append(F.max(F.when((F.col("column_name") == m) & (F.col("p") == p), F.col("q"))).alias(f"{m}_e{i}"))
-    return pct.agg(*aggs)
+    return pct.groupBy(*by).agg(*aggs)
 
 
 def _edge_count(x: Column, m: str) -> Column:
     return sum((F.coalesce((F.col(f"{m}_e{i}") < x), F.lit(False))).cast("int") for i in (1, 2, 3))
 
 
-def rfm_quartile_scores(rfm: DataFrame) -> DataFrame:
+def rfm_quartile_scores(rfm: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Scores 1-4 by value quartiles: q = 1 + number of quartile edges strictly below the value
-    (equal edges all count, so ties never split); recency is reversed (recent is 4)."""
-    edges = quartile_edges(rfm)
-    df = rfm.crossJoin(F.broadcast(edges))
+    (equal edges all count, so ties never split); recency is reversed (recent is 4). Quartiles
+    are those of all rows, or of the rows that agree in ``by``."""
+    edges = F.broadcast(quartile_edges(rfm, by=by))
+    df = rfm.join(edges, list(by)) if by else rfm.crossJoin(edges)
     q = {m: F.lit(1) + _edge_count(F.col(m).cast("double"), m) for m in RFM_METRICS}
     r_q = (F.lit(5) - q["recency"]).cast("int")
     f_q = q["frequency"].cast("int")
     m_q = q["monetary"].cast("int")
     return df.select(
+        *by,
         "customer_id",
         "recency",
         "frequency",
@@ -59,7 +62,7 @@ def rfm_quartile_scores(rfm: DataFrame) -> DataFrame:
     )
 
 
-def rfm_rule_segments(scores: DataFrame) -> DataFrame:
+def rfm_rule_segments(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """First matching rule: all >= 3 Loyal; R >= 3 and F >= 2 Promising; R >= 2 and F >= 2
     Potential; any >= 2 Sleep; otherwise Dormant."""
     r, f, m = F.col("r_quartile"), F.col("f_quartile"), F.col("m_quartile")
@@ -70,7 +73,7 @@ def rfm_rule_segments(scores: DataFrame) -> DataFrame:
         .when((r >= 2) | (f >= 2) | (m >= 2), "Sleep")
         .otherwise("Dormant")
     )
-    return scores.select("customer_id", "rfm_score", seg.alias("rfm_segment"))
+    return scores.select(*by, "customer_id", "rfm_score", seg.alias("rfm_segment"))
 
 
 def latest_listing(lookup: DataFrame) -> DataFrame:

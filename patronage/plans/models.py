@@ -11,12 +11,15 @@ from patronage.functions.time import to_datetime
 from patronage.operators import btyd
 from patronage.operators import decisioning as dec
 from patronage.operators import features as feat
+from patronage.operators import monitoring
 from patronage.operators import segmentation as seg
 from patronage.operators import supervised as sup
 from patronage.operators.cleaning import split_calibration_holdout
+from patronage.operators.evaluation import classification_metrics, regression_metrics
 from patronage.plans.common import CUTOFF, HOLDOUT_END, clean_lines, sql_with, table
+from patronage.plans.customers import month_ends
 from patronage.plans.decisions import write_recommendations
-from patronage.plans.forecasts import ANNUAL_DISCOUNT, HORIZON_DAYS, calibration_summary
+from patronage.plans.forecasts import ANNUAL_DISCOUNT, HORIZON_DAYS, calibration_summary, scored_customers
 from patronage.session import input_signature, materialize, run_folder
 from patronage.sources.invoices import ingest_invoice_lines
 from patronage.sources.tables import table_path
@@ -59,6 +62,31 @@ MODEL_PROMOTION_REVIEW_SQL = sql_with(
 FROM champ c LEFT JOIN per p ON c.model_version = p.model_version""",
 )
 
+MODEL_METRIC_COMPARISON_SQL = sql_with(
+    """entries AS (
+  SELECT model_version, trained_at, promoted, unnest(metrics).name AS metric, unnest(metrics).value AS value,
+         generate_subscripts(metrics, 1) AS place FROM model_runs)""",
+    """latest AS (
+  SELECT model_version, metric, arg_max(coalesce(value, 'NaN'), place) AS value
+  FROM entries WHERE metric IS NOT NULL GROUP BY model_version, metric)""",
+    """champ AS (
+  SELECT r.model_version, max((c.trained_at, c.model_version)) AS c
+  FROM model_runs r JOIN model_runs c ON c.promoted AND c.trained_at < r.trained_at GROUP BY r.model_version)""",
+    """SELECT n.model_version, o.model_version AS champion_version, n.metric, o.value AS old_value, n.value AS new_value,
+       n.value - o.value AS delta,
+       CASE WHEN n.metric IN ('clv_mae', 'clv_rmse') THEN n.value < o.value ELSE n.value > o.value END AS improved
+FROM latest n JOIN champ ON champ.model_version = n.model_version
+JOIN latest o ON o.model_version = c[2] AND o.metric = n.metric
+WHERE NOT isnan(n.value) AND NOT isnan(o.value)""",
+)
+
+MODEL_REGISTRY = "spark.patronage.modelRegistry"  # session setting: a lasting folder for trained models
+
+
+def _registry(spark: SparkSession) -> str:
+    """The folder of saved models: the one that the session names, else one for this run only."""
+    return spark.conf.get(MODEL_REGISTRY, None) or run_folder(spark, "model_registry")
+
 
 _MODELS: dict = {}
 
@@ -94,7 +122,7 @@ def train_clv_regressor(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = _trained(spark, tables_dir, "clv", train)
     pred = materialize(sup.predict_clv(model, val))
     version = sup.new_version()
-    sup.save_model_run(spark, run_folder(spark, "model_registry"), _run(version, sup.clv_metrics(pred)), clv=model)
+    sup.save_model_run(spark, _registry(spark), _run(version, sup.clv_metrics(pred)), clv=model)
     return pred.select("customer_id", "predicted_clv_90d")
 
 
@@ -104,7 +132,7 @@ def train_churn_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = _trained(spark, tables_dir, "churn", train)
     pred = materialize(sup.predict_churn(model, val))
     metrics = sup.churn_metrics(pred) if model is not None else {}
-    sup.save_model_run(spark, run_folder(spark, "model_registry"), _run(sup.new_version(), metrics), churn=model)
+    sup.save_model_run(spark, _registry(spark), _run(sup.new_version(), metrics), churn=model)
     return pred.select("customer_id", "churn_probability")
 
 
@@ -120,7 +148,7 @@ def _train_both(spark: SparkSession, tables_dir: str, registry: str, version: st
 
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train both boosted models, save them, and report gain and splits per feature."""
-    registry = run_folder(spark, "model_registry")
+    registry = _registry(spark)
     version = sup.new_version()
     _train_both(spark, tables_dir, registry, version)
     return sup.feature_importance(spark, registry, version)
@@ -138,19 +166,58 @@ def model_promotion_review(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sup.promotion_review(table(spark, tables_dir, "model_runs"))
 
 
+def model_metric_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each metric of every registered run changed against the champion before it."""
+    _, changes = sup.metric_changes(table(spark, tables_dir, "model_runs"))
+    return changes.select(
+        "model_version", "champion_version", F.col("name").alias("metric"), F.col("old").alias("old_value"),
+        F.col("new").alias("new_value"), "delta", "improved",
+    )
+
+
+def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far customers' features moved, month by month, from those the champion was trained on."""
+    champ = sup.champion(table(spark, tables_dir, "model_runs")).where("training_snapshot IS NOT NULL").first()
+    reference = to_datetime(champ["training_snapshot"] if champ else TRAINING_SNAPSHOT)
+    later = [s for s in month_ends(reference.date().isoformat()) if s > reference]
+    window = int(champ["feature_window_days"]) if champ else WINDOW_DAYS
+    features = materialize(feat.snapshot_features_at(clean_lines(spark, tables_dir), [reference, *later], window))
+    drift = monitoring.feature_drift(features, reference)
+    return drift if champ else drift.limit(0)
+
+
+def forecast_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probabilistic baseline and the boosted models, judged on the same customers' next 90 days."""
+    train, val = _out_of_time(spark, tables_dir)
+    clv, churn = (_trained(spark, tables_dir, kind, train) for kind in ("clv", "churn"))
+    actual = ["customer_id", "clv_90d", "churn_90d"]
+    boosted = sup.predict_churn(churn, sup.predict_clv(clv, val)).select(*actual, F.col("predicted_clv_90d").alias("clv"), "churn_probability")
+    scores = scored_customers(spark, tables_dir).select("customer_id", F.greatest("clv", F.lit(0.0)).alias("clv"), "churn_probability")
+    rows = []
+    for model, predicted in (("baseline", val.select(*actual).join(scores, "customer_id")), ("boosted", boosted)):
+        predicted = materialize(predicted)
+        value = regression_metrics(predicted, "clv", "clv_90d").select("customers", *[F.col(c).alias(f"clv_{c}") for c in ("mae", "rmse", "r2")])
+        risk = classification_metrics(predicted, "churn_probability", "churn_90d").select(
+            F.col("roc_auc").alias("churn_roc_auc"), F.col("average_precision").alias("churn_pr_auc"),
+            *[F.col(c).alias(f"churn_{c}") for c in ("precision", "recall", "f1")],
+        )
+        rows.append(value.crossJoin(risk).select(F.lit(model).alias("model"), "*"))  # one row each
+    return rows[0].unionByName(rows[1])
+
+
 def gbt_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score customers at the cutoff with the champion's boosted models.
 
-    The champion's settings (features, windows, snapshots) come from the registry table; its
-    models are rebuilt with those settings and saved under its version when this registry does
-    not hold them, then loaded back and applied.
+    The champion's settings (features, windows, snapshots) come from the registry table. Its
+    models are loaded from the folder in ``spark.patronage.modelRegistry``; if they aren't there,
+    they are rebuilt with those settings and saved there, so the next session only loads them.
     """
     clean = clean_lines(spark, tables_dir)
     champ = load_champion(spark, tables_dir).join(
         table(spark, tables_dir, "model_runs").select("model_version", "training_snapshot", "validation_snapshot"),
         "model_version",
     ).first()
-    registry = run_folder(spark, "model_registry")
+    registry = _registry(spark)
     if champ is None:
         version, features, fw, tw = sup.new_version(), feat.FEATURE_COLUMNS, WINDOW_DAYS, WINDOW_DAYS
         train_s, val_s = TRAINING_SNAPSHOT, VALIDATION_SNAPSHOT

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronage.operators import elbow, monitoring
 from patronage.operators import segmentation as seg
 from patronage.operators.features import standardize
-from patronage.plans.common import sql_with, table
-from patronage.plans.customers import RFM_CTES
+from patronage.plans.cleaning import CLEAN_LINES_CTES
+from patronage.plans.common import clean_lines, sql_with, table
+from patronage.plans.customers import RFM_CTES, month_ends, sql_days
 from patronage.plans.customers import rfm_features as _rfm
 from patronage.plans.customers import rfm_line_features as _rfm_lines
 from patronage.session import run_folder
@@ -44,6 +46,34 @@ RFM_RULE_SEGMENTS_SQL = sql_with(
 FROM scored""",
 )
 
+SEGMENT_MIGRATION_SQL = sql_with(
+    *CLEAN_LINES_CTES,
+    """snaps AS (SELECT CAST(last_day(d) AS TIMESTAMP) AS s
+  FROM generate_series(DATE '2010-03-01', DATE '2011-11-01', INTERVAL 1 MONTH) g(d))""",
+    f"""rfm AS (
+  SELECT s, customer_id, {sql_days('max(invoice_date)', 's')} AS r, count(DISTINCT invoice_no) AS f,
+         round(sum(total_sales), 4) AS m,
+         coalesce(sum(total_sales) FILTER (WHERE invoice_date > last_day(s - INTERVAL 1 MONTH)), 0) AS spend
+  FROM clean JOIN snaps ON invoice_date <= s GROUP BY s, customer_id)""",
+    """edges AS (
+  SELECT s, quantile_cont(r, [0.25, 0.5, 0.75]) AS er, quantile_cont(f, [0.25, 0.5, 0.75]) AS ef,
+         quantile_cont(m, [0.25, 0.5, 0.75]) AS em FROM rfm GROUP BY s)""",
+    """scores AS (
+  SELECT s, customer_id, spend, 4 - len(list_filter(er, lambda e: e < r)) AS r,
+         1 + len(list_filter(ef, lambda e: e < f)) AS f, 1 + len(list_filter(em, lambda e: e < m)) AS m
+  FROM rfm JOIN edges USING (s))""",
+    """segs AS (
+  SELECT *, CASE WHEN r >= 3 AND f >= 3 AND m >= 3 THEN 'Loyal' WHEN r >= 3 AND f >= 2 THEN 'Promising'
+                 WHEN r >= 2 AND f >= 2 THEN 'Potential' WHEN r >= 2 OR f >= 2 OR m >= 2 THEN 'Sleep'
+                 ELSE 'Dormant' END AS seg FROM scores)""",
+    """moves AS (
+  SELECT s, coalesce(lag(seg) OVER (PARTITION BY customer_id ORDER BY s), 'New') AS from_segment, seg AS to_segment, spend
+  FROM segs)""",
+    """SELECT s AS snapshot, from_segment, to_segment, count(*) AS customers,
+       count(*) / sum(count(*)) OVER (PARTITION BY s, from_segment) AS share, sum(spend) AS spend
+FROM moves WHERE s > TIMESTAMP '2010-03-31' GROUP BY s, from_segment, to_segment""",
+)
+
 # CTEs: named segments through the score lookup (latest listing wins) and their summary.
 NAMED_CTES = SCORES_CTES + (
     "lk AS (SELECT rfm_score, arg_max(segment, listed_order) AS segment FROM score_segments GROUP BY rfm_score)",
@@ -216,3 +246,13 @@ def notebook_persona_segmentation(spark: SparkSession, tables_dir: str) -> DataF
     path = run_folder(spark, "segment_summary")
     summary.coalesce(1).write.mode("errorifexists").option("header", True).csv(path)
     return spark.read.option("header", True).schema(summary.schema).csv(path)
+
+
+def segment_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Moves between RFM segments from month end to month end, and what the movers spent."""
+    return monitoring.segment_migration(clean_lines(spark, tables_dir), month_ends())
+
+
+def metric_elbow_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inertia of recency, frequency and spend, each on its own, for one to nine clusters."""
+    return elbow.metric_elbow_sweep(_rfm_lines(spark, tables_dir), seg.RFM_METRICS)

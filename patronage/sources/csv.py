@@ -2,31 +2,47 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from patronage.sources.invoices import REQUIRED_COLUMNS, require_columns
+from patronage.sources.invoices import INVOICE_LINE_SCHEMA, REQUIRED_COLUMNS, normalize_landing, require_columns
 
-# Text layout of an invoice-line CSV: every column read as text, typed afterwards by
-# ``patronage.operators.cleaning.normalize_types`` (so bad values can be handled strictly or not).
-CSV_TEXT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in REQUIRED_COLUMNS])
+NO_TEXT = "\uffff"  # no character of any text, so only fields without quotes and content are null
 
 
-def read_invoice_csv(spark: SparkSession, path: str, encoding: str = "ISO-8859-1",
-                     schema: T.StructType | None = None, null_values: str = "", **options) -> DataFrame:
-    """Read headered CSV with a declared schema (no inference) and check the required columns.
+def read_invoice_csv(spark: SparkSession, path: str, encoding: str = "ISO-8859-1", null_values: str = NO_TEXT, **options) -> DataFrame:
+    """Read headered CSV as text columns and check the required ones, whatever their order.
 
-    Quoted fields may hold commas and doubled quotes; ``null_values`` names the text read as
-    null (empty by default; pass e.g. "NA" for files that spell missing values).
+    Quoted fields may hold commas, line breaks and doubled quotes. Fields without content are
+    null, quoted empty ones are empty text; ``null_values`` names a further text that is read as
+    null (e.g. "NA"). Every value stays text, to be typed strictly or leniently afterwards. All
+    files of a folder must have the same header; lines with too few or many fields fail the job.
     """
-    reader = (
-        spark.read.option("header", True)
-        .option("encoding", encoding)
-        .option("escape", '"')
-        .option("nullValue", null_values)
-        .option("mode", "PERMISSIVE")
-        .schema(schema or CSV_TEXT_SCHEMA)
-    )
-    for k, v in options.items():
-        reader = reader.option(k, v)
-    return require_columns(reader.csv(path), REQUIRED_COLUMNS)
+    settings = {
+        "header": True, "encoding": encoding, "escape": '"', "nullValue": null_values, "emptyValue": "", "multiLine": True,
+        "mode": "FAILFAST", "enforceSchema": False, **options,
+    }
+    header = spark.read.options(**settings).csv(path).columns
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in header])
+    return require_columns(spark.read.options(**settings).schema(schema).csv(path), REQUIRED_COLUMNS)
+
+
+def _typed(field: T.StructField) -> Column:
+    """A text column as the field's type; a value that doesn't fit fails the job."""
+    text = F.col(field.name)
+    value = text.try_cast(field.dataType)
+    error = F.raise_error(F.concat(F.lit(f"unparsable {field.name}: "), text)).cast(field.dataType)
+    return F.when(text.isNotNull() & value.isNull(), error).otherwise(value).alias(field.name)
+
+
+def ingest_invoice_csv(spark: SparkSession, source_path: str, landing_path: str, encoding: str = "ISO-8859-1") -> DataFrame:
+    """Type the invoice lines of CSV files and write them as the landing table.
+
+    A missing column or a value that doesn't fit its type fails the job before the table exists.
+    Returns the landing table as read back from ``landing_path``.
+    """
+    raw = read_invoice_csv(spark, source_path, encoding)
+    typed = raw.select(*[_typed(f) for f in INVOICE_LINE_SCHEMA.fields if f.name in raw.columns])
+    normalize_landing(typed).write.mode("errorifexists").parquet(landing_path)
+    return spark.read.parquet(landing_path)
