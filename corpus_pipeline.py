@@ -34,12 +34,16 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates.
+    """Keep one document of each group of near duplicates, the one with the smallest id.
 
-    One row stays of those with equal ids; documents without an id can't be told apart and go.
+    Rows are told apart by a key of their own, so documents that have no id, or share one, only go
+    if they are near duplicates. Documents without an id come last in their group.
     """
-    kept = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    keyed = materialize(docs.select(F.monotonically_increasing_id().alias("row_key"), F.struct(*docs.columns).alias("doc")))
+    rank = F.struct(F.col("doc.doc_id").isNull().alias("no_id"), F.col("doc.doc_id").alias("id"), "row_key")
+    groups = near_duplicate_groups(keyed.select(rank.alias("doc_id"), F.col("doc.text").alias("text")))
+    kept = groups.where("doc_id = component_id").select("doc_id.row_key")
+    return keyed.join(kept, "row_key", "left_semi").select("doc.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

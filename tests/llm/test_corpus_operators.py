@@ -105,6 +105,16 @@ def test_url_rules_and_templates(spark):
     assert {rows[i].verdict for i in range(207, 227)} == {"block"}  # the template is known to be bad elsewhere
 
 
+def test_only_near_duplicates_leave_the_pipeline(spark, tiny_dir):
+    copied = " ".join(f"word{i}" for i in range(300))
+    rows = [(None, "a text of its own without an id"), (None, "quite another one, also without"), (4, "first text under a shared id"),
+            (4, "second and different text there"), (None, copied), (9, copied), (8, copied), (8, copied)]
+    docs = spark.createDataFrame([(*r, "en", "s", 0) for r in rows], DOCS)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, tiny_dir)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted((i or 0, t) for i, t in [*rows[:4], (8, copied)])
+
+
 @pytest.mark.parametrize("empty", [True, False])
 def test_pipeline_stages_accept_odd_and_empty_tables(spark, tiny_dir, tmp_path, empty):
     rows = [] if empty else [(1, "one two three", "en", "s", 13), (1, "one two three", "en", "s", 13), (None, None, None, None, None), (2, "", "en", "s", 0)]
