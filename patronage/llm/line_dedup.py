@@ -1,11 +1,15 @@
 """Delete passages that repeat earlier ones, by winnowing over line hashes.
 
 Texts rarely break a shared passage into the same lines, so lines here also end after clause marks
-(``. , ; : ! ?``). From every window of neighbouring lines, winnowing keeps the line with the
-smallest hash as a fingerprint; short lines never serve, as they repeat by chance. The choice
-depends on the window alone, so a repeated run of lines has the same fingerprints everywhere. Each
-fingerprint is joined with its first place in the corpus and extended both ways over the
-neighbouring lines that agree. Joined runs of enough words are deleted wherever they repeat; the
+(``. , ; : ! ?``), and stretches that are long without any end after words with certain last letters.
+A line is hashed alone or, if it is short, with as many of the next ones as make up enough bytes,
+since short lines repeat by chance. From every window of neighbouring lines, winnowing keeps the
+line with the smallest hash as a fingerprint, preferring those hashed alone. The choice depends on
+the text around it alone, so a repeated run of lines has the same fingerprints everywhere.
+
+A fingerprint is looked up by itself and together with one and two neighbours on either side. Each
+of these has its own first place in the corpus, so a passage is found wherever it stood before, even
+if a line of it stood elsewhere earlier. Runs of enough words are deleted wherever they repeat; the
 first place stays. Everything is built from Spark SQL functions.
 """
 
@@ -21,12 +25,21 @@ from patronage.session import materialize
 
 CUT = "\x01"  # put after each line end, then split by: much cheaper than a pattern
 LINE_ENDS = (". ", ", ", "; ", ": ", "! ", "? ", "\n")
-SIDES = {"before2": -2, "before1": -1, "after1": 1, "after2": 2}  # neighbours that a fingerprint carries
+LONG_BYTES = 250  # stretches above this are cut between words
+WORD_ENDS = r"(?<=[dhlptxDHLPTX048[^\x00-\x7F]]\s)"
+SIDES = ("before2", "before1", "after1", "after2")  # neighbours that a fingerprint carries
 
 
 def _lines(text: Column) -> Column:
     """The lines of a text, each with its end."""
-    return F.split(reduce(lambda t, end: F.replace(t, F.lit(end), F.lit(end + CUT)), LINE_ENDS, text), CUT, -1)
+    lines = F.split(reduce(lambda t, end: F.replace(t, F.lit(end), F.lit(end + CUT)), LINE_ENDS, text), CUT, -1)
+
+    def cut(found: Column) -> Column:
+        is_long = lambda line: F.octet_length(line) > LONG_BYTES
+        parts = F.flatten(F.transform(found, lambda line: F.when(is_long(line), F.split(line, WORD_ENDS, -1)).otherwise(F.array(line))))
+        return F.when(F.exists(found, is_long), parts).otherwise(found)
+
+    return _let(lines, cut)
 
 
 def _word_count(line: Column) -> Column:
@@ -39,26 +52,51 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _fingerprints(text: Column, window: int, least_bytes: int) -> Column:
-    """The chosen lines of a text: sign (hash), line (number) and the hashes of the neighbours."""
+    """The chosen lines of a text: sign (hash), line (number), more (how many of the next lines the
+    hash takes in) and the hashes of the neighbours."""
     never = F.lit((1 << 63) - 1)
 
-    def chosen(lines: Column, signs: Column) -> Column:
-        def weight(place: Column) -> Column:
-            return F.when(F.octet_length(F.get(lines, place)) >= least_bytes, F.get(signs, place)).otherwise(never)
+    def more_lines(lines: Column) -> Column:
+        """How many of the next lines each line needs to have enough bytes; null if the text ends before."""
+
+        def add(state: Column, line: Column) -> Column:  # the lowest 16 bits count bytes, the others lines
+            return F.when(state % 65536 >= least_bytes, state).otherwise(state + F.least(F.octet_length(line), F.lit(least_bytes)) + 65536)
+
+        def needed(state: Column) -> Column:
+            return F.when(state % 65536 >= least_bytes, F.shiftright(state, 16) - 1)
+
+        def joined(place: Column) -> Column:
+            return F.aggregate(F.slice(lines, place + 1, least_bytes), F.lit(0), add, needed)
 
-        def is_minimum(line: Column, place: Column) -> Column:
+        return F.transform(lines, lambda line, i: F.when(F.octet_length(line) >= least_bytes, 0).otherwise(joined(i)))
+
+    def sign(own: Column, place: Column, hashes: Column, more: Column) -> Column:
+        """Negative for a line that is hashed alone, so that it comes before joined ones."""
+        joined = F.xxhash64(F.slice(hashes, place + 1, F.get(more, place) + 1)).bitwiseAND(never)
+        return F.when(F.get(more, place) == 0, own.bitwiseOR(F.lit(-(1 << 63)))).when(F.get(more, place) > 0, joined).otherwise(never)
+
+    def chosen(hashes: Column, more: Column, signs: Column) -> Column:
+        def is_minimum(own: Column, place: Column) -> Column:
             """Whether the line is the smallest of any window that holds it."""
-            around = {d: weight(place + d) for d in range(1 - window, window) if d}
+            around = {d: F.coalesce(F.get(signs, place + d), never) for d in range(1 - window, window) if d}
             least = [F.least(*(around[first + k] for k in range(window) if first + k)) for first in range(1 - window, 1)]
-            return (F.octet_length(line) >= least_bytes) & (F.get(signs, place) <= F.greatest(*least))
+            return (own < never) & (own <= F.greatest(*least))
 
-        places = F.filter(F.transform(lines, lambda line, i: F.when(is_minimum(line, i), i)), lambda i: i.isNotNull())
-        sides = {side: (lambda i, d=d: F.shiftright(F.get(signs, i + d), 32).cast("int")) for side, d in SIDES.items()}
-        return F.transform(
-            places, lambda i: F.struct(F.get(signs, i).alias("sign"), i.alias("line"), *(at(i).alias(side) for side, at in sides.items()))
-        )
+        def fingerprint(place: Column) -> Column:
+            end = place + F.get(more, place)
+            near = (F.shiftright(F.get(hashes, at), 32).cast("int").alias(side) for side, at in zip(SIDES, (place - 2, place - 1, end + 1, end + 2)))
+            return F.struct(F.get(signs, place).alias("sign"), place.alias("line"), F.get(more, place).alias("more"), *near)
 
-    return _let(_lines(text), lambda lines: _let(F.transform(lines, lambda line: F.xxhash64(line)), lambda signs: chosen(lines, signs)))
+        places = F.filter(F.transform(signs, lambda own, i: F.when(is_minimum(own, i), i)), lambda i: i.isNotNull())
+        return F.transform(places, fingerprint)
+
+    def of_lines(hashes: Column, more: Column) -> Column:
+        return _let(F.transform(hashes, lambda own, i: sign(own, i, hashes, more)), lambda signs: chosen(hashes, more, signs))
+
+    return _let(
+        _lines(text),
+        lambda lines: _let(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: _let(more_lines(lines), lambda more: of_lines(hashes, more))),
+    )
 
 
 def repeated_lines(documents: DataFrame, window: int = 3, least_bytes: int = 36) -> DataFrame:
@@ -68,44 +106,56 @@ def repeated_lines(documents: DataFrame, window: int = 3, least_bytes: int = 36)
         .select("doc_id", F.hash("text").alias("mark"), F.explode(_fingerprints(F.col("text"), window, least_bytes)).alias("f"))
         .select("doc_id", "mark", "f.*")
     )
-    place = F.struct("doc_id", "mark", "line", *SIDES)
-    first = prints.groupBy("sign").agg(F.min(place).alias("first"), F.count("*").alias("places")).where("places > 1").drop("places")
-    later = F.struct("doc_id", "mark", "line") > F.struct("first.doc_id", "first.mark", "first.line")
+    common = prints.groupBy("sign").agg(F.count("*").alias("places")).where("places > 1").select("sign")
 
-    def agree(side: str) -> Column:
-        return F.coalesce(F.col(side) == F.col(f"first.{side}"), F.lit(False))
+    def looked_up(before: int, after: int) -> Column:
+        """The fingerprint with some neighbours: a key for them all, the first line and how many."""
+        sides = [*SIDES[2 - before : 2], *SIDES[2 : 2 + after]]
+        key = F.xxhash64("sign", F.lit(before - after), *sides)
+        run = F.struct(key.alias("key"), (F.col("line") - before).alias("start"), (F.col("more") + 1 + before + after).alias("size"))
+        return F.when(F.forall(F.array(*sides), lambda side: side.isNotNull()), run) if sides else run
 
-    def neighbours(near: str, far: str) -> Column:
-        return F.when(agree(near) & agree(far), 2).when(agree(near), 1).otherwise(0)
-
-    run = F.sequence(F.col("line") - neighbours("before1", "before2"), F.col("line") + neighbours("after1", "after2"))
-    runs = prints.join(first, "sign").where(later).select("doc_id", "mark", run.alias("run"))
-    return runs.groupBy("doc_id", "mark").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("run")))).alias("lines"))
+    surroundings = F.array_compact(F.array(*(looked_up(*n) for n in ((0, 0), (1, 0), (2, 0), (0, 1), (0, 2)))))
+    runs = materialize(prints.join(common, "sign").select("doc_id", "mark", F.explode(surroundings).alias("r")).select("doc_id", "mark", "r.*"))
+    place = F.struct("doc_id", "mark", "start")
+    first = runs.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("places")).where("places > 1").drop("places")
+    # within one text, a run that overlaps its first place is no repeat
+    later = place >= F.struct("first.doc_id", "first.mark", (F.col("first.start") + F.col("size")).alias("start"))
+    found = runs.join(first, "key").where(later).select("doc_id", "mark", F.sequence(F.col("start"), F.col("start") + F.col("size") - 1).alias("run"))
+    return found.groupBy("doc_id", "mark").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("run")))).alias("lines"))
 
 
 def _without(text: Column, repeated: Column, least_run_words: int) -> Column:
     """The text without those repeated lines that form runs of enough words."""
 
     def kept(lines: Column) -> Column:
+        def closed(state: Column) -> Column:
+            """The runs to delete, with the last one if it has enough words."""
+            run = F.array(F.struct(state["first"].alias("first"), state["last"].alias("last")))
+            return F.when(state["words"] >= least_run_words, F.concat(state["gone"], run)).otherwise(state["gone"])
+
         def step(state: Column, i: Column) -> Column:
             """Walk the repeated lines; a run is closed by a gap."""
-            words = _word_count(F.get(lines, i))
             goes_on = i == state["last"] + 1
-            done = F.when(~goes_on & (state["words"] >= least_run_words), F.concat(state["gone"], F.sequence(state["first"], state["last"]))).otherwise(state["gone"])
             return F.struct(
-                done.alias("gone"),
+                F.when(goes_on, state["gone"]).otherwise(closed(state)).alias("gone"),
                 F.when(goes_on, state["first"]).otherwise(i).alias("first"),
                 i.alias("last"),
-                (F.when(goes_on, state["words"]).otherwise(0) + words).alias("words"),
+                (F.when(goes_on, state["words"]).otherwise(0) + _word_count(F.get(lines, i))).alias("words"),
             )
 
         start = F.struct(
-            F.array().cast("array<int>").alias("gone"), F.lit(-9).alias("first"), F.lit(-9).alias("last"), F.lit(0).alias("words")
+            F.array().cast("array<struct<first:int,last:int>>").alias("gone"), F.lit(-9).alias("first"), F.lit(-9).alias("last"), F.lit(0).alias("words")
         )
-        gone = F.aggregate(
-            repeated, start, step, lambda s: F.when(s["words"] >= least_run_words, F.concat(s["gone"], F.sequence(s["first"], s["last"]))).otherwise(s["gone"])
-        )
-        return _let(gone, lambda out: F.array_join(F.filter(lines, lambda _, i: ~F.array_contains(out, i)), ""))
+        end = F.array(F.struct(F.size(lines).alias("first"), F.size(lines).alias("last")))
+
+        def between(runs: Column) -> Column:
+            def piece(run: Column, i: Column) -> Column:
+                return _let(F.coalesce(F.get(runs, i - 1)["last"] + 1, F.lit(0)), lambda at: F.slice(lines, at + 1, run["first"] - at))
+
+            return F.array_join(F.flatten(F.transform(runs, piece)), "")
+
+        return _let(F.concat(F.aggregate(repeated, start, step, closed), end), between)
 
     return _let(_lines(text), kept)
 

@@ -66,6 +66,18 @@ def test_repeated_passages_go_and_first_places_stay(spark):
     assert len(texts[6]) < len(passage) / 4
 
 
+def test_repeated_passages_of_short_or_unmarked_lines_go(spark):
+    rng = random.Random(8)
+    vocabulary = ["".join(rng.choices("abcdefghilmnoprstu", k=rng.randrange(2, 9))) for _ in range(3000)]
+    for end in (", ", "\n", "!! ", " "):
+        own = [end.join(rng.choices(vocabulary, k=70)) + end for _ in range(4)]
+        passage = end.join(rng.choices(vocabulary, k=60)) + end
+        rows = [(1, own[0] + passage + own[1]), (2, own[2] + passage + own[3])]
+        got = {r.doc_id: r.text for r in drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+        assert got[1] == rows[0][1]
+        assert got[2].startswith(own[2]) and got[2].endswith(own[3]) and len(got[2]) < len(own[2] + own[3]) + len(passage) / 3
+
+
 def test_best_two_fit_fills_sequences():
     rng = np.random.default_rng(3)
     lengths = np.minimum(512, rng.lognormal(4, 1, 3000).astype(int) + 1)
