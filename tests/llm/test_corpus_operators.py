@@ -78,6 +78,14 @@ def test_repeated_passages_of_short_or_unmarked_lines_go(spark):
         assert got[2].startswith(own[2]) and got[2].endswith(own[3]) and len(got[2]) < len(own[2] + own[3]) + len(passage) / 3
 
 
+def test_passage_around_a_common_line_goes(spark):
+    common = "This line of some length stands in very many documents, "
+    before, after = "Seven words stand ahead of that line, ", "and just as many words follow after it, "
+    rows = [(1, common), (5, "One opening. " + before + common + after + "one end."), (9, "Another start. " + before + common + after + "other end.")]
+    got = {r.doc_id: r.text for r in drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: common, 5: rows[1][1], 9: "Another start. other end."}
+
+
 def test_best_two_fit_fills_sequences():
     rng = np.random.default_rng(3)
     lengths = np.minimum(512, rng.lognormal(4, 1, 3000).astype(int) + 1)
