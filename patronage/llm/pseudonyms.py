@@ -11,25 +11,53 @@ Everything is built from Spark SQL functions.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ROUNDS = 8
+# A pseudonym has the digits of its original in the same places, so patterns look at places and at
+# those digits that stay. The order counts: the first pattern that fits names the kind.
 PRIVATE = "|".join(
     (
         r"(?<![\w.+-])[A-Za-z0-9._+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){0,6}\.[A-Za-z]{2,24}(?![\w-])",  # mail
-        r"(?<![\w+])(?:\+\d{1,3}[ -]?)?\(\d{2,4}\)[ -]?\d{3,4}[ -]?\d{3,4}(?!\d)",  # phone with area in brackets
-        r"(?<![\w+])\+\d{1,3}(?:[ -]\d{2,4}){2,4}(?!\d)",  # phone in spaced groups
+        r"(?<![\w+])(?:\+\d{1,3}[ -]?)?\(\d{2,5}\)[ -]?\d{3,4}[ -]?\d{3,4}(?!\d)",  # phone with area in brackets
+        r"(?<![\w+])\+(?=(?:[ ./-]?(?:\(0\) ?)?\d){7})\d{1,15}(?:[ -]?\(0\))?(?:[ ./-]?\d{1,8})?(?:[ ./-]\d{2,8}){0,5}(?!\d)",  # international phone
         r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\w|\.\d)",  # network address
-        r"(?<![\w/.-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4})(?![\w/-])",  # date
+        r"(?<![\w/.-])(?:\d{4}-\d{2}-\d{2}|\d{1,2}(?:/\d{1,2}/|\.\d{1,2}\.|-\d{1,2}-)\d{4})(?![\w/-]|\.\d)",  # date
         r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",  # social security number
+        r"(?<![\w+./-])(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}(?![\w-])",  # phone in groups of 3, 3 and 4
         r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])",  # payment card
+        r"(?<![\w+./-])0(?=(?:[ ./-]?\d){8,11}(?![ ./-]?\d))\d{1,10}(?:[ ./-]\d{2,8}){0,4}(?![\w-])",  # phone with a leading 0
     )
 )
+COUNTRY = r"^\+(?:\d{1,3}(?!\d)|[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})(?:[ -]?\(0\))?"
 FIRST_DAY = "1920-01-01"  # dates are permuted among the 256 * 256 days from here, up to June 2099
 
 
+def _days_by_style(leap: bool) -> str:
+    """All ways to write the days of a year, day or month first: styles parted by ``;``, days by ``,``.
+
+    Each text stands once; one that can be read both ways counts as day first.
+    """
+    styles: dict[tuple, dict[str, None]] = {}
+    seen = set()
+    for day_first in (True, False):
+        for month, length in enumerate((31, 29 if leap else 28, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31), 1):
+            for day, (a, b) in product(range(1, length + 1), product(("{}", "{:02}"), repeat=2)):
+                first, second = (a.format(day), b.format(month)) if day_first else (a.format(month), b.format(day))
+                text = f"{first}/{second}"
+                if text not in seen:
+                    seen.add(text)
+                    mixed = len(text) == 4 and "0" in (first[0], second[0])  # one number with a leading 0, one without
+                    styles.setdefault((day_first, len(first), len(second), mixed), {})[text] = None
+    return ";".join(",".join(days) for days in styles.values())
+
+
+COMMON_YEAR, LEAP_YEAR = _days_by_style(False), _days_by_style(True)
+
+
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of a value that is computed once."""
     return F.element_at(F.transform(F.array(value), body), 1)
@@ -89,26 +117,53 @@ def _date(value: Column, pattern: str, key: str, reverse: bool) -> Column:
     return F.when(day.between(0, 65535), shown)
 
 
+def _written_date(value: Column, key: str, reverse: bool) -> Column:
+    """The pseudonym of a date that ends with the year, in the same style and with a year of the
+    same length; null if it isn't in the calendar or not of 1920 to 2099."""
+    mark = F.regexp_extract(value, "[./-]", 0)
+    years = F.right(value, F.lit(4)).cast("int") - 1920
+    leap = years % 4 == 0
+    text = F.regexp_replace(value.substr(F.lit(1), F.length(value) - 5), "[.-]", "/")
+    styles = F.split(F.when(leap, LEAP_YEAR).otherwise(COMMON_YEAR), ";")
+    days = F.split(F.get(F.filter(styles, lambda s: F.concat(F.lit(","), s, F.lit(",")).contains(F.concat(F.lit(","), text, F.lit(",")))), F.lit(0)), ",")
+
+    def shown(days: Column) -> Column:
+        year = F.when(leap, F.shiftright(years, 2)).otherwise(F.shiftright(years, 2) * 3 + years % 4 - 1)
+        place = (F.array_position(days, text) - 1).cast("int")
+        moved = _permuted(F.array(year, place), F.array(F.when(leap, 45).otherwise(135), F.size(days)), key, reverse)
+        return _let(moved, lambda m: F.concat(F.replace(F.get(days, F.get(m, F.lit(1))), F.lit("/"), mark), mark, (1920 + new_years(F.get(m, F.lit(0)))).cast("string")))
+
+    def new_years(year: Column) -> Column:
+        return F.when(leap, year * 4).otherwise(F.floor(year / 3) * 4 + year % 3 + 1)
+
+    return F.when(years.between(0, 179) & days.isNotNull(), _let(days, shown))
+
+
 def pseudonym(value: Column, key: str, reverse: bool = False) -> Column:
     """The pseudonym of one match of ``PRIVATE``; the value itself if it isn't valid.
 
-    Mail domains and the country codes of phone numbers stay.
+    Mail domains stay, and so do the country codes and leading zeros of phone numbers.
     """
     at = F.instr(value, "@")
     mail = F.concat(_characters(value.substr(F.lit(1), at - 1), key, reverse), value.substr(at, F.length(value)))
-    country = F.length(F.regexp_extract(value, r"^\+\d{1,3}", 0))
-    phone = F.concat(value.substr(F.lit(1), country), _characters(value.substr(country + 1, F.length(value)), key, reverse))
+
+    def phone(stays: str) -> Column:
+        start = F.length(F.regexp_extract(value, stays, 0))
+        return F.concat(value.substr(F.lit(1), start), _characters(value.substr(start + 1, F.length(value)), key, reverse))
+
     octets = F.transform(F.split(value, r"\."), lambda o: o.cast("int"))
     address = F.array_join(_permuted(octets, F.array(*[F.lit(256)] * 4), key, reverse).cast("array<string>"), ".")
     payload = _characters(value.substr(F.lit(1), F.length(value) - 1), key, reverse)
     card = _let(payload, lambda p: F.concat(p, F.pmod(-_luhn(F.concat(p, F.lit("0"))), F.lit(10)).cast("string")))
     return F.coalesce(
         F.when(at > 0, mail)
-        .when(value.rlike(r"^[+(]"), phone)
-        .when(value.contains("."), F.when(F.forall(octets, lambda o: o < 256), address))
-        .when(value.contains("/"), _date(value, "dd/MM/yyyy", key, reverse))
+        .when(value.rlike(r"^[+(]"), phone(COUNTRY))
+        .when(value.rlike(r"^(?:\d{1,3}\.){3}\d{1,3}$"), F.when(F.forall(octets, lambda o: o < 256), address))
         .when(value.rlike(r"^\d{4}-\d\d-\d\d$"), _date(value, "yyyy-MM-dd", key, reverse))
+        .when(value.rlike(r"^\d{1,2}[./-]\d{1,2}[./-]\d{4}$"), _written_date(value, key, reverse))
         .when(value.rlike(r"^\d{3}-\d\d-\d{4}$"), _characters(value, key, reverse))
+        .when(value.rlike(r"^(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}$"), phone(r"^1[ .-]"))
+        .when(F.length(F.regexp_replace(value, "[^0-9]", "")) < 13, phone("^0"))
         .when(_luhn(value) % 10 == 0, card),
         value,
     )

@@ -139,6 +139,20 @@ def test_pseudonyms_keep_format_link_values_and_reverse(spark):
     assert got[-1].new.split()[1] in got[0].new  # the same address has the same pseudonym
 
 
+def test_common_phone_and_date_formats_are_replaced(spark):
+    # Invented personal data, made up for the test.
+    phones = ["+14155552671", "+49 30 1234567", "+49 (0)30 1234567", "+33 1 23 45 67 89", "415-555-2671", "415.555.2671", "1-415-555-2671",
+              "030 1234567", "0301234567", "01 23 45 67 89", "(030) 1234567"]
+    dates = ["31.12.2020", "1/5/2020", "12/31/2020", "5/17/2021", "29.2.2020", "02/29/2020", "7.11.1999", "17-05-1984", "01/5/2020", "03.04.2021"]
+    wrong = ["31.02.2021", "13/13/2020", "1.5.1850", "05/2020", "3.14159", "0.12345678", "12.50"]
+    rows = [(f"see {v}, {i} times",) for i in range(3) for v in phones + dates + wrong]
+    for key in ("one", "two"):
+        once = spark.createDataFrame(rows, "old string").select("old", pseudonymized(F.col("old"), key).alias("p"))
+        got = once.select("old", F.col("p.text").alias("new"), F.col("p.n_private").alias("n")).select("old", "new", "n", pseudonymized(F.col("new"), key, True)["text"].alias("back")).collect()
+        assert [r.back for r in got] == [r.old for r in got]
+        assert [r.old for r in got if not r.n] == [r[0] for r in rows if r[0][4:].split(",")[0] in wrong]
+
+
 def test_fingerprints_show_shared_text(spark):
     a, b = (" ".join(_sentences(CALM + [f"v{i}{s}" for i in range(300)], 25, s)) for s in (6, 7))
     half = a[: len(a) // 2] + b[len(b) // 2 :]
