@@ -12,7 +12,7 @@ from patronage.llm.language_id import fit_languages, language_prediction, train_
 from patronage.llm.licence_notices import NOTICES, PHRASES
 from patronage.llm.licence_scan import NoticeAutomaton, licence_matches
 from patronage.llm.pseudonyms import pseudonymized
-from patronage.llm.syncmers import anchor_sketch, fingerprint_text, likeness, syncmer_anchors
+from patronage.llm.syncmers import anchor_fingerprint, fingerprint_text, likeness, syncmer_anchors
 from patronage.llm.toxicity import fit_toxicity, toxicity_score, train_toxicity
 from patronage.llm.words import plain_words
 
@@ -157,10 +157,24 @@ def test_fingerprints_show_shared_text(spark):
     a, b = (" ".join(_sentences(CALM + [f"v{i}{s}" for i in range(300)], 25, s)) for s in (6, 7))
     half = a[: len(a) // 2] + b[len(b) // 2 :]
     df = spark.createDataFrame([(t,) for t in (a, a, half, b, *ODD_TEXTS)], "text string").coalesce(1)
-    rows = df.select(anchor_sketch(syncmer_anchors(F.col("text"))).alias("s")).crossJoin(
-        spark.createDataFrame([(a,)], "text string").select(anchor_sketch(syncmer_anchors(F.col("text"))).alias("o"))
+    rows = df.select(anchor_fingerprint(syncmer_anchors(F.col("text"))).alias("s")).crossJoin(
+        spark.createDataFrame([(a,)], "text string").select(anchor_fingerprint(syncmer_anchors(F.col("text"))).alias("o"))
     )
     got = rows.select(fingerprint_text(F.col("s")).alias("f"), likeness(F.col("s"), F.col("o")).alias("near")).collect()
     assert got[0].f == got[1].f and got[0].near == 1
     assert 0.25 < got[2].near < 0.75 and got[3].near < 0.1
     assert [r.f for r in got[4:7]] == [""] * 3 and all(0 <= r.near <= 1 for r in got)
+
+
+def test_likeness_sees_a_passage_in_long_texts_and_its_order(spark):
+    rng = random.Random(9)
+    first, second = ([f"{name}{rng.randrange(10**6)}" for _ in range(8000)] for name in "xy")
+    passage = [f"p{i}" for i in range(100)]
+    texts = [first + passage, second[:3000] + passage + second[3000:], second, first[4000:] + first[:4000]]
+    rows = [(i, " ".join(words)) for i, words in enumerate(texts)]
+    prints = spark.createDataFrame(rows, "i int, text string").select("i", anchor_fingerprint(syncmer_anchors(F.col("text"))).alias("f"))
+    other = prints.where("i = 0").select(F.col("f").alias("o"))
+    near = {r.i: r.near for r in prints.crossJoin(other).select("i", likeness(F.col("f"), F.col("o")).alias("near")).collect()}
+    assert near[0] == 1 and near[2] == 0
+    assert abs(near[1] - 100 / 8100) < 0.002
+    assert abs(near[3] - 0.5) < 0.02
