@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from patronage.llm.words import utf8_values
 
-BREAK, DROP = 31, 32  # codes beside the letters 0-25 and the groups 26-30 of other characters
-CODES = 32
+BREAK, DROP = 111, 112  # codes beside the letters 0-25 and the bytes 26-110 of other characters
+CODES = 112
 DECAY = 0.6  # discount for each letter that a triple spans beyond its own three
 SPANS = ((1, 2), (1, 3), (2, 3), (1, 4), (2, 4), (3, 4))  # offsets of a triple's second and third letter
 CHUNK_BYTES = 1 << 20
@@ -33,8 +33,8 @@ CHUNK_BYTES = 1 << 20
 _CODE = np.full(256, DROP, np.int32)
 _CODE[[9, 10, 11, 12, 13, 32]] = BREAK
 _CODE[0x41:0x5B] = _CODE[0x61:0x7B] = np.arange(26)
-_CODE[0x80:0xC2] = 26 + np.arange(0x80, 0xC2) % 5
-_CODE[0xE0:] = 26 + np.arange(0xE0, 0x100) % 5
+_CODE[0x80:0xC0] = 26 + np.arange(64)  # letters of two bytes go by their second one
+_CODE[0xE0:0xF5] = 90 + np.arange(21)
 
 
 def _letters(raws: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -130,23 +130,42 @@ def _chunks(raws: list[bytes]) -> Iterator[tuple[int, list[tuple[int, bytes]]]]:
         yield i, group
 
 
-def _kernel_rows(words: list[bytes], landmarks: np.ndarray | None) -> np.ndarray:
-    """Each word's triple weights (no landmarks given) or its kernel with every landmark."""
-    width = CODES**3 if landmarks is None else landmarks.shape[1]
-    out = np.zeros((len(words), width), np.float32)
+def _triples_of_words(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
+    """Per kind of triple: the words' numbers in order, their triples, and the weight."""
+    codes = np.frombuffer(b"".join(w + bytes([BREAK]) for w in words), np.uint8).astype(np.int32)
+    row = np.concatenate(([0], np.cumsum(codes == BREAK)[:-1]))
+    for number, inside, weight in _triples(codes):
+        yield row[: len(number)][inside], number[inside], weight
+
+
+def _landmark_table(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The triples that occur in the landmarks, and their weight in each; a last row of zeros."""
+    parts = list(_triples_of_words(words))
+    used = np.unique(np.concatenate([number for _, number, _ in parts]))
+    table = np.zeros((len(used) + 1, len(words)), np.float32)
+    for rows, number, weight in parts:
+        np.add.at(table, (np.searchsorted(used, number), rows), weight)
+    return used, table
+
+
+def _kernel_rows(words: list[bytes], used: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Each word's kernel with every landmark."""
+    slot = np.full(CODES**3, len(used), np.int32)
+    slot[used] = np.arange(len(used))
+    out = np.zeros((len(words), table.shape[1]), np.float32)
     for at in range(0, len(words), 2000):
-        codes = np.frombuffer(b"".join(w + bytes([BREAK]) for w in words[at : at + 2000]), np.uint8).astype(np.int32)
-        row = at + np.concatenate(([0], np.cumsum(codes == BREAK)[:-1]))
-        for number, inside, weight in _triples(codes):
-            rows, number = row[: len(number)][inside], number[inside]
-            if landmarks is None:
-                np.add.at(out, (rows, number), weight)
-            elif len(rows):
+        for rows, number, weight in _triples_of_words(words[at : at + 2000]):
+            if len(rows):
                 cut = np.flatnonzero(np.concatenate(([True], rows[1:] != rows[:-1])))
-                out[rows[cut]] += weight * np.add.reduceat(landmarks[number], cut, axis=0)
+                out[at + rows[cut]] += weight * np.add.reduceat(table[slot[number]], cut, axis=0)
     return out
 
 
+def _with_insertions(word: bytes, rng: np.random.Generator) -> list[bytes]:
+    """The word with a random letter put in, once for every place inside."""
+    return [word[:at] + bytes([rng.integers(26)]) + word[at:] for at in range(1, len(word))]
+
+
 def _fit_svm(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float) -> np.ndarray:
     """Squared-hinge support vector machine by Newton steps over the support vectors."""
     x = np.hstack([x, np.ones((len(x), 1))])
@@ -196,29 +215,38 @@ def fit_toxicity(raws: list[bytes], toxic: np.ndarray, landmarks: int = 384, neg
     clean = [names[i] for i in rng.permutation(common)[:negatives]]
     chosen = sorted(positive, key=lambda w: (-positive[w], w))[: landmarks // 2]
     chosen += clean[: landmarks - len(chosen)]
-    triples = _kernel_rows(chosen, None).T.copy()
+    used, triples = _landmark_table(chosen)
     values, vectors = np.linalg.eigh((triples.T @ triples).astype(np.float64))
     large = values > 1e-6 * values.max()
     project = vectors[:, large] / np.sqrt(values[large])
     for _ in range(2):
-        gapped = [w[:at] + bytes([rng.integers(26)]) + w[at:] for w in sorted(positive) for at in [int(rng.integers(1, len(w)))]]
-        words = [*positive, *gapped, *clean]
-        y = np.where(np.arange(len(words)) < 2 * len(positive), 1.0, -1.0)
-        weight = np.concatenate([np.sqrt([*positive.values()]), np.ones(len(gapped) + len(clean))])
-        w = _fit_svm(_kernel_rows(words, triples) @ project, y, weight, 0.3)
-        model = ToxicityModel((triples @ (project @ w[:-1])).astype(np.float32), float(w[-1]))
+        gapped = [altered for w in sorted(positive) for altered in _with_insertions(w, rng)]
+        words = [*positive, *gapped, *clean]  # all altered forms of a word together weigh 1
+        y = np.where(np.arange(len(words)) < len(positive) + len(gapped), 1.0, -1.0)
+        weight = np.concatenate([np.sqrt([*positive.values()]), 1 / np.array([len(w) - 2 for w in gapped]), np.ones(len(clean))])
+        w = _fit_svm(_kernel_rows(words, used, triples) @ project, y, weight, 0.3)
+        weights = np.zeros(CODES**3, np.float32)
+        weights[used] = (triples @ (project @ w[:-1]))[:-1]
+        model = ToxicityModel(weights, float(w[-1]))
         scores = model.vocabulary_margins(names)
         worst = {int(bag[scores[bag].argmax()]) for bag, kind in zip(bags, toxic) if kind and len(bag)}
         positive |= {names[i]: int(bad[i]) for i in worst if scores[i] > 0 and excess[i] > 8}
         hard = np.flatnonzero((scores > -0.5) & (good > 0))
         hard = hard[np.argsort(-scores[hard], kind="stable")][:negatives]
         clean = sorted({*clean, *(names[i] for i in hard)} - positive.keys())
-    margins, target = model.margins(raws), toxic.astype(float)
+    # Every toxic text counts half as it is and half with a letter put into each of its insults.
+    scores = model.vocabulary_margins(names)
+    for i, name in enumerate(names):
+        if name in positive and len(name) > 1:
+            scores[i] = rng.choice(model.vocabulary_margins(_with_insertions(name, rng)))
+    altered = [scores[bag].max() if len(bag) else model.bias for bag, kind in zip(bags, toxic) if kind]
+    margins, target = np.concatenate([model.margins(raws), altered]), np.concatenate([toxic, np.ones(len(altered))])
+    share_of_text = np.concatenate([np.where(toxic, 0.5, 1.0), np.full(len(altered), 0.5)])
     x, beta = np.column_stack([margins, np.ones(len(margins))]), np.array([1.0, 0.0])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
-        hess = x.T @ ((p * (1 - p) + 1e-9)[:, None] * x) + 1e-3 * np.eye(2)
-        beta = beta + np.linalg.solve(hess, x.T @ (target - p) - 1e-3 * beta)
+        hess = x.T @ ((share_of_text * p * (1 - p) + 1e-9)[:, None] * x) + 1e-3 * np.eye(2)
+        beta = beta + np.linalg.solve(hess, x.T @ (share_of_text * (target - p)) - 1e-3 * beta)
     model.slope, model.shift = float(max(beta[0], 0.0)), float(beta[1])
     return model
 

@@ -48,6 +48,18 @@ def test_toxicity_finds_held_out_and_altered_insults(spark):
     assert all(0 <= r.s <= 1 for r in got)
 
 
+def test_toxicity_finds_insults_with_any_letter_put_in_and_in_other_scripts():
+    # Invented insults and sentences, made up for the test.
+    texts, labels = _toxic_corpus(400, 1)
+    latin = "abcdefghijklmnopqrstuvwxyz"
+    cyrillic = str.maketrans(latin, "\u0430\u0431\u0446\u0434\u0435\u0444\u0433\u0445\u0438\u0439\u043a\u043b\u043c\u043d\u043e\u043f\u044f\u0440\u0441\u0442\u0443\u0432\u0448\u0447\u044b\u0437")
+    for table in ({}, cyrillic):
+        model = fit_toxicity([t.translate(table).encode() for t in texts], labels)
+        altered = [f"river {w[:at]}{c}{w[at:]} walks".translate(table).encode() for w in INSULTS for at in range(1, len(w)) for c in "aqxz"]
+        clean = [t.translate(table).encode() for t in _sentences(CALM, 100, 4)]
+        assert (model.scores(altered) >= 0.5).mean() > 0.95 and (model.scores(clean) < 0.5).mean() > 0.97
+
+
 def test_toxicity_trains_without_any_usable_label(spark):
     docs = spark.createDataFrame([(1, "text", "x"), (None, None, "y")], "doc_id long, text string, toxic string")
     labels = spark.createDataFrame([(1, None), (None, 1)], "doc_id long, toxic int")
