@@ -13,11 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.llm.decontamination import benchmark_hits
+from patronage.llm.filter_audit import audit_filters, repeats_earlier, text_failures
+from patronage.llm.infilling import fill_in_middle, restored_text
 from patronage.llm.language_id import language_prediction, train_languages
 from patronage.llm.licence_scan import licence_matches
 from patronage.llm.line_dedup import drop_repeated_passages
 from patronage.llm.packing import pack_pieces, tokenize_pieces
 from patronage.llm.pseudonyms import pseudonymized
+from patronage.llm.sharding import interleaved_shards
 from patronage.llm.simhash import near_duplicate_groups
 from patronage.llm.toxicity import toxicity_score, train_toxicity
 from patronage.llm.url_templates import judge_urls
@@ -25,6 +28,7 @@ from patronage.session import materialize
 
 TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
+SHARDS = 40
 URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
 LEAST_COVERAGE = 0.8  # share of a licence notice that must be found to name it
 PSEUDONYM_KEY = "spark.patronage.pseudonymKey"  # session setting with the secret key
@@ -124,3 +128,41 @@ def private_data_pseudonyms(spark: SparkSession, tables_dir: str) -> DataFrame:
 def passage_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents without the passages that repeat earlier ones."""
     return drop_repeated_passages(_table(spark, tables_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five quality filters removes from each source, for all orders of the filters.
+
+    The fifth filter, E, removes documents whose text stands under a smaller id. Also counted are the
+    removed documents labelled as good and as toxic; where an id has several labels, any such label
+    counts.
+    """
+    text = F.coalesce("text", F.lit(""))
+    digest = F.unhex(F.sha2(text, 256)).alias("digest")
+    failures = [fails.alias(name) for name, fails in text_failures(text).items()]
+    judged = materialize(_table(spark, tables_dir, "documents").select("doc_id", F.coalesce("source", F.lit("")).alias("part"), digest, *failures))
+    labels = _table(spark, tables_dir, "labels").groupBy("doc_id").agg(
+        F.max((F.col("quality") == 1).cast("long")).alias("good_lost"), F.max((F.col("toxic") == 1).cast("long")).alias("toxic_lost")
+    )
+    rows = repeats_earlier(judged).join(labels, "doc_id", "left")
+    filters = {name: F.col(name) for name in "ABCD"} | {"E": F.col("repeats")}
+    audit = audit_filters(rows, F.col("part"), filters, {name: F.col(name) for name in ("good_lost", "toxic_lost")})
+    return audit.select("part", "filter_order", "step", "kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley")
+
+
+def infilling_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents rearranged for fill-in-the-middle training, as digests of the output and of the
+    text rebuilt from it."""
+    rearranged = fill_in_middle(_table(spark, tables_dir, "documents"))
+    restored = restored_text(F.col("output"), F.col("form"))
+    digests = [F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256")]
+    return rearranged.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def mixed_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deal all documents into 40 shards of equal row counts that all have the mixture of sources."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 16
+    checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
+    rows = _table(spark, tables_dir, "documents").select("doc_id", "source", size.alias("size"), checksum.alias("text_crc32"))
+    placed = interleaved_shards(rows, SHARDS)
+    return placed.select("row.*", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
