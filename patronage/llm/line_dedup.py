@@ -1,16 +1,16 @@
 """Delete passages that repeat earlier ones, by winnowing over line hashes.
 
-Texts rarely break a shared passage into the same lines, so lines here also end after clause marks
-(``. , ; : ! ?``), and stretches that are long without any end after words with certain last letters.
-A line is hashed alone or, if it is short, with as many of the next ones as make up enough bytes,
-since short lines repeat by chance. From every window of neighbouring lines, winnowing keeps the
-line with the smallest hash as a fingerprint, preferring those hashed alone. The choice depends on
-the text around it alone, so a repeated run of lines has the same fingerprints everywhere.
-
-A fingerprint is looked up by itself and together with one and two neighbours on either side. Each
-of these has its own first place in the corpus, so a passage is found wherever it stood before, even
-if a line of it stood elsewhere earlier. Runs of enough words are deleted wherever they repeat; the
-first place stays. Everything is built from Spark SQL functions.
+Texts rarely break a shared passage into the same lines, so lines here also end after full stops and
+commas, and stretches that are long without either after words with certain last letters. Each pair
+of neighbouring lines has a hash. From every window of neighbouring pairs, winnowing keeps the pair
+with the smallest hash as a fingerprint; the choice depends on the text around it alone, so a
+repeated run of lines has the same fingerprints everywhere.
+
+Every fingerprint is matched with the first place in the corpus that has it, and the match is
+extended both ways by comparing the lines around. Matches that overlap and lie equally far from
+their first places in one text join into a run: lines that stand elsewhere in another order, or in
+several texts, form none. Runs of enough words are deleted, the first place stays. Everything is
+built from Spark SQL functions.
 """
 
 from __future__ import annotations
@@ -18,16 +18,22 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.session import materialize
 
 CUT = "\x01"  # put after each line end, then split by: much cheaper than a pattern
-LINE_ENDS = (". ", ", ", "; ", ": ", "! ", "? ", "\n")
+LINE_ENDS = (". ", ", ", "\n")
 LONG_BYTES = 250  # stretches above this are cut between words
-WORD_ENDS = r"(?<=[dhlptxDHLPTX048[^\x00-\x7F]]\s)"
-SIDES = ("before2", "before1", "after1", "after2")  # neighbours that a fingerprint carries
+WORD_ENDS = r"(?<=[dhlptxDHLPTX048[^\x00-\x7F]][!?;:.]{0,3}\s)"
+MOST_HOT = 1000  # fingerprints that are handled apart because very many texts have them
+LOW_HALF = 0xFFFFFFFF
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once."""
+    return F.element_at(F.transform(F.array(value), body), 1)
 
 
 def _lines(text: Column) -> Column:
@@ -42,135 +48,114 @@ def _lines(text: Column) -> Column:
     return _let(lines, cut)
 
 
-def _word_count(line: Column) -> Column:
-    return F.size(F.filter(F.split(line, r"\s+"), lambda w: w != ""))
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is computed once."""
-    return F.element_at(F.transform(F.array(value), body), 1)
-
-
-def _fingerprints(text: Column, window: int, least_bytes: int) -> Column:
-    """The chosen lines of a text: sign (hash), line (number), more (how many of the next lines the
-    hash takes in) and the hashes of the neighbours."""
-    never = F.lit((1 << 63) - 1)
-
-    def more_lines(lines: Column) -> Column:
-        """How many of the next lines each line needs to have enough bytes; null if the text ends before."""
-
-        def add(state: Column, line: Column) -> Column:  # the lowest 16 bits count bytes, the others lines
-            return F.when(state % 65536 >= least_bytes, state).otherwise(state + F.least(F.octet_length(line), F.lit(least_bytes)) + 65536)
-
-        def needed(state: Column) -> Column:
-            return F.when(state % 65536 >= least_bytes, F.shiftright(state, 16) - 1)
+def _fingerprints(text: Column) -> Column:
+    """The chosen line pairs of a text: sign (hash), line (number of the first), and the hashes of the
+    two lines before and of the two after, each side in one number with the nearer line in its low half.
 
-        def joined(place: Column) -> Column:
-            return F.aggregate(F.slice(lines, place + 1, least_bytes), F.lit(0), add, needed)
-
-        return F.transform(lines, lambda line, i: F.when(F.octet_length(line) >= least_bytes, 0).otherwise(joined(i)))
-
-    def sign(own: Column, place: Column, hashes: Column, more: Column) -> Column:
-        """Negative for a line that is hashed alone, so that it comes before joined ones."""
-        joined = F.xxhash64(F.slice(hashes, place + 1, F.get(more, place) + 1)).bitwiseAND(never)
-        return F.when(F.get(more, place) == 0, own.bitwiseOR(F.lit(-(1 << 63)))).when(F.get(more, place) > 0, joined).otherwise(never)
-
-    def chosen(hashes: Column, more: Column, signs: Column) -> Column:
-        def is_minimum(own: Column, place: Column) -> Column:
-            """Whether the line is the smallest of any window that holds it."""
-            around = {d: F.coalesce(F.get(signs, place + d), never) for d in range(1 - window, window) if d}
-            least = [F.least(*(around[first + k] for k in range(window) if first + k)) for first in range(1 - window, 1)]
-            return (own < never) & (own <= F.greatest(*least))
-
-        def fingerprint(place: Column) -> Column:
-            end = place + F.get(more, place)
-            near = (F.shiftright(F.get(hashes, at), 32).cast("int").alias(side) for side, at in zip(SIDES, (place - 2, place - 1, end + 1, end + 2)))
-            return F.struct(F.get(signs, place).alias("sign"), place.alias("line"), F.get(more, place).alias("more"), *near)
+    A pair is chosen if it is the smallest of any three neighbouring ones; the last line is paired
+    with the end of the text.
+    """
+    largest = F.lit((1 << 63) - 1)
+
+    def near(hashes: Column, nearer: Column, farther: Column) -> Column:
+        low = F.coalesce(F.get(hashes, nearer), F.lit(0)).bitwiseAND(LOW_HALF)
+        return F.shiftleft(F.coalesce(F.get(hashes, farther), F.lit(0)), 32).bitwiseOR(low)
+
+    def chosen(hashes: Column, signs: Column) -> Column:
+        def is_minimum(sign: Column, i: Column) -> Column:
+            before2, before1, after1, after2 = (F.coalesce(F.get(signs, i + d), largest) for d in (-2, -1, 1, 2))
+            return sign <= F.greatest(F.least(before2, before1), F.least(before1, after1), F.least(after1, after2))
+
+        places = F.array_compact(F.transform(signs, lambda sign, i: F.when(is_minimum(sign, i), i)))
+        return F.transform(
+            places,
+            lambda i: F.struct(
+                F.get(signs, i).alias("sign"), i.alias("line"), near(hashes, i - 1, i - 2).alias("before"), near(hashes, i + 2, i + 3).alias("after")
+            ),
+        )
 
-        places = F.filter(F.transform(signs, lambda own, i: F.when(is_minimum(own, i), i)), lambda i: i.isNotNull())
-        return F.transform(places, fingerprint)
+    def paired(hashes: Column) -> Column:
+        return _let(F.transform(hashes, lambda own, i: F.xxhash64(own, F.get(hashes, i + 1))), lambda signs: chosen(hashes, signs))
 
-    def of_lines(hashes: Column, more: Column) -> Column:
-        return _let(F.transform(hashes, lambda own, i: sign(own, i, hashes, more)), lambda signs: chosen(hashes, more, signs))
+    return _let(F.transform(_lines(text), lambda line: F.xxhash64(line)), paired)
 
-    return _let(
-        _lines(text),
-        lambda lines: _let(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: _let(more_lines(lines), lambda more: of_lines(hashes, more))),
-    )
 
+def _with_first_places(prints: DataFrame, hot_sample: float) -> DataFrame:
+    """Add ``first``, the first place that has the fingerprint and what stands around it.
 
-def repeated_lines(documents: DataFrame, window: int = 3, least_bytes: int = 36) -> DataFrame:
-    """Lines that repeat an earlier place: doc_id, mark (hash of the text) and lines, sorted."""
+    Fingerprints that very many texts have are found in a sample and matched by a broadcast table of
+    at most MOST_HOT rows; all others are sorted by fingerprint. The split changes no result.
+    """
+    place = F.struct("doc_id", "mark", "line", "before", "after")
+    sampled = prints.sample(hot_sample, seed=1).groupBy("sign").count().where("count >= 10")
+    hot = materialize(sampled.orderBy(F.desc("count"), "sign").limit(MOST_HOT).select("sign"))
+    common = prints.join(F.broadcast(hot), "sign")
+    first = common.groupBy("sign").agg(F.min(place).alias("first"))
+    ordered = Window.partitionBy("sign").orderBy("doc_id", "mark", "line").rowsBetween(Window.unboundedPreceding, 0)
+    others = prints.join(F.broadcast(hot), "sign", "left_anti").withColumn("first", F.first(place).over(ordered))
+    return others.unionByName(common.join(F.broadcast(first), "sign"))
+
+
+def repeated_runs(documents: DataFrame, hot_sample: float = 0.01) -> DataFrame:
+    """Runs of lines that repeat an earlier place: doc_id, mark (hash of the text) and runs, an array
+    of structs with the first line and the one after the last."""
     prints = materialize(
         documents.where("text IS NOT NULL")
-        .select("doc_id", F.hash("text").alias("mark"), F.explode(_fingerprints(F.col("text"), window, least_bytes)).alias("f"))
+        .select("doc_id", F.hash("text").alias("mark"), F.explode(_fingerprints(F.col("text"))).alias("f"))
         .select("doc_id", "mark", "f.*")
     )
-    common = prints.groupBy("sign").agg(F.count("*").alias("places")).where("places > 1").select("sign")
-
-    def looked_up(before: int, after: int) -> Column:
-        """The fingerprint with some neighbours: a key for them all, the first line and how many."""
-        sides = [*SIDES[2 - before : 2], *SIDES[2 : 2 + after]]
-        key = F.xxhash64("sign", F.lit(before - after), *sides)
-        run = F.struct(key.alias("key"), (F.col("line") - before).alias("start"), (F.col("more") + 1 + before + after).alias("size"))
-        return F.when(F.forall(F.array(*sides), lambda side: side.isNotNull()), run) if sides else run
-
-    surroundings = F.array_compact(F.array(*(looked_up(*n) for n in ((0, 0), (1, 0), (2, 0), (0, 1), (0, 2)))))
-    runs = materialize(prints.join(common, "sign").select("doc_id", "mark", F.explode(surroundings).alias("r")).select("doc_id", "mark", "r.*"))
-    place = F.struct("doc_id", "mark", "start")
-    first = runs.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("places")).where("places > 1").drop("places")
-    # within one text, a run that overlaps its first place is no repeat
-    later = place >= F.struct("first.doc_id", "first.mark", (F.col("first.start") + F.col("size")).alias("start"))
-    found = runs.join(first, "key").where(later).select("doc_id", "mark", F.sequence(F.col("start"), F.col("start") + F.col("size") - 1).alias("run"))
-    return found.groupBy("doc_id", "mark").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("run")))).alias("lines"))
+    matched = _with_first_places(prints, hot_sample).where("struct(doc_id, mark, line) > struct(first.doc_id, first.mark, first.line)")
+
+    def agreeing(side: str) -> Column:
+        """How many lines on a side are the same as at the first place; a missing line is 0."""
+        own, other = F.col(side), F.col(f"first.{side}")
+        nearer = (own.bitwiseAND(LOW_HALF) != 0) & (own.bitwiseXOR(other).bitwiseAND(LOW_HALF) == 0)
+        return F.when(nearer & (own == other) & (F.shiftrightunsigned(own, 32) != 0), 2).when(nearer, 1).otherwise(0)
+
+    diagonal = ["doc_id", "mark", "first_doc", "first_mark", "shift"]
+    matches = matched.select(
+        "doc_id",
+        "mark",
+        F.col("first.doc_id").alias("first_doc"),
+        F.col("first.mark").alias("first_mark"),
+        (F.col("line") - F.col("first.line")).alias("shift"),
+        (F.col("line") - agreeing("before")).alias("start"),
+        (F.col("line") + 2 + agreeing("after")).alias("stop"),
+    )
+    in_order = Window.partitionBy(*diagonal).orderBy("start", "stop")
+    apart = F.col("start") > F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    numbered = matches.withColumn("apart", F.coalesce(apart, F.lit(False)).cast("int")).withColumn("run", F.sum("apart").over(in_order))
+    runs = numbered.groupBy(*diagonal, "run").agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
+    return runs.groupBy("doc_id", "mark").agg(F.collect_set(F.struct("start", "stop")).alias("runs"))
 
 
-def _without(text: Column, repeated: Column, least_run_words: int) -> Column:
-    """The text without those repeated lines that form runs of enough words."""
+def _without(text: Column, runs: Column, least_words: int) -> Column:
+    """The text without the lines of those runs that have enough words."""
 
     def kept(lines: Column) -> Column:
-        def closed(state: Column) -> Column:
-            """The runs to delete, with the last one if it has enough words."""
-            run = F.array(F.struct(state["first"].alias("first"), state["last"].alias("last")))
-            return F.when(state["words"] >= least_run_words, F.concat(state["gone"], run)).otherwise(state["gone"])
-
-        def step(state: Column, i: Column) -> Column:
-            """Walk the repeated lines; a run is closed by a gap."""
-            goes_on = i == state["last"] + 1
-            return F.struct(
-                F.when(goes_on, state["gone"]).otherwise(closed(state)).alias("gone"),
-                F.when(goes_on, state["first"]).otherwise(i).alias("first"),
-                i.alias("last"),
-                (F.when(goes_on, state["words"]).otherwise(0) + _word_count(F.get(lines, i))).alias("words"),
-            )
-
-        start = F.struct(
-            F.array().cast("array<struct<first:int,last:int>>").alias("gone"), F.lit(-9).alias("first"), F.lit(-9).alias("last"), F.lit(0).alias("words")
-        )
-        end = F.array(F.struct(F.size(lines).alias("first"), F.size(lines).alias("last")))
-
-        def between(runs: Column) -> Column:
-            def piece(run: Column, i: Column) -> Column:
-                return _let(F.coalesce(F.get(runs, i - 1)["last"] + 1, F.lit(0)), lambda at: F.slice(lines, at + 1, run["first"] - at))
-
-            return F.array_join(F.flatten(F.transform(runs, piece)), "")
+        def long_enough(run: Column) -> Column:
+            words = F.split(F.array_join(F.slice(lines, run["start"] + 1, run["stop"] - run["start"]), ""), r"\s+")
+            return F.size(F.array_remove(words, "")) >= least_words
 
-        return _let(F.concat(F.aggregate(repeated, start, step, closed), end), between)
+        gone = F.flatten(F.transform(F.filter(runs, long_enough), lambda run: F.sequence(run["start"], run["stop"] - 1)))
+        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
+        return F.array_join(F.transform(left, lambda i: F.get(lines, i)), "")
 
     return _let(_lines(text), kept)
 
 
-def drop_repeated_passages(documents: DataFrame, least_run_words: int = 20) -> DataFrame:
+def drop_repeated_passages(documents: DataFrame, least_run_words: int = 20, hot_sample: float = 0.01) -> DataFrame:
     """The documents, each without the runs of at least ``least_run_words`` words that repeat.
 
     A passage stays where it stands first, by doc_id and then by place in the text. All rows and
     columns are kept; a document that only repeats others is left with an empty text. Rows equal
     in doc_id and text count as one document and come out alike. Null texts stay null; a null
     doc_id comes before all others. Texts that are cut lose any control characters U+0001.
+    ``hot_sample`` is the share of fingerprints looked at to find very common ones.
     """
     rows = documents.select(F.struct(*documents.columns).alias("row"))  # keeps any column names apart
     same = F.expr("row.doc_id <=> doc_id AND hash(row.text) = mark")
     text = F.col("row.text")
-    cut = F.when(F.col("lines").isNull(), text).otherwise(_without(text, F.col("lines"), least_run_words))
+    cut = F.when(F.col("runs").isNull(), text).otherwise(_without(text, F.col("runs"), least_run_words))
     columns = [(cut if name == "text" else F.col("row").getField(name)).alias(name) for name in documents.columns]
-    return rows.join(repeated_lines(documents), same, "left").select(*columns)
+    return rows.join(repeated_runs(documents, hot_sample), same, "left").select(*columns)

@@ -86,6 +86,53 @@ def test_passage_around_a_common_line_goes(spark):
     assert got == {1: common, 5: rows[1][1], 9: "Another start. other end."}
 
 
+def _repeated_by_search(texts, least_words=20):
+    """For each document, the lines in runs of enough words that stand in the same order earlier, by comparing all places."""
+    repeated = {}
+    for own, lines in texts.items():
+        repeated[own] = set()
+        for other, others in texts.items():
+            for shift in range(1 - len(others), len(lines)) if other < own else range(1, len(lines)) if other == own else ():
+                run = []
+                for i in range(len(lines) + 1):
+                    if i < len(lines) and 0 <= i - shift < len(others) and lines[i] == others[i - shift]:
+                        run.append(i)
+                    else:
+                        if sum(len(lines[j].split()) for j in run) >= least_words:
+                            repeated[own].update(run)
+                        run = []
+    return repeated
+
+
+@pytest.mark.parametrize("hot_sample", [0.01, 1.0])
+def test_only_what_a_full_search_finds_is_cut(spark, hot_sample):
+    rng = random.Random(12)
+    pool = [" ".join(rng.choices("abcdefghijklmnop", k=rng.randrange(1, 14))) + rng.choice([", ", ". ", "\n"]) for _ in range(400)]
+    passages = [rng.sample(pool, rng.randrange(5, 12)) for _ in range(12)]
+    texts = {}
+    for i in range(120):
+        parts = [rng.choice(passages) if rng.random() < 0.3 else rng.choices(pool, k=rng.randrange(1, 5)) for _ in range(6)]
+        texts[i] = [line for part in parts for line in part]
+    got = drop_repeated_passages(spark.createDataFrame([(i, "".join(t)) for i, t in texts.items()], "doc_id long, text string"), hot_sample=hot_sample)
+    expected, missed = _repeated_by_search(texts), 0
+    for row in got.collect():
+        lines, at = texts[row.doc_id], 0
+        sure = "".join(line for i, line in enumerate(lines) if i not in expected[row.doc_id])
+        for character in row.text:  # the text that no full search finds repeated must all be there, in order
+            at += at < len(sure) and character == sure[at]
+        assert at == len(sure)
+        missed += len(row.text) - len(sure)
+    assert missed < 0.03 * sum(len(lines[i]) for n, lines in texts.items() for i in expected[n])
+
+
+def test_known_lines_in_a_new_order_stay(spark):
+    lines = [f"Sentence number {i} has a few words of its own, {i * i} of them. " for i in range(400)]
+    rows = [(i, "".join(lines[8 * i : 8 * i + 8])) for i in range(50)]
+    mixed = [(100 + k, "".join(lines[8 * ((k + 7 * i) % 50) + i] for i in range(8))) for k in range(50)]
+    got = {r.doc_id: r.text for r in drop_repeated_passages(spark.createDataFrame(rows + mixed, "doc_id long, text string")).collect()}
+    assert got == dict(rows + mixed)
+
+
 def test_best_two_fit_fills_sequences():
     rng = np.random.default_rng(3)
     lengths = np.minimum(512, rng.lognormal(4, 1, 3000).astype(int) + 1)
