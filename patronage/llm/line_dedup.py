@@ -28,6 +28,7 @@ LINE_ENDS = (". ", ", ", "\n")
 LONG_BYTES = 250  # stretches above this are cut between words
 WORD_ENDS = r"(?<=[dhlptxDHLPTX048[^\x00-\x7F]][!?;:.]{0,3}\s)"
 MOST_HOT = 1000  # fingerprints that are handled apart because very many texts have them
+HOT_PARTS = 1000  # groups that the places of each of these are dealt into
 LOW_HALF = 0xFFFFFFFF
 
 
@@ -83,17 +84,21 @@ def _fingerprints(text: Column) -> Column:
 def _with_first_places(prints: DataFrame, hot_sample: float) -> DataFrame:
     """Add ``first``, the first place that has the fingerprint and what stands around it.
 
-    Fingerprints that very many texts have are found in a sample and matched by a broadcast table of
-    at most MOST_HOT rows; all others are sorted by fingerprint. The split changes no result.
+    Fingerprints that very many texts have, found in a sample, would each land in one task. Their
+    places are dealt into groups by document and matched with the first place of the group, and those
+    first places with the first of all.
     """
     place = F.struct("doc_id", "mark", "line", "before", "after")
     sampled = prints.sample(hot_sample, seed=1).groupBy("sign").count().where("count >= 10")
-    hot = materialize(sampled.orderBy(F.desc("count"), "sign").limit(MOST_HOT).select("sign"))
-    common = prints.join(F.broadcast(hot), "sign")
-    first = common.groupBy("sign").agg(F.min(place).alias("first"))
-    ordered = Window.partitionBy("sign").orderBy("doc_id", "mark", "line").rowsBetween(Window.unboundedPreceding, 0)
-    others = prints.join(F.broadcast(hot), "sign", "left_anti").withColumn("first", F.first(place).over(ordered))
-    return others.unionByName(common.join(F.broadcast(first), "sign"))
+    hot = F.col("sign").isin([row["sign"] for row in sampled.orderBy(F.desc("count"), "sign").limit(MOST_HOT).collect()])
+
+    def first(*group: str) -> Column:
+        return F.first(place).over(Window.partitionBy(*group).orderBy("doc_id", "mark", "line").rowsBetween(Window.unboundedPreceding, 0))
+
+    common = prints.where(hot).withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(HOT_PARTS)))
+    heads = common.groupBy("sign", "part").agg(F.min(place).alias("head")).select("sign", "head.*")
+    matched = [prints.where(~hot).withColumn("first", first("sign")), common.withColumn("first", first("sign", "part")).drop("part"), heads.withColumn("first", first("sign"))]
+    return reduce(DataFrame.unionByName, matched)
 
 
 def repeated_runs(documents: DataFrame, hot_sample: float = 0.01) -> DataFrame:
