@@ -34,6 +34,12 @@ from patronage.functions.btyd import (
 RETRY_PENALIZERS = (0.001, 0.01, 0.1, 1.0)
 # Log-parameters are kept within +-LOG_BOUND; a fit ending on the bound has no finite optimum.
 LOG_BOUND = 30.0
+# Where the objective only falls off towards infinity, its slope fades and a fit comes to rest as well.
+# But the curvature fades alike: a Newton step from there is about one unit long, whatever the scale,
+# while at a minimum it is tiny.
+LONGEST_NEWTON_STEP = 0.1
+LEAST_CURVATURE = 1e-10
+CURVATURE_STEP = 1e-3
 
 
 class FitError(RuntimeError):
@@ -148,6 +154,28 @@ def _minimize_many(phi0: np.ndarray, keys, sums, value) -> dict:
     return done
 
 
+def _at_minimum(fits: dict, sums, value) -> dict:
+    """Those fits that came to rest at a minimum, by the second derivatives of the objective there.
+
+    The derivatives are differences of the gradients around the resting points; those of all fits are
+    summed up in one Spark job.
+    """
+    resting = {k: f for k, f in fits.items() if f.converged and np.isfinite(f.f) and np.all(np.abs(f.phi) < LOG_BOUND - 1e-6)}
+    if not resting:
+        return {}
+    around = {k: [f.phi + side * step for step in CURVATURE_STEP * np.eye(len(f.phi)) for side in (1, -1)] for k, f in resting.items()}
+    all_sums = iter(sums([np.exp(phi) for points in around.values() for phi in points]))
+    found = {}
+    for k, points in around.items():
+        slopes = np.array([value(k, np.exp(phi), next(all_sums))[1] for phi in points])
+        curvature = (slopes[::2] - slopes[1::2]) / (2 * CURVATURE_STEP)
+        curvature = (curvature + curvature.T) / 2
+        if np.all(np.isfinite(curvature)) and np.linalg.eigvalsh(curvature)[0] > LEAST_CURVATURE:
+            if np.max(np.abs(np.linalg.solve(curvature, resting[k].grad))) <= LONGEST_NEWTON_STEP:
+                found[k] = resting[k]
+    return found
+
+
 # ---------------------------------------------------------------- BG/NBD fit
 
 
@@ -277,11 +305,8 @@ class _BgNbdProblem:
 
     def fit(self, lams) -> dict[float, BgNbdFit | None]:
         fits = _minimize_many(np.zeros(4), lams, self._sums, self._value)
-        out: dict[float, BgNbdFit | None] = {}
-        for lam, fit in fits.items():
-            if not fit.converged or not np.isfinite(fit.f) or np.any(np.abs(fit.phi) >= LOG_BOUND - 1e-6):
-                out[lam] = None
-                continue
+        out: dict[float, BgNbdFit | None] = dict.fromkeys(lams)
+        for lam, fit in _at_minimum(fits, self._sums, self._value).items():
             r, alpha, a, b = np.exp(fit.phi)
             penalty = lam * float(np.sum(np.exp(fit.phi) ** 2))
             out[lam] = BgNbdFit(BgNbdParams(float(r), float(alpha * self.scale), float(a), float(b)), float(lam),
@@ -357,8 +382,8 @@ def _fit_gg_once(data, xs, ns, N, S1, S2, S3, lam):
         f = -ll / N + lam * float(np.sum(th ** 2))
         return f, (-np.array([d_p, d_q, d_v]) / N + 2 * lam * th) * th
 
-    fit = _minimize_many(np.zeros(3), [lam], sums, value)[lam]
-    if not fit.converged or not np.isfinite(fit.f) or np.any(np.abs(fit.phi) >= LOG_BOUND - 1e-6):
+    fit = _at_minimum(_minimize_many(np.zeros(3), [lam], sums, value), sums, value).get(lam)
+    if fit is None:
         return None
     th = np.exp(fit.phi)
     penalty = lam * float(np.sum(th ** 2))

@@ -294,11 +294,12 @@ def snapshot_targets_at(
     )
 
 
-def snapshot_targets(clean: DataFrame, snapshot="2011-06-30", window_days: int = 90) -> DataFrame:
-    """Outcomes after one snapshot for the customers featured at it."""
+def snapshot_targets(clean: DataFrame, snapshot="2011-06-30", window_days: int = 90, target_days: int | None = None) -> DataFrame:
+    """Outcomes after one snapshot, over the next ``target_days`` (as many as the window if none are
+    given), for the customers featured at it."""
     _check_window(window_days)
     feats = snapshot_features_at(clean, [snapshot], window_days).select("snapshot", "customer_id")
-    return snapshot_targets_at(clean, feats, [snapshot], window_days).drop("snapshot")
+    return snapshot_targets_at(clean, feats, [snapshot], target_days or window_days).drop("snapshot")
 
 
 def out_of_time_sets(

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.regression import GBTRegressionModel
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.functions.time import to_datetime
@@ -16,6 +20,7 @@ from patronage.operators import segmentation as seg
 from patronage.operators import supervised as sup
 from patronage.operators.cleaning import split_calibration_holdout
 from patronage.operators.evaluation import classification_metrics, regression_metrics
+from patronage.operators.registry import record_decision, registered_runs, with_own_runs
 from patronage.plans.common import CUTOFF, HOLDOUT_END, clean_lines, sql_with, table
 from patronage.plans.customers import month_ends
 from patronage.plans.decisions import write_recommendations
@@ -26,7 +31,9 @@ from patronage.sources.tables import table_path
 
 TRAINING_SNAPSHOT = "2011-04-01"
 VALIDATION_SNAPSHOT = CUTOFF
+EVALUATION_SNAPSHOT = "2011-08-31"
 WINDOW_DAYS = 90
+LOG = logging.getLogger(__name__)
 
 LOAD_CHAMPION_SQL = """SELECT arg_max(model_version, model_version) AS model_version,
        arg_max(trained_at, model_version) AS trained_at, arg_max(feature_columns, model_version) AS feature_columns,
@@ -83,9 +90,15 @@ WHERE NOT isnan(n.value) AND NOT isnan(o.value)""",
 MODEL_REGISTRY = "spark.patronage.modelRegistry"  # session setting: a lasting folder for trained models
 
 
-def _registry(spark: SparkSession) -> str:
+def _registry(spark: SparkSession, otherwise: str | None = None) -> str:
     """The folder of saved models: the one that the session names, else one for this run only."""
-    return spark.conf.get(MODEL_REGISTRY, None) or run_folder(spark, "model_registry")
+    return spark.conf.get(MODEL_REGISTRY, None) or otherwise or run_folder(spark, "model_registry")
+
+
+def model_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The registry table and, if the session names a lasting folder of models, the runs saved there."""
+    runs, own = table(spark, tables_dir, "model_runs"), spark.conf.get(MODEL_REGISTRY, None)
+    return with_own_runs(runs, registered_runs(spark, own)) if own else runs
 
 
 _MODELS: dict = {}
@@ -156,19 +169,19 @@ def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_champion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest promoted run of the model registry, with its features and windows."""
-    return sup.champion(table(spark, tables_dir, "model_runs")).select(
+    return sup.champion(model_runs(spark, tables_dir)).select(
         "model_version", "trained_at", "feature_columns", "feature_window_days", "target_window_days", "promoted_runs"
     )
 
 
 def model_promotion_review(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every registered run compared with the champion before it: promote, review or keep."""
-    return sup.promotion_review(table(spark, tables_dir, "model_runs"))
+    return sup.promotion_review(model_runs(spark, tables_dir))
 
 
 def model_metric_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How each metric of every registered run changed against the champion before it."""
-    _, changes = sup.metric_changes(table(spark, tables_dir, "model_runs"))
+    _, changes = sup.metric_changes(model_runs(spark, tables_dir))
     return changes.select(
         "model_version", "champion_version", F.col("name").alias("metric"), F.col("old").alias("old_value"),
         F.col("new").alias("new_value"), "delta", "improved",
@@ -177,7 +190,7 @@ def model_metric_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far customers' features moved, month by month, from those the champion was trained on."""
-    champ = sup.champion(table(spark, tables_dir, "model_runs")).where("training_snapshot IS NOT NULL").first()
+    champ = sup.champion(model_runs(spark, tables_dir)).where("training_snapshot IS NOT NULL").first()
     reference = to_datetime(champ["training_snapshot"] if champ else TRAINING_SNAPSHOT)
     later = [s for s in month_ends(reference.date().isoformat()) if s > reference]
     window = int(champ["feature_window_days"]) if champ else WINDOW_DAYS
@@ -205,50 +218,128 @@ def forecast_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame
     return rows[0].unionByName(rows[1])
 
 
-def gbt_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score customers at the cutoff with the champion's boosted models.
+@dataclass(frozen=True)
+class RunModels:
+    """The models of a registered run, ready to score, with the registry folder that holds them."""
+
+    version: str
+    features: tuple[str, ...]
+    feature_window: int
+    registry: str
+    metrics: dict[str, float | None]
+    clv: GBTRegressionModel | None
+    churn: GBTClassificationModel | None
+
+
+def _evaluated(clean: DataFrame, clv, churn, features, snapshot, fw: int, tw: int) -> dict[str, float | None]:
+    """Metrics of two models on the customers of a snapshot."""
+    actual = materialize(sup.labelled_snapshot(clean, snapshot, fw, tw))
+    predicted = materialize(sup.predict_churn(churn, sup.predict_clv(clv, actual, features), features))
+    return {**sup.clv_metrics(predicted), **(sup.churn_metrics(predicted) if churn is not None else {})}
+
 
-    The champion's settings (features, windows, snapshots) come from the registry table. Its
-    models are loaded from the folder in ``spark.patronage.modelRegistry``; if they aren't there,
-    they are rebuilt with those settings and saved there, so the next session only loads them.
+def run_models(spark: SparkSession, tables_dir: str, run: Row | None) -> RunModels:
+    """Load the models of a run, or train them with its settings and save them.
+
+    They are looked for in the folder of ``spark.patronage.modelRegistry``. Without that setting, or
+    where they are missing, they are trained, which takes minutes and is logged. Metrics are those of
+    the models used, at the run's validation snapshot (its training snapshot if it has none). ``None``
+    stands for the default settings.
     """
-    clean = clean_lines(spark, tables_dir)
-    champ = load_champion(spark, tables_dir).join(
-        table(spark, tables_dir, "model_runs").select("model_version", "training_snapshot", "validation_snapshot"),
-        "model_version",
-    ).first()
-    registry = _registry(spark)
-    if champ is None:
+    if run is None:
         version, features, fw, tw = sup.new_version(), feat.FEATURE_COLUMNS, WINDOW_DAYS, WINDOW_DAYS
         train_s, val_s = TRAINING_SNAPSHOT, VALIDATION_SNAPSHOT
     else:
-        version, features = champ["model_version"], tuple(champ["feature_columns"])
-        fw, tw = int(champ["feature_window_days"]), int(champ["target_window_days"])
-        train_s, val_s = champ["training_snapshot"], champ["validation_snapshot"]
+        version, features = run["model_version"], tuple(run["feature_columns"])
+        fw, tw = int(run["feature_window_days"]), int(run["target_window_days"])
+        train_s, val_s = run["training_snapshot"], run["validation_snapshot"]
+    registry = _registry(spark)
     clv, churn = sup.load_models(registry, version)
     if clv is None:
+        LOG.warning("No models of run %s in %s; training them. Set %s to keep them.", version, registry, MODEL_REGISTRY)
+        clean = clean_lines(spark, tables_dir)
         train = materialize(sup.labelled_snapshot(clean, train_s, fw, tw, cap=val_s))
         settings = (train_s, val_s, fw, tw)
         clv = _trained(spark, tables_dir, "clv", train, features, settings)
         churn = _trained(spark, tables_dir, "churn", train, features, settings)
-        sup.save_model_run(spark, registry, _run(version, {}, features, train_s, val_s, fw, tw, "rebuilt"), clv, churn)
+        metrics = _evaluated(clean, clv, churn, features, val_s or train_s, fw, tw)
+        sup.save_model_run(spark, registry, _run(version, metrics, features, train_s, val_s, fw, tw, "rebuilt"), clv, churn)
         clv, churn = sup.load_models(registry, version)
-    return sup.score_at(clean, CUTOFF, clv, churn, features, fw)
+    saved = registered_runs(spark, registry).where(F.col("model_version") == version).first()
+    return RunModels(version, tuple(features), fw, registry, {m["name"]: m["value"] for m in saved["metrics"]}, clv, churn)
+
+
+def champion_models(spark: SparkSession, tables_dir: str) -> RunModels:
+    """The models that serve: those of the champion, or ones with the default settings if there is none."""
+    return run_models(spark, tables_dir, sup.champion(model_runs(spark, tables_dir)).first())
+
 
+def champion_scores(spark: SparkSession, tables_dir: str, champion: RunModels) -> DataFrame:
+    """Boosted scores of the customers active at the cutoff."""
+    return sup.score_at(clean_lines(spark, tables_dir), CUTOFF, champion.clv, champion.churn, champion.features, champion.feature_window)
 
-def clv_training_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+
+def gbt_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score customers at the cutoff with the champion's boosted models (see :func:`run_models`)."""
+    return champion_scores(spark, tables_dir, champion_models(spark, tables_dir))
+
+
+def challenger_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest run against the champion: both score the same customers, whose next 90 days are known.
+
+    Each run's models see the features of their own window; customers are those active in both. No
+    rows if there is no champion or it is the newest run itself.
+    """
+    runs = model_runs(spark, tables_dir)
+    champion, newest = sup.champion(runs).first(), runs.orderBy(F.desc("model_version")).first()
+    if champion is None or champion["model_version"] == newest["model_version"]:
+        return spark.createDataFrame([], "metric string, champion_version string, challenger_version string, customers bigint, "
+                                         "champion_value double, challenger_value double, delta double, improved boolean, recommendation string")
+    clean = clean_lines(spark, tables_dir)
+    actual = feat.snapshot_targets(clean, EVALUATION_SNAPSHOT, max(r["feature_window_days"] for r in (champion, newest)), WINDOW_DAYS)
+    judged, scores = [], actual.select("customer_id", "clv_90d", "churn_90d")
+    for name, run in (("champion", champion), ("challenger", newest)):
+        own = run_models(spark, tables_dir, run)
+        judged.append(own)
+        scored = sup.score_at(clean, EVALUATION_SNAPSHOT, own.clv, own.churn, own.features, own.feature_window)
+        scores = scores.join(scored.select("customer_id", F.struct("predicted_clv_90d", "churn_probability").alias(name)), "customer_id")
+    scores = materialize(scores)
+    rows = []
+    for trained_at, (name, own) in enumerate(zip(("champion", "challenger"), judged)):
+        predicted = scores.select("clv_90d", "churn_90d", f"{name}.*")
+        metrics = {**sup.clv_metrics(predicted), **(sup.churn_metrics(predicted) if own.churn is not None else {})}
+        found = [(metric, float(value)) for metric, value in metrics.items() if value is not None]
+        rows.append((own.version, dt.datetime(2000, 1, 1 + trained_at), name == "champion", found))
+    measured = spark.createDataFrame(rows, "model_version string, trained_at timestamp_ntz, promoted boolean, metrics array<struct<name string, value double>>")
+    _, changes = sup.metric_changes(measured)
+    advice = sup.promotion_review(measured).select("model_version", "recommendation")
+    return changes.join(advice, "model_version").select(
+        F.col("name").alias("metric"), "champion_version", F.col("model_version").alias("challenger_version"),
+        F.lit(scores.count()).cast("bigint").alias("customers"), F.col("old").alias("champion_value"), F.col("new").alias("challenger_value"),
+        "delta", "improved", "recommendation",
+    )
+
+
+def clv_training_run(spark: SparkSession, tables_dir: str, holdout: bool = True, boosted: bool = True) -> DataFrame:
     """The whole training flow, writing every output under one run folder.
 
     Ingest (landing table) -> clean -> calibration/holdout split -> RFM -> k-means segments ->
     BG/NBD and Gamma-Gamma fits -> fitted scores -> boosted models and metrics (saved run) ->
     comparison with the registered champion -> recommendations in priority order. Returns one
     row describing the run.
+
+    Boosted models are saved in the folder of ``spark.patronage.modelRegistry``, if it is set, and
+    promoted if they improve on the champion; later sessions then score with them. Without
+    ``boosted`` none are trained; without ``holdout`` all lines count as calibration lines.
     """
     out = run_folder(spark, "training_run")
     landing = ingest_invoice_lines(spark, table_path(tables_dir, "invoice_lines"), f"{out}/landing")
     clean = materialize(clean_lines(spark, tables_dir))
-    split = split_calibration_holdout(clean, CUTOFF, HOLDOUT_END)
-    periods = {r["period"]: r["n"] for r in split.groupBy("period").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if holdout:
+        split = split_calibration_holdout(clean, CUTOFF, HOLDOUT_END)
+        periods = {r["period"]: r["n"] for r in split.groupBy("period").agg(F.count(F.lit(1)).alias("n")).collect()}
+    else:
+        periods = {"calibration": clean.count()}
     rfm = materialize(feat.rfm_features(clean, CUTOFF, upto=CUTOFF))
     segments = seg.kmeans_segments(rfm, k=None, n_init=10, seed=42)
     segments.write.parquet(f"{out}/customer_segments")
@@ -257,12 +348,15 @@ def clv_training_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     gg = btyd.fit_gamma_gamma(summary)
     scores = materialize(btyd.score_customers(summary, bg.params, gg.params, HORIZON_DAYS, ANNUAL_DISCOUNT))
     scores.write.parquet(f"{out}/clv_predictions")
-    version = sup.new_version()
-    registry = f"{out}/model_registry"
-    _, _, metrics = _train_both(spark, tables_dir, registry, version)
-    own = spark.read.parquet(f"{registry}/runs")
-    history = table(spark, tables_dir, "model_runs").select(*own.columns).unionByName(own)
-    decision = sup.promotion_review(history).where(F.col("model_version") == version).first()
+    version, metrics, decision = None, {}, None
+    if boosted:
+        version = sup.new_version()
+        registry = _registry(spark, f"{out}/model_registry")
+        _, _, metrics = _train_both(spark, tables_dir, registry, version)
+        history = with_own_runs(table(spark, tables_dir, "model_runs"), registered_runs(spark, registry))
+        decision = sup.promotion_review(history).where(F.col("model_version") == version).first()
+        if decision["recommendation"] == "promote_new_model":
+            record_decision(spark, registry, version, True)
     recs = write_recommendations(dec.score_and_recommend(scores, table(spark, tables_dir, "action_playbook")),
                                  f"{out}/recommendations")
     row = (

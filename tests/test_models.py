@@ -125,3 +125,20 @@ def test_score_honours_zero_discount_and_one_time_buyers(spark):
     assert s0["a"].clv == 0.0 and s0["a"].churn_probability == 0.0
     assert s0["b"].clv == pytest.approx(s0["b"].predicted_purchases * s0["b"].predicted_monetary)
     assert s1["b"].clv == pytest.approx(s0["b"].clv * 0.99 ** (90 / 365))
+
+
+def test_fits_without_a_finite_optimum_are_tried_with_larger_penalizers(spark):
+    rng = np.random.default_rng(5)
+    regular = []  # made-up customers who all buy every ten days until they leave: no spread of rates, so r grows without end
+    for left in rng.beta(1.0, 3.0, 600):
+        age = int(rng.integers(60, 300))
+        days = min(int(rng.geometric(max(left, 1e-3))), age // 10)
+        regular.append((days, 10.0 * days, float(age), 20.0))
+    table = spark.createDataFrame(regular, "frequency int, recency double, t double, monetary_value double")
+    fit = btyd.fit_bgnbd(table)
+    assert fit.penalizer == 0.001 and fit.params.r < 1000
+    spend = btyd.fit_gamma_gamma(table)  # all spend the same: no finite spread fits best
+    assert spend.penalizer > 0
+    once = spark.createDataFrame([(0, 0.0, float(50 + i)) for i in range(300)], "frequency int, recency double, t double")
+    with pytest.raises(btyd.FitError):
+        btyd.fit_bgnbd(once, retry=[0.01])
