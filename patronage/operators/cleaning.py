@@ -1,13 +1,15 @@
 """Cleaning: missing customers, ID and date normalization, country fill, returns, outliers.
 
-Statistics (mode, mean, standard deviation) are one-row aggregates joined back as broadcast
-scalars, so every step is a scan plus a partial aggregate; nothing is collected to the driver.
-The order of the steps changes the result, so each public cleaner fixes its own order.
+The single steps join their statistics (mode, mean, standard deviation) as one-row aggregates. The two
+cleaners first read theirs off the lines and then clean with constants, so that a job cleans while it
+scans. The order of the steps changes the result, so each cleaner fixes its own order.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -141,32 +143,96 @@ def zscore_filter_joint(df: DataFrame, cols: Sequence[str], threshold: float = 3
     return df.crossJoin(F.broadcast(stats)).where(~drop).drop(*extra)
 
 
-def clean_invoice_lines(lines: DataFrame, threshold: float = 3.0) -> DataFrame:
+@dataclass(frozen=True)
+class CleaningRules:
+    """What cleaning needs to know of the lines as a whole: a few numbers, read off them beforehand.
+
+    With these as constants, cleaning is a filter and a projection of the raw lines. Jobs clean while
+    they scan, read only their columns, and skip files and row groups by the limits; no clean copy of
+    the lines has to be written.
+    """
+
+    country: str | None  # fills missing countries
+    spread: dict[str, tuple[float | None, float | None]]  # mean and standard deviation of a column
+
+
+def _usual(column: str, rules: CleaningRules, threshold: float, closed: bool = False) -> Column:
+    """Whether a value is less than ``threshold`` standard deviations from the mean (``closed``: at most).
+
+    The distance itself can't be compared with the statistics of a file, so its limits, slightly
+    widened, stand beside it.
+    """
+    mean, sd = rules.spread[column]
+    if not sd:
+        return F.lit(True)
+    value = F.col(column)
+    distance = F.abs(value - F.lit(mean)) / F.lit(sd)
+    exact = distance <= threshold if closed else distance < threshold
+    reach = threshold * sd * (1 + 1e-9) + 1e-9 * abs(mean)
+    if not math.isfinite(reach):
+        return exact
+    if column == "quantity":
+        return value.between(math.floor(mean - reach), math.ceil(mean + reach)) & exact
+    return value.between(mean - reach, mean + reach) & exact
+
+
+def _spread(rows: DataFrame, columns: Sequence[str], deviation) -> dict[str, tuple[float | None, float | None]]:
+    found = rows.agg(*(f(c).alias(f"{c} {f.__name__}") for c in columns for f in (F.avg, deviation))).first()
+    return {c: (found[f"{c} avg"], found[f"{c} {deviation.__name__}"]) for c in columns}
+
+
+def _filled_country(rules: CleaningRules, missing: Column) -> Column:
+    return F.when(missing, F.lit(rules.country)).otherwise(F.col("country"))
+
+
+def _purchases(lines: DataFrame) -> DataFrame:
+    require_columns(lines, REQUIRED_COLUMNS)
+    return drop_returns(drop_missing(lines.select(*REQUIRED_COLUMNS), ["customer_id"]))
+
+
+def cleaning_rules(lines: DataFrame, threshold: float = 3.0) -> CleaningRules:
+    """The constants of :func:`clean_invoice_lines`: two passes over three columns of the lines."""
+    purchases = _purchases(lines)
+    country = most_frequent(drop_missing(lines.select(*REQUIRED_COLUMNS), ["customer_id"]), "country").first()["_mode"]
+    rules = CleaningRules(country, _spread(purchases, ["quantity"], F.stddev_samp))
+    survivors = purchases.where(_usual("quantity", rules, threshold))
+    return CleaningRules(country, rules.spread | _spread(survivors, ["unit_price"], F.stddev_samp))
+
+
+def clean_invoice_lines(lines: DataFrame, threshold: float = 3.0, rules: CleaningRules | None = None) -> DataFrame:
     """Training cleaning order: known customers, ID text, country fill, purchases, revenue,
-    then quantity and price outliers by sample z-score. Repeated rows are kept and counted."""
+    then quantity and price outliers by sample z-score. Repeated rows are kept and counted.
+
+    ``rules`` are those of all lines; they are worked out first if none are given."""
+    rules = rules or cleaning_rules(lines, threshold)
+    usual = _purchases(lines).where(_usual("quantity", rules, threshold) & _usual("unit_price", rules, threshold))
+    filled = with_customer_text(usual).withColumn("country", _filled_country(rules, F.col("country").isNull()))
+    return line_revenue(filled).select(*CLEAN_COLUMNS)
+
+
+UNKNOWN_COUNTRY = "Unspecified"
+
+
+def _complete(lines: DataFrame) -> DataFrame:
     require_columns(lines, REQUIRED_COLUMNS)
-    df = lines.select(*REQUIRED_COLUMNS)
-    df = drop_missing(df, ["customer_id"])
-    df = with_customer_text(df)
-    df = impute_mode(df, "country")
-    df = drop_returns(df)
-    df = line_revenue(df)
-    df = zscore_filter(df, ["quantity", "unit_price"], threshold)
-    return df.select(*CLEAN_COLUMNS)
+    return drop_missing(lines.select(*REQUIRED_COLUMNS), list(REQUIRED_COLUMNS))
 
 
-def notebook_clean_lines(lines: DataFrame, threshold: float = 3.0) -> DataFrame:
+def notebook_cleaning_rules(lines: DataFrame) -> CleaningRules:
+    """The constants of :func:`notebook_clean_lines`, over its complete lines, returns included."""
+    complete = _complete(lines)
+    country = most_frequent(complete, "country", exclude=(UNKNOWN_COUNTRY,)).first()["_mode"]
+    return CleaningRules(country, _spread(complete, ["quantity", "unit_price"], F.stddev_pop))
+
+
+def notebook_clean_lines(lines: DataFrame, threshold: float = 3.0, rules: CleaningRules | None = None) -> DataFrame:
     """Analysis cleaning order: complete rows only, ID text, 'Unspecified' country filled,
     joint population z-score outliers dropped (returns included), then purchases and revenue."""
-    require_columns(lines, REQUIRED_COLUMNS)
-    df = lines.select(*REQUIRED_COLUMNS)
-    df = drop_missing(df, list(REQUIRED_COLUMNS))
-    df = with_customer_text(df)
-    df = impute_mode(df, "country", sentinels=("Unspecified",))
-    df = zscore_filter_joint(df, ["quantity", "unit_price"], threshold)
-    df = drop_returns(df)
-    df = line_revenue(df)
-    return df.select(*CLEAN_COLUMNS)
+    rules = rules or notebook_cleaning_rules(lines)
+    usual = _usual("quantity", rules, threshold, closed=True) & _usual("unit_price", rules, threshold, closed=True)
+    purchases = drop_returns(_complete(lines).where(usual))
+    filled = with_customer_text(purchases).withColumn("country", _filled_country(rules, F.col("country") == UNKNOWN_COUNTRY))
+    return line_revenue(filled).select(*CLEAN_COLUMNS)
 
 
 def split_calibration_holdout(clean: DataFrame, calibration_end, holdout_end) -> DataFrame:

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.operators.cleaning import clean_invoice_lines, notebook_clean_lines, observation_window
-from patronage.session import shared
+from patronage.operators.cleaning import clean_invoice_lines, cleaning_rules, notebook_clean_lines, notebook_cleaning_rules, observation_window
+from patronage.session import remembered
 from patronage.sources.invoices import read_invoice_lines
 from patronage.sources.tables import read_table, table_path
 
@@ -22,15 +22,18 @@ def invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean lines (training order), materialized once per session and input version."""
-    return shared(spark, "clean_lines", [table_path(tables_dir, "invoice_lines")],
-                  lambda: clean_invoice_lines(invoice_lines(spark, tables_dir)))
+    """Clean lines (training order), cleaned as they are read; the constants for it are worked out once
+    per session and input version."""
+    lines = invoice_lines(spark, tables_dir)
+    rules = remembered(spark, "cleaning_rules", [table_path(tables_dir, "invoice_lines")], lambda: cleaning_rules(lines))
+    return clean_invoice_lines(lines, rules=rules)
 
 
 def notebook_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines cleaned in the analysis order, materialized once per session and input version."""
-    return shared(spark, "notebook_lines", [table_path(tables_dir, "invoice_lines")],
-                  lambda: notebook_clean_lines(invoice_lines(spark, tables_dir)))
+    """Lines cleaned in the analysis order, likewise."""
+    lines = invoice_lines(spark, tables_dir)
+    rules = remembered(spark, "notebook_cleaning_rules", [table_path(tables_dir, "invoice_lines")], lambda: notebook_cleaning_rules(lines))
+    return notebook_clean_lines(lines, rules=rules)
 
 
 def window_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -80,15 +80,18 @@ def input_signature(spark: SparkSession, paths) -> tuple:
     return tuple(out)
 
 
-def shared(spark: SparkSession, name: str, inputs, build):
-    """A table that many jobs start from, built once per session and input version.
+def remembered(spark: SparkSession, name: str, inputs, build):
+    """``build()``, called once per session and input version.
 
-    ``build()`` returns the DataFrame; it is checkpointed under spark.checkpoint.dir and reused
-    while the input files (``inputs``: paths) keep their size and modification time.
+    The result is reused while the input files (``inputs``: paths) keep their size and modification time.
     """
     key = (spark.sparkContext.applicationId, name, input_signature(spark, inputs))
-    df = _SHARED.get(key)
-    if df is None:
-        df = materialize(build())
-        _SHARED[key] = df
-    return df
+    if key not in _SHARED:
+        _SHARED[key] = build()
+    return _SHARED[key]
+
+
+def shared(spark: SparkSession, name: str, inputs, build):
+    """A table that many jobs start from, written under spark.checkpoint.dir once per session and
+    input version. ``build()`` returns the DataFrame."""
+    return remembered(spark, name, inputs, lambda: materialize(build()))

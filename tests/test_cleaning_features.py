@@ -185,3 +185,17 @@ def test_strict_typing_fails_without_ansi_too(spark):
         assert normalize_types(df, strict=False).first().invoice_date is None
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def test_cleaning_filters_reach_the_scan(spark, sf_dir):
+    lines = spark.read.parquet(f"{sf_dir}/invoice_lines.parquet")
+    rules = cl.cleaning_rules(lines)
+    clean = cl.clean_invoice_lines(lines, rules=rules)
+    steps = cl.zscore_filter(cl.line_revenue(cl.drop_returns(cl.impute_mode(cl.with_customer_text(cl.drop_missing(lines, ["customer_id"]))))), ["quantity", "unit_price"])
+    assert clean.count() == steps.count() and clean.exceptAll(steps.select(*clean.columns)).count() == 0
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")  # or the plan's text is cut
+    plan = clean.select("customer_id", "total_sales")._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    pushed = plan[plan.index("PushedFilters") : plan.index("ReadSchema")]
+    assert "LessThanOrEqual(quantity" in pushed and "LessThanOrEqual(unit_price" in pushed and "IsNotNull(customer_id)" in pushed
+    assert "country" not in plan[plan.index("ReadSchema") :] and "Join" not in plan and "Exchange" not in plan
