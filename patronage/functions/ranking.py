@@ -4,18 +4,11 @@ Spark's ``percentile``/``median`` aggregates keep every distinct value of a grou
 and an unpartitioned window (``percent_rank`` over the whole table) moves every row into one
 partition. Both break on customer-sized tables at scale. The helpers here instead:
 
-1. count rows per distinct value (a partially aggregated shuffle);
-2. cut the value range into buckets of about equal size using approximate quantile edges
-   (one small driver action that returns at most ``buckets`` numbers);
-3. run the cumulative sum inside each bucket (a window partitioned by bucket, so work is spread
-   evenly), and add per-bucket offsets computed from a table of at most groups x buckets rows.
-
-The results are exact: the buckets only decide how work is split, never what is counted.
-
-When the table of distinct values is small (at most ``SMALL_DISTINCT`` rows, or the session
-setting ``spark.patronage.exactRank.maxLocalValues``, checked by counting it after it is
-written), the bucketing is skipped: a window per group over at most that many
-rows, or Spark's exact ``percentile`` with value frequencies, is cheaper and stays bounded.
+1. count rows per distinct value (a partially aggregated shuffle), so ties cost nothing;
+2. write these counts range-partitioned by value, each row with the number of its partition;
+3. run the cumulative sum inside each partition and add the totals of the partitions before it.
+
+Tables of any size take this one way; how the values are cut into ranges never changes a result.
 """
 
 from __future__ import annotations
@@ -26,56 +19,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.session import materialize
-from patronage.sources.lookups import bounded_broadcast
-
-DEFAULT_BUCKETS = 64
-SMALL_DISTINCT = 1_000_000
-SMALL_DISTINCT_CONF = "spark.patronage.exactRank.maxLocalValues"
-BROADCAST_ROWS = 100_000
-
-
-def _small_limit(df: DataFrame, small: int | None) -> int:
-    """The bound for the local path: the argument, else the session setting, else the default."""
-    if small is not None:
-        return int(small)
-    return int(df.sparkSession.conf.get(SMALL_DISTINCT_CONF, str(SMALL_DISTINCT)))
 
+TIED_SHARE = 1000  # a value that one row in this many has is matched apart from the others
 
-def _bucket_expr(key: Column, edges: Sequence[float]) -> Column:
-    """A balanced CASE tree (log2(len(edges)) comparisons) giving the bucket of ``key``."""
 
-    def build(lo: int, hi: int) -> Column:
-        # buckets lo..hi; bucket i holds edges[i-1] <= key < edges[i]
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(key < F.lit(edges[mid - 1]), build(lo, mid - 1)).otherwise(build(mid, hi))
-
-    return build(0, len(edges))
-
-
-def _edges(df: DataFrame, key: str, buckets: int) -> list[float]:
-    if buckets <= 1:
-        return []
-    probs = [i / buckets for i in range(1, buckets)]
-    found = df.approxQuantile(key, probs, 1.0 / (4 * buckets))
-    return sorted({float(e) for e in found if e is not None})
-
-
-def _value_counts(df: DataFrame, value, measures: dict[str, Column], group_cols: list[str],
-                  descending: bool) -> tuple[DataFrame, int]:
-    """Written table of (groups, value, sort key, count, measure sums) and its row count."""
-    val = F.col(value) if isinstance(value, str) else value
-    base = df.select(*group_cols, val.cast("double").alias("value"), *[
-        m.cast("bigint").alias(name) for name, m in measures.items()
-    ]).where(F.col("value").isNotNull() & ~F.isnan("value"))
-    key = -F.col("value") if descending else F.col("value")
-    vc = materialize(
-        base.withColumn("_key", key).groupBy(*group_cols, "value", "_key").agg(
-            F.count(F.lit(1)).alias("cnt"), *[F.sum(n).alias(n) for n in measures]
-        )
-    )
-    return vc, vc.count()
+def _same(groups: Sequence[str], left: str, right: str) -> Column:
+    """Whether rows of two aliased tables belong to the same group, null being a group as well."""
+    condition = F.lit(True)
+    for group in groups:
+        condition = condition & F.col(f"{left}.{group}").eqNullSafe(F.col(f"{right}.{group}"))
+    return condition
 
 
 def cumulative_counts(
@@ -84,134 +37,82 @@ def cumulative_counts(
     measures: dict[str, Column] | None = None,
     group_cols: Sequence[str] = (),
     descending: bool = False,
-    buckets: int = DEFAULT_BUCKETS,
-    small: int | None = None,
+    ranges: int | None = None,
 ) -> DataFrame:
-    """One row per group and distinct non-null value, in value order within each group.
+    """One row per group and distinct non-null value.
 
     Columns: the group columns, ``value``, ``cnt`` (rows with that value) and for each extra
     integer measure ``m`` its sum ``m``; ``cnt_before``/``m_before`` = totals over all values
     strictly earlier in the order (ascending, or descending when asked); ``cnt_total``/
     ``m_total`` = group totals. Measures must be integer-valued so that totals are exact.
-    ``group_cols`` must have few distinct values (their totals table is broadcast).
+    ``ranges`` fixes the number of value ranges; Spark chooses it by the size of the data otherwise.
     """
     measures = dict(measures or {})
-    group_cols = list(group_cols)
-    vc, n = _value_counts(df, value, measures, group_cols, descending)
-    return _cumulate(vc, n, ["cnt", *measures.keys()], group_cols, buckets, _small_limit(df, small))
-
-
-def _cumulate(vc: DataFrame, n: int, names: list[str], group_cols: list[str], buckets: int,
-              small: int) -> DataFrame:
-    """Running totals over a written distinct-value table of ``n`` rows (see cumulative_counts)."""
-    if n <= small:
-        # at most ``small`` rows in all: one ordered window per group is bounded
-        before = Window.partitionBy(*group_cols).orderBy("_key").rowsBetween(Window.unboundedPreceding, -1)
-        whole = Window.partitionBy(*group_cols)
-        cols = [*group_cols, "value"]
-        for m in names:
-            cols += [F.col(m), F.coalesce(F.sum(m).over(before), F.lit(0)).alias(f"{m}_before"),
-                     F.sum(m).over(whole).alias(f"{m}_total")]
-        return vc.select(*cols)
-    edges = _edges(vc, "_key", buckets)
-    vc = vc.withColumn("_bucket", _bucket_expr(F.col("_key"), edges))
-    w_in = Window.partitionBy(*group_cols, "_bucket").orderBy("_key").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    for m in names:
-        vc = vc.withColumn(f"_{m}_in", F.coalesce(F.sum(m).over(w_in), F.lit(0)))
-    totals = vc.groupBy(*group_cols, "_bucket").agg(*[F.sum(m).alias(f"_{m}_b") for m in names])
-    w_b = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1
+    groups, names = list(group_cols), ["cnt", *measures]
+    val = F.col(value) if isinstance(value, str) else value
+    rows = df.select(*groups, val.cast("double").alias("value"), *[m.cast("bigint").alias(name) for name, m in measures.items()])
+    key = -F.col("value") if descending else F.col("value")
+    counts = rows.where(F.col("value").isNotNull() & ~F.isnan("value")).groupBy(*groups, "value").agg(
+        F.count(F.lit(1)).alias("cnt"), *[F.sum(name).alias(name) for name in measures]
+    ).withColumn("_key", key)
+    ranged = counts.repartitionByRange(ranges, "_key") if ranges else counts.repartitionByRange("_key")
+    counts = materialize(ranged.withColumn("_range", F.spark_partition_id()))
+
+    earlier = Window.partitionBy(*groups, "_range").orderBy("_key").rowsBetween(Window.unboundedPreceding, -1)
+    inside = counts.select("*", *[F.coalesce(F.sum(m).over(earlier), F.lit(0)).alias(f"_{m}_in") for m in names])
+    totals = counts.groupBy(*groups, "_range").agg(*[F.sum(m).alias(m) for m in names])
+    # as many rows as groups and ranges: each window here holds the ranges of one group
+    ranges_before = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        *groups, "_range", *[F.coalesce(F.sum(m).over(ranges_before), F.lit(0)).alias(f"_{m}_off") for m in names],
+        *[F.sum(m).over(Window.partitionBy(*groups)).alias(f"{m}_total") for m in names],
     )
-    w_all = Window.partitionBy(*group_cols)
-    for m in names:
-        totals = totals.withColumn(
-            f"_{m}_off", F.coalesce(F.sum(f"_{m}_b").over(w_b), F.lit(0))
-        ).withColumn(f"{m}_total", F.sum(f"_{m}_b").over(w_all))
-    # groups x buckets rows: broadcast only after checking that size
-    out = vc.join(bounded_broadcast(totals, BROADCAST_ROWS), [*group_cols, "_bucket"])
-    cols = [*group_cols, "value"]
+    joined = inside.alias("i").join(offsets.alias("o"), (F.col("i._range") == F.col("o._range")) & _same(groups, "i", "o"))
+    cols = [F.col(f"i.{g}") for g in groups] + [F.col("value")]
     for m in names:
-        cols += [
-            F.col(m),
-            (F.col(f"_{m}_off") + F.col(f"_{m}_in")).alias(f"{m}_before"),
-            F.col(f"{m}_total"),
-        ]
-    return out.select(*cols)
+        cols += [F.col(m), (F.col(f"_{m}_off") + F.col(f"_{m}_in")).alias(f"{m}_before"), F.col(f"{m}_total")]
+    return joined.select(*cols)
 
 
-def average_rank_pct(
-    df: DataFrame, key_col: str, value: str, out_col: str, buckets: int = DEFAULT_BUCKETS,
-    small: int | None = None,
-) -> DataFrame:
+def average_rank_pct(df: DataFrame, key_col: str, value: str, out_col: str, ranges: int | None = None) -> DataFrame:
     """Adds ``out_col`` = (1-based average rank of ``value`` among ties) / non-null count.
 
-    Null values get a null rank. ``key_col`` identifies rows of ``df`` (it is not used for the
-    rank, only to keep the result a per-row column). Ties share the mean of their positions.
+    Null values get a null rank; ties share the mean of their positions. At most TIED_SHARE values can
+    each have one row in TIED_SHARE or more. Their ranks are broadcast, and in the join that finds all
+    other ranks their rows are spread by ``key_col``, so no task gets all rows of a popular value.
     """
-    cum = cumulative_counts(df, value, buckets=buckets, small=small)
-    ranks = cum.select(
-        F.col("value").alias("_rv"),
-        ((F.col("cnt_before") + (F.col("cnt") + F.lit(1)) / F.lit(2.0)) / F.col("cnt_total")).alias(
-            out_col
-        ),
-    )
-    return df.join(ranks, F.col(value).cast("double") == F.col("_rv"), "left").drop("_rv")
-
-
-def exact_percentiles(
-    df: DataFrame,
-    value: str | Column,
-    probs: Sequence[float],
-    group_cols: Sequence[str] = (),
-    buckets: int = DEFAULT_BUCKETS,
-    small: int | None = None,
-) -> DataFrame:
+    cum = cumulative_counts(df, value, ranges=ranges)
+    rank = (F.col("cnt_before") + (F.col("cnt") + F.lit(1)) / F.lit(2.0)) / F.col("cnt_total")
+    popular = F.col("cnt") * TIED_SHARE >= F.col("cnt_total")
+    tied = cum.where(popular).select(F.col("value").alias("_tv"), rank.alias("_tied"))
+    others = cum.where(~popular).select(F.col("value").alias("_rv"), rank.alias("_rank"), F.lit(0).alias("_rs"))
+    own = F.col(value).cast("double")
+    spread = F.when(F.col("_tied").isNull() & own.isNotNull(), 0).otherwise(1 + F.pmod(F.hash(key_col), F.lit(TIED_SHARE)))
+    marked = df.join(F.broadcast(tied), own == F.col("_tv"), "left").withColumn("_spread", spread)
+    ranked = marked.join(others, (own == F.col("_rv")) & (F.col("_spread") == F.col("_rs")), "left")
+    return ranked.withColumn(out_col, F.coalesce("_tied", "_rank")).drop("_tv", "_tied", "_spread", "_rv", "_rank", "_rs")
+
+
+def exact_percentiles(df: DataFrame, value: str | Column, probs: Sequence[float], group_cols: Sequence[str] = (), ranges: int | None = None) -> DataFrame:
     """Linear-interpolation percentiles (numpy ``linear``, SQL ``percentile_cont``), exactly.
 
     Returns one row per group and probability: group columns, ``p`` and ``q``. Position
     ``p * (n - 1)`` counts from 0 over the non-null values; the result interpolates between the
     order statistics at the floor and ceiling of that position. Groups with no values are absent.
     """
-    group_cols = list(group_cols)
-    spark = df.sparkSession
-    vc, n = _value_counts(df, value, {}, group_cols, False)
-    small = _small_limit(df, small)
-    if n <= small:
-        # at most ``small`` distinct values in all: the exact aggregate's value map is bounded
-        arr = F.array(*[F.lit(float(p)) for p in probs])
-        agg = vc.groupBy(*group_cols).agg(F.percentile(F.col("value"), arr, F.col("cnt")).alias("_q"))
-        return agg.select(*group_cols, F.inline(F.arrays_zip(arr.alias("p"), F.col("_q").alias("q"))))
-    cum = _cumulate(vc, n, ["cnt"], group_cols, buckets, small=-1)
-    p_df = spark.createDataFrame([(float(p),) for p in probs], "p double")
-    totals = cum.select(*group_cols, "cnt_total").distinct()
-    targets = (
-        totals.crossJoin(F.broadcast(p_df))
-        .withColumn("_pos", F.col("p") * (F.col("cnt_total") - F.lit(1)))
-        .withColumn("_lo", F.floor("_pos"))
-        .withColumn("_hi", F.ceil("_pos"))
-        .withColumn("_idx", F.explode(F.array_distinct(F.array("_lo", "_hi"))))
-    )
-    cond = (F.col("_idx") >= F.col("cnt_before")) & (F.col("_idx") < F.col("cnt_before") + F.col("cnt"))
-    for g in group_cols:
-        cond = cond & F.col(f"t.{g}").eqNullSafe(F.col(f"c.{g}"))
-    # targets hold groups x probabilities x 2 rows: broadcast only after checking that size
-    hit = cum.alias("c").join(bounded_broadcast(targets, BROADCAST_ROWS).alias("t"), cond).select(
-        *[F.col(f"t.{g}").alias(g) for g in group_cols],
-        "t.p",
-        "t._pos",
-        "t._lo",
-        "t._hi",
-        "t._idx",
-        F.col("c.value").alias("_v"),
-    )
-    res = hit.groupBy(*group_cols, "p", "_pos", "_lo", "_hi").agg(
-        F.max(F.when(F.col("_idx") == F.col("_lo"), F.col("_v"))).alias("_vlo"),
-        F.max(F.when(F.col("_idx") == F.col("_hi"), F.col("_v"))).alias("_vhi"),
+    cum = cumulative_counts(df, value, group_cols=group_cols, ranges=ranges)
+
+    def holds(place: Column) -> Column:
+        return (place >= F.col("cnt_before")) & (place < F.col("cnt_before") + F.col("cnt"))
+
+    # every value knows which positions it covers, so the few that are asked for need no join
+    places = F.array(*[F.struct(F.lit(float(p)).alias("p"), (F.lit(float(p)) * (F.col("cnt_total") - 1)).alias("at")) for p in probs])
+    asked = F.filter(places, lambda place: holds(F.floor(place["at"])) | holds(F.ceil(place["at"])))
+    found = cum.select(*group_cols, "value", "cnt", "cnt_before", F.inline(asked))
+    ends = found.groupBy(*group_cols, "p", "at").agg(
+        F.max(F.when(holds(F.floor("at")), F.col("value"))).alias("low"), F.max(F.when(holds(F.ceil("at")), F.col("value"))).alias("high")
     )
-    q = F.col("_vlo") + (F.col("_pos") - F.col("_lo")) * (F.col("_vhi") - F.col("_vlo"))
-    return res.select(*group_cols, "p", q.alias("q"))
+    return ends.select(*group_cols, "p", (F.col("low") + (F.col("at") - F.floor("at")) * (F.col("high") - F.col("low"))).alias("q"))
 
 
 def percentile_row(df: DataFrame, value: str | Column, probs: Sequence[float], prefix: str = "q") -> DataFrame:

@@ -4,37 +4,37 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from patronage.functions.ranking import SMALL_DISTINCT, average_rank_pct, cumulative_counts, exact_percentiles
+from patronage.functions.ranking import average_rank_pct, cumulative_counts, exact_percentiles
 from patronage.operators import decisioning as dec
 from patronage.operators import reports as rep
 from patronage.operators.evaluation import classification_metrics
 
 
-@pytest.mark.parametrize("small", [SMALL_DISTINCT, -1], ids=["bounded", "bucketed"])
-def test_average_tie_rank(spark, small):
+@pytest.mark.parametrize("ranges", [None, 7])
+def test_average_tie_rank(spark, ranges):
     df = spark.createDataFrame([(str(i), float(v)) for i, v in enumerate([1, 2, 2, 3])], "k string, v double")
-    out = {r.k: r.pct for r in average_rank_pct(df, "k", "v", "pct", buckets=3, small=small).collect()}
+    out = {r.k: r.pct for r in average_rank_pct(df, "k", "v", "pct", ranges=ranges).collect()}
     assert [out[k] for k in "0123"] == [0.25, 0.625, 0.625, 1.0]
 
 
-@pytest.mark.parametrize("small", [SMALL_DISTINCT, -1], ids=["bounded", "bucketed"])
-def test_exact_percentiles_match_numpy_with_ties_and_groups(spark, small):
+@pytest.mark.parametrize("ranges", [None, 7])
+def test_exact_percentiles_match_numpy_with_ties_and_groups(spark, ranges):
     rng = np.random.default_rng(7)
     rows = [(str(g), float(v)) for g in range(3) for v in rng.integers(0, 40, size=200 + 37 * g)]
     rows += [("3", 5.0)]  # a group with a single value
     df = spark.createDataFrame(rows, "g string, v double")
     probs = [0.0, 0.1, 0.25, 0.5, 0.8, 1.0]
-    got = {(r.g, r.p): r.q for r in exact_percentiles(df, "v", probs, group_cols=["g"], buckets=8, small=small).collect()}
+    got = {(r.g, r.p): r.q for r in exact_percentiles(df, "v", probs, group_cols=["g"], ranges=ranges).collect()}
     for g in "0123":
         vals = np.array([v for k, v in rows if k == g])
         for p in probs:
             assert got[(g, p)] == pytest.approx(float(np.quantile(vals, p)), abs=1e-9)
 
 
-@pytest.mark.parametrize("small", [SMALL_DISTINCT, -1], ids=["bounded", "bucketed"])
-def test_cumulative_counts_descending(spark, small):
+@pytest.mark.parametrize("ranges", [None, 7])
+def test_cumulative_counts_descending(spark, ranges):
     df = spark.createDataFrame([(float(v), lab) for v, lab in [(3, 1), (1, 0), (2, 1), (2, 0), (5, 1)]], "v double, y int")
-    cum = {r.value: r for r in cumulative_counts(df, "v", {"pos": F.col("y")}, descending=True, buckets=3, small=small).collect()}
+    cum = {r.value: r for r in cumulative_counts(df, "v", {"pos": F.col("y")}, descending=True, ranges=ranges).collect()}
     assert cum[5.0].cnt_before == 0 and cum[3.0].cnt_before == 1 and cum[2.0].cnt_before == 2
     assert cum[1.0].pos_before == 3 and cum[1.0].cnt_total == 5
 
@@ -133,28 +133,23 @@ def test_hot_value_holding_a_third_of_rows(spark):
     vals = np.concatenate([np.zeros(1000), rng.normal(50, 20, size=2000).round(2)])
     df = spark.createDataFrame([(str(i), float(v)) for i, v in enumerate(vals)], "k string, v double")
     probs = [0.1, 0.33, 0.5, 0.9]
-    got = {r.p: r.q for r in exact_percentiles(df, "v", probs, buckets=16, small=-1).collect()}
+    got = {r.p: r.q for r in exact_percentiles(df, "v", probs, ranges=16).collect()}
     for p in probs:
         assert got[p] == pytest.approx(float(np.quantile(vals, p)), abs=1e-9)
-    ranks = {r.k: r.pct for r in average_rank_pct(df, "k", "v", "pct", buckets=16, small=-1).collect()}
+    ranks = {r.k: r.pct for r in average_rank_pct(df, "k", "v", "pct", ranges=16).collect()}
     for i in (0, 1500, 2999):
         ties = vals == vals[i]
         want = (np.sum(vals < vals[i]) + (ties.sum() + 1) / 2) / len(vals)
         assert ranks[str(i)] == pytest.approx(want, abs=1e-12)
 
 
-def test_local_path_bound_is_a_session_setting(spark):
-    from patronage.functions import ranking
-
-    df = spark.createDataFrame([(float(v),) for v in [3, 1, 2, 2, 9]], "v double")
-    spark.conf.set(ranking.SMALL_DISTINCT_CONF, "2")
-    try:
-        assert ranking._small_limit(df, None) == 2
-        got = {r.p: r.q for r in exact_percentiles(df, "v", [0.5, 0.75], buckets=2).collect()}
-        assert got == {0.5: 2.0, 0.75: 3.0}
-    finally:
-        spark.conf.unset(ranking.SMALL_DISTINCT_CONF)
-    assert ranking._small_limit(df, None) == ranking.SMALL_DISTINCT
+def test_percentiles_of_a_null_group_and_of_no_rows(spark):
+    df = spark.createDataFrame([(None, 1.0), (None, 3.0), ("a", 7.0), ("b", None)], "g string, v double")
+    got = {r.g: r.q for r in exact_percentiles(df, "v", [0.5], group_cols=["g"]).collect()}
+    assert got == {None: 2.0, "a": 7.0}
+    assert exact_percentiles(df.limit(0), "v", [0.5]).count() == 0
+    ranked = average_rank_pct(df, "g", "v", "pct")
+    assert sorted((r.v or 0, r.pct) for r in ranked.collect()) == [(0, None), (1.0, pytest.approx(1 / 3)), (3.0, pytest.approx(2 / 3)), (7.0, 1.0)]
 
 
 def test_customers_stay_without_default_actions(spark):
