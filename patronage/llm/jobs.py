@@ -19,7 +19,7 @@ from patronage.llm.language_id import language_prediction, train_languages
 from patronage.llm.licence_scan import licence_matches
 from patronage.llm.line_dedup import drop_repeated_passages
 from patronage.llm.packing import pack_pieces, tokenize_pieces
-from patronage.llm.pseudonyms import pseudonymized
+from patronage.llm.pseudonyms import pseudonymized, with_secret
 from patronage.llm.sharding import interleaved_shards
 from patronage.llm.simhash import near_duplicate_groups
 from patronage.llm.toxicity import toxicity_score, train_toxicity
@@ -31,7 +31,7 @@ SEQUENCE_TOKENS = 4096
 SHARDS = 40
 URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
 LEAST_COVERAGE = 0.8  # share of a licence notice that must be found to name it
-PSEUDONYM_KEY = "spark.patronage.pseudonymKey"  # session setting with the secret key
+PSEUDONYM_SECRET = "spark.patronage.pseudonymSecret"  # session setting with the key; Spark hides settings of such names
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -117,12 +117,13 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def private_data_pseudonyms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents with personal data replaced by pseudonyms.
 
-    The secret key comes from the session setting ``spark.patronage.pseudonymKey``. Without one a
+    The secret key comes from the session setting ``spark.patronage.pseudonymSecret``. Without one a
     key is drawn for this run, so its pseudonyms agree among its documents but with no other run.
     """
-    key = spark.conf.get(PSEUDONYM_KEY, None) or secrets.token_hex(32)
-    documents = _table(spark, tables_dir, "documents")
-    return documents.withColumn("p", pseudonymized(F.col("text"), key)).select("doc_id", "p.text", "lang", "source", F.col("p.n_private"))
+    secret = spark.conf.get(PSEUDONYM_SECRET, None) or secrets.token_hex(32)
+    documents = with_secret(_table(spark, tables_dir, "documents").select("doc_id", "text", "lang", "source"), secret)
+    replaced = documents.withColumn("p", pseudonymized(F.col("text"), F.col("secret")))
+    return replaced.select("doc_id", "p.text", "lang", "source", "p.n_private")
 
 
 def passage_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -67,9 +67,12 @@ class WordwiseTokenizer:
 
 
 def _stem(word: str) -> tuple[str, str]:
-    """A word as letters and closing marks, if it is that, so that both are tokenized only once."""
+    """A word as letters and closing marks, if it is that, so that both are tokenized only once.
+
+    Some letters become a letter and a mark when lower-cased; such a mark would join the closing ones.
+    """
     stem = word.rstrip(".,;:!?")
-    return (stem, word[len(stem) :]) if stem.isalpha() else (word, "")
+    return (stem, word[len(stem) :]) if stem.isalpha() and stem.lower().isalpha() else (word, "")
 
 
 @lru_cache(maxsize=1)

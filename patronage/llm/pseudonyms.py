@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from itertools import product
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 8
@@ -25,7 +25,7 @@ PRIVATE = "|".join(
         r"(?<![\w+])(?:\+\d{1,3}[ -]?)?\(\d{2,5}\)[ -]?\d{3,4}[ -]?\d{3,4}(?!\d)",  # phone with area in brackets
         r"(?<![\w+])\+(?=(?:[ ./-]?(?:\(0\) ?)?\d){7})\d{1,15}(?:[ -]?\(0\))?(?:[ ./-]?\d{1,8})?(?:[ ./-]\d{2,8}){0,5}(?!\d)",  # international phone
         r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\w|\.\d)",  # network address
-        r"(?<![\w/.-])(?:\d{4}-\d{2}-\d{2}|\d{1,2}(?:/\d{1,2}/|\.\d{1,2}\.|-\d{1,2}-)\d{4})(?![\w/-]|\.\d)",  # date
+        r"(?<![\w/.-])(?:\d{4}-\d{2}-\d{2}(?=T\d{2}:\d{2})|(?:\d{4}-\d{2}-\d{2}|\d{4}/\d{2}/\d{2}|\d{1,2}(?:/\d{1,2}/|\.\d{1,2}\.|-\d{1,2}-)\d{4})(?![\w/-]|\.\d))",  # date
         r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",  # social security number
         r"(?<![\w+./-])(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}(?![\w-])",  # phone in groups of 3, 3 and 4
         r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])",  # payment card
@@ -63,7 +63,7 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def _permuted(digits: Column, bases: Column, key: str, reverse: bool) -> Column:
+def _permuted(digits: Column, bases: Column, key: Column, reverse: bool) -> Column:
     """Feistel permutation of a row of digits, each below its own base.
 
     In turn, the digits of one half are shifted by numbers drawn from the key and the other half.
@@ -73,7 +73,7 @@ def _permuted(digits: Column, bases: Column, key: str, reverse: bool) -> Column:
     def turn(state: Column, number: Column) -> Column:
         first = number % 2 == 0
         other = F.filter(state, lambda _, i: (i >= middle) == first)
-        seed = F.sha2(F.concat_ws(",", F.lit(key), number.cast("string"), other.cast("array<string>")), 256)
+        seed = F.sha2(F.concat_ws(",", key, number.cast("string"), other.cast("array<string>")), 256)
 
         def shifted(drawn: Column, digit: Column, i: Column) -> Column:
             draw = F.conv(F.substring(F.sha2(F.concat(drawn, i.cast("string")), 256), 1, 8), 16, 10).cast("long")
@@ -86,7 +86,7 @@ def _permuted(digits: Column, bases: Column, key: str, reverse: bool) -> Column:
     return F.aggregate(F.reverse(rounds) if reverse else rounds, digits, turn)
 
 
-def _characters(value: Column, key: str, reverse: bool) -> Column:
+def _characters(value: Column, key: Column, reverse: bool) -> Column:
     """Permute digits among digits and letters among letters of their case; other marks stay."""
 
     def first_of_kind(code: Column) -> Column:
@@ -108,7 +108,7 @@ def _luhn(number: Column) -> Column:
     return F.aggregate(worth, F.lit(0), lambda total, d: total + d)
 
 
-def _date(value: Column, pattern: str, key: str, reverse: bool) -> Column:
+def _date(value: Column, pattern: str, key: Column, reverse: bool) -> Column:
     """The pseudonym of a date; null if it isn't in the calendar or out of range."""
     start = F.lit(FIRST_DAY).cast("date")
     day = F.date_diff(F.try_to_date(value, pattern), start)
@@ -117,7 +117,7 @@ def _date(value: Column, pattern: str, key: str, reverse: bool) -> Column:
     return F.when(day.between(0, 65535), shown)
 
 
-def _written_date(value: Column, key: str, reverse: bool) -> Column:
+def _written_date(value: Column, key: Column, reverse: bool) -> Column:
     """The pseudonym of a date that ends with the year, in the same style and with a year of the
     same length; null if it isn't in the calendar or not of 1920 to 2099."""
     mark = F.regexp_extract(value, "[./-]", 0)
@@ -139,7 +139,7 @@ def _written_date(value: Column, key: str, reverse: bool) -> Column:
     return F.when(years.between(0, 179) & days.isNotNull(), _let(days, shown))
 
 
-def pseudonym(value: Column, key: str, reverse: bool = False) -> Column:
+def pseudonym(value: Column, key: Column, reverse: bool = False) -> Column:
     """The pseudonym of one match of ``PRIVATE``; the value itself if it isn't valid.
 
     Mail domains stay, and so do the country codes and leading zeros of phone numbers.
@@ -160,6 +160,7 @@ def pseudonym(value: Column, key: str, reverse: bool = False) -> Column:
         .when(value.rlike(r"^[+(]"), phone(COUNTRY))
         .when(value.rlike(r"^(?:\d{1,3}\.){3}\d{1,3}$"), F.when(F.forall(octets, lambda o: o < 256), address))
         .when(value.rlike(r"^\d{4}-\d\d-\d\d$"), _date(value, "yyyy-MM-dd", key, reverse))
+        .when(value.rlike(r"^\d{4}/\d\d/\d\d$"), _date(value, "yyyy/MM/dd", key, reverse))
         .when(value.rlike(r"^\d{1,2}[./-]\d{1,2}[./-]\d{4}$"), _written_date(value, key, reverse))
         .when(value.rlike(r"^\d{3}-\d\d-\d{4}$"), _characters(value, key, reverse))
         .when(value.rlike(r"^(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}$"), phone(r"^1[ .-]"))
@@ -169,9 +170,18 @@ def pseudonym(value: Column, key: str, reverse: bool = False) -> Column:
     )
 
 
-def pseudonymized(text: Column, key: str, reverse: bool = False) -> Column:
+def with_secret(rows: DataFrame, secret: str, name: str = "secret") -> DataFrame:
+    """``rows`` with a column that holds the secret key, joined as a table of one row.
+
+    Plans, and with them logs, name the column but never show what it holds.
+    """
+    return rows.crossJoin(F.broadcast(rows.sparkSession.createDataFrame([(secret,)], f"`{name}` string")))
+
+
+def pseudonymized(text: Column, key: Column, reverse: bool = False) -> Column:
     """A struct of the text with all personal data replaced, and n_private, how many there were.
 
+    ``key`` should be a column (see :func:`with_secret`), as literals are shown in plans and logs.
     ``reverse`` gives back the original from a text made with the same key. A null text stays
     null with n_private 0; texts without personal data stay as they are.
     """

@@ -146,7 +146,9 @@ def test_best_two_fit_fills_sequences():
 
 def test_pieces_hold_the_tokenizers_ids(spark, sf_dir):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    odd = [None, "", "It's \u00c9T\u00c9, na\u00efve!! \u4e2d\u6587 \u0130x \u03a3\u03a3 a\u0301b 12.5\u2028x", "<|endoftext|>", "long " * 300]
+    odd = [None, "", "It's \u00c9T\u00c9, na\u00efve!! \u4e2d\u6587 \u0130x \u03a3\u03a3 a\u0301b 12.5\u2028x", "<|endoftext|>", "long " * 300, "\u0130, x\u0130. \u0130stanbul! \u0130"]
+    rng = random.Random(4)
+    odd += ["".join(rng.choices("\u0130\u00dfaZ\u0301 ,.!?\u01c5\ufb01", k=200)) for _ in range(5)]
     texts = odd + [r.text for r in spark.read.parquet(os.path.join(sf_dir, "documents.parquet")).limit(60).collect()]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, length int")
     packed = pack_pieces(materialize(tokenize_pieces(docs, file, 256)), 256).collect()

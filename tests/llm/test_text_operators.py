@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from patronage.llm.decontamination import benchmark_hits
 from patronage.llm.language_id import fit_languages, language_prediction, train_languages
+from patronage.llm import jobs
 from patronage.llm.licence_notices import NOTICES, PHRASES
 from patronage.llm.licence_scan import NoticeAutomaton, licence_matches
-from patronage.llm.pseudonyms import pseudonymized
+from patronage.llm.pseudonyms import pseudonymized, with_secret
 from patronage.llm.syncmers import anchor_fingerprint, fingerprint_text, likeness, syncmer_anchors
 from patronage.llm.toxicity import fit_toxicity, toxicity_score, train_toxicity
 from patronage.llm.words import plain_words
@@ -142,8 +143,8 @@ def test_pseudonyms_keep_format_link_values_and_reverse(spark):
     )
     clean = "Order 1234567812345678 of 2023-02-30 from 999.1.1.1 costs 12.50"
     rows = [(t,) for t in [text, clean, *ODD_TEXTS, "again 97.51.17.173"]]
-    once = spark.createDataFrame(rows, "text string").select("text", pseudonymized(F.col("text"), "key").alias("p"))
-    got = once.select("text", F.col("p.text").alias("new"), "p.n_private", pseudonymized(F.col("p.text"), "key", True)["text"].alias("back")).collect()
+    once = spark.createDataFrame(rows, "text string").select("text", pseudonymized(F.col("text"), F.lit("key")).alias("p"))
+    got = once.select("text", F.col("p.text").alias("new"), "p.n_private", pseudonymized(F.col("p.text"), F.lit("key"), True)["text"].alias("back")).collect()
     assert all(r.back == r.text for r in got)
     assert got[0].n_private == 8 and all(r.new == r.text and r.n_private == 0 for r in got[1:-1])
     private = ["und.34@", "555-7713", "97.51.17.173", "1111 1111", "1984-02-29", "31/12/1999", "123-45-6789"]
@@ -155,16 +156,28 @@ def test_common_phone_and_date_formats_are_replaced(spark):
     # Invented personal data, made up for the test.
     phones = ["+14155552671", "+49 30 1234567", "+49 (0)30 1234567", "+33 1 23 45 67 89", "415-555-2671", "415.555.2671", "1-415-555-2671",
               "030 1234567", "0301234567", "01 23 45 67 89", "(030) 1234567"]
-    dates = ["31.12.2020", "1/5/2020", "12/31/2020", "5/17/2021", "29.2.2020", "02/29/2020", "7.11.1999", "17-05-1984", "01/5/2020", "03.04.2021"]
+    dates = ["31.12.2020", "1/5/2020", "12/31/2020", "5/17/2021", "29.2.2020", "02/29/2020", "7.11.1999", "17-05-1984", "01/5/2020", "03.04.2021", "2020/12/31", "2020-12-31T10:00:00"]
     wrong = ["31.02.2021", "13/13/2020", "1.5.1850", "05/2020", "3.14159", "0.12345678", "12.50"]
     rows = [(f"see {v}, {i} times",) for i in range(3) for v in phones + dates + wrong]
     for key in ("one", "two"):
-        once = spark.createDataFrame(rows, "old string").select("old", pseudonymized(F.col("old"), key).alias("p"))
-        got = once.select("old", F.col("p.text").alias("new"), F.col("p.n_private").alias("n")).select("old", "new", "n", pseudonymized(F.col("new"), key, True)["text"].alias("back")).collect()
+        once = spark.createDataFrame(rows, "old string").select("old", pseudonymized(F.col("old"), F.lit(key)).alias("p"))
+        got = once.select("old", F.col("p.text").alias("new"), F.col("p.n_private").alias("n")).select("old", "new", "n", pseudonymized(F.col("new"), F.lit(key), True)["text"].alias("back")).collect()
         assert [r.back for r in got] == [r.old for r in got]
         assert [r.old for r in got if not r.n] == [r[0] for r in rows if r[0][4:].split(",")[0] in wrong]
 
 
+def test_no_plan_shows_the_secret_key(spark, tiny_dir):
+    spark.conf.set(jobs.PSEUDONYM_SECRET, "made-up-key")
+    try:
+        replaced = jobs.private_data_pseudonyms(spark, tiny_dir)
+    finally:
+        spark.conf.unset(jobs.PSEUDONYM_SECRET)
+    assert replaced.where("n_private > 0").count() > 0
+    assert "made-up-key" not in replaced._jdf.queryExecution().toString()
+    known = with_secret(replaced, "made-up-key").select("doc_id", pseudonymized(F.col("text"), F.col("secret"), True)["text"].alias("text"))
+    assert known.exceptAll(spark.read.parquet(f"{tiny_dir}/documents.parquet").select("doc_id", "text")).count() == 0
+
+
 def test_fingerprints_show_shared_text(spark):
     a, b = (" ".join(_sentences(CALM + [f"v{i}{s}" for i in range(300)], 25, s)) for s in (6, 7))
     half = a[: len(a) // 2] + b[len(b) // 2 :]
