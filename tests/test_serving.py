@@ -60,13 +60,10 @@ def test_promoted_run_is_the_next_champion(spark, tiny_dir, lasting):
     assert after.model_version == "20990101000000" and after.promoted_runs == before.promoted_runs + 1
 
 
-def test_training_run_promotes_and_has_switches(spark, tiny_dir, lasting, short_training):
+def test_training_run_has_switches(spark, tiny_dir):
     plain = models.clv_training_run(spark, tiny_dir, holdout=False, boosted=False).first()
     assert plain.model_version is None and plain.clv_rmse is None and plain.recommendation is None and plain.customers > 0
     assert plain.holdout_lines == 0 and plain.calibration_lines == common.clean_lines(spark, tiny_dir).count()
-    full = models.clv_training_run(spark, tiny_dir).first()
-    own = registry.registered_runs(spark, str(lasting / "models")).where(F.col("model_version") == full.model_version).first()
-    assert bool(own.promoted) == (full.recommendation == "promote_new_model")
 
 
 def test_files_are_published_together_or_not_at_all(spark, tmp_path):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from patronage.operators import decisioning as dec
 from patronage.operators import profiling as prof
 from patronage.operators import segmentation as seg
+from patronage.operators.registry import registered_runs
 from patronage.plans import common, forecasts, models
 
 
@@ -132,3 +133,5 @@ def test_training_run_end_to_end(spark, tiny_dir):
     assert min(row.bgnbd_r, row.bgnbd_alpha, row.bgnbd_a, row.bgnbd_b, row.gg_p, row.gg_q, row.gg_v) > 0
     recs = spark.read.parquet(f"{row.output_dir}/recommendations")
     assert recs.count() == row.customers
+    own = registered_runs(spark, f"{row.output_dir}/model_registry").first()
+    assert own.model_version == row.model_version and bool(own.promoted) == (row.recommendation == "promote_new_model")
