@@ -15,7 +15,11 @@ JOBS = (
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    df.sparkSession.conf.set("spark.sql.maxMetadataStringLength", "10000")  # or long column lists are cut
+    try:
+        return df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        df.sparkSession.conf.unset("spark.sql.maxMetadataStringLength")
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda j: j.__name__)
