@@ -166,4 +166,5 @@ def mixed_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
     rows = _table(spark, tables_dir, "documents").select("doc_id", "source", size.alias("size"), checksum.alias("text_crc32"))
     placed = interleaved_shards(rows, SHARDS)
-    return placed.select("row.*", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    own = ("row.doc_id", "row.size", "row.text_crc32")
+    return placed.select(*own, F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
