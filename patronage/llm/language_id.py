@@ -1,18 +1,18 @@
 """Language identification by prediction by partial matching over bytes.
 
 For every language, counts of the bytes that follow each context of up to three bytes form a
-variable-order context tree. A byte's probability comes from the longest context that has seen
-it; each shorter step multiplies the escape probability (escapes weighted by the number of
-distinct followers). With the counts frozen after training, the exact code length of a text is a
-sum over its bytes, and the language with the shortest code wins.
+variable-order context tree. A byte seen after the longest context gets its share there. Others
+escape to the shorter context, where the bytes that the longer one has seen are left out, so that
+the 256 probabilities after any context add up to one. With the counts frozen after training, the
+exact code length of a text is a sum over its bytes, and the language with the shortest code wins.
 
-Frozen statistics also mean that a byte's code lengths depend only on its longest known context,
-so they are tabulated once per context and whole texts are scored by table lookups.
+Every context and byte value of the training texts is kept. Frozen statistics also mean that equal
+runs of four bytes cost the same, so each distinct run of a block of text is looked up only once.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -21,107 +21,109 @@ from pyspark.sql import functions as F
 
 from patronage.llm.words import utf8_values
 
-CHUNK_BYTES = 1 << 20
-SYMBOLS = 128  # byte symbols with their own statistics; rarer bytes share the last one
+ORDER = 3  # bytes of the longest context
+START = b"\n" * ORDER  # context of a text's first byte
+BLOCK_BYTES = 1 << 21
 UNDETERMINED = "und"
 
 
+def _runs(data: np.ndarray) -> np.ndarray:
+    """Every byte after the first three, with the three before it, as one number."""
+    wide = data.astype(np.uint32)
+    return wide[:-3] << 24 | wide[1:-2] << 16 | wide[2:-1] << 8 | wide[3:]
+
+
+def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the wanted numbers among sorted keys, and which of them are there."""
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
+
+
+@dataclass
+class ContextTree:
+    """One language's frozen statistics, by length of context.
+
+    seen and bits: runs of a context and a byte that followed it, and that byte's code length.
+    contexts and escape: what any other byte costs there on top of its code length one step shorter.
+    """
+
+    seen: list[np.ndarray] = field(default_factory=list)
+    bits: list[np.ndarray] = field(default_factory=list)
+    contexts: list[np.ndarray] = field(default_factory=list)
+    escape: list[np.ndarray] = field(default_factory=list)
+
+    def code_lengths(self, runs: np.ndarray) -> np.ndarray:
+        """Bits needed for the last byte of each run after the bytes before it."""
+        lengths = np.full(len(runs), 8.0)
+        for size, (seen, bits, contexts, escape) in enumerate(zip(self.seen, self.bits, self.contexts, self.escape), 1):
+            run = runs & np.uint32(256**size - 1)
+            context, known = _find(contexts, run >> 8)
+            lengths += np.where(known, escape[context], 0)
+            at, there = _find(seen, run)
+            lengths = np.where(there, bits[at], lengths)
+        return lengths
+
+    def add_order(self, runs: np.ndarray) -> None:
+        """Learn the next longer contexts from the runs of the training texts."""
+        seen, counts = np.unique(runs & np.uint32(256 ** (len(self.seen) + 1) - 1), return_counts=True)
+        contexts, first, distinct = np.unique(seen >> 8, return_index=True, return_counts=True)
+        escapes = np.where(distinct < 256, distinct, 0)  # nothing is left to escape to after all 256
+        total = np.add.reduceat(counts, first) + escapes
+        left = 1 - np.add.reduceat(np.exp2(-self.code_lengths(seen)), first)
+        weight = np.where(escapes > 0, escapes / total / np.maximum(left, 1e-300), 1)
+        self.bits.append(np.log2(np.repeat(total, distinct) / counts))
+        self.seen.append(seen)
+        self.contexts.append(contexts)
+        self.escape.append(-np.log2(weight))
+
+
 @dataclass
 class LanguageModel:
-    """languages: names in order. symbol: byte -> symbol. state: three symbols -> row of their
-    longest known context. bits: code length by row, next symbol and language."""
+    """The context tree of every language."""
 
-    languages: list[str]
-    symbol: np.ndarray
-    state: np.ndarray
-    bits: np.ndarray
+    trees: dict[str, ContextTree]
 
     def code_lengths(self, raws: list[bytes]) -> np.ndarray:
-        """Bits needed for each text under each language, after three line feeds as context."""
-        out = np.zeros((len(raws), len(self.languages)))
-        if not raws:
-            return out
-        starts = np.cumsum([0, *[len(r) + 3 for r in raws[:-1]]])
-        joined = np.frombuffer(b"".join(b"\n\n\n" + r for r in raws), np.uint8)
-        flat = self.bits.reshape(-1, len(self.languages))
-        for at in range(0, len(joined), CHUNK_BYTES):
-            s = self.symbol[joined[max(0, at - 3) : at + CHUNK_BYTES]]
-            skipped = min(at, 3)
-            s = s if skipped else np.concatenate((np.full(3, self.symbol[10]), s))
-            context = (s[:-3] * SYMBOLS + s[1:-2]) * SYMBOLS + s[2:-1]
-            costs = flat[self.state[context] * SYMBOLS + s[3:]]
-            first = np.searchsorted(starts, at, side="right") - 1
-            last = np.searchsorted(starts, at + len(costs), side="left")
-            padding = (starts[first:last, None] + np.arange(3) - at).ravel()
-            costs[padding[(padding >= 0) & (padding < len(costs))]] = 0
-            cuts = np.maximum(starts[first:last] - at, 0)
-            out[first:last] += np.add.reduceat(costs, cuts, axis=0, dtype=np.float64)
+        """Bits needed for each text (row) under each language (column)."""
+        out = np.zeros((len(raws), len(self.trees)))
+        sizes = np.array([len(raw) for raw in raws], np.int64)
+        starts = np.cumsum(sizes + ORDER) - sizes - ORDER
+        data = np.frombuffer(b"".join(START + raw for raw in raws), np.uint8)
+        for low in range(0, len(data) - ORDER, BLOCK_BYTES):
+            distinct, place = np.unique(_runs(data[low : low + BLOCK_BYTES + ORDER]), return_inverse=True)
+            here = np.flatnonzero((sizes > 0) & (starts < low + len(place)) & (starts + sizes > low))
+            if not len(here):
+                continue
+            edges = np.stack((starts[here], starts[here] + sizes[here]), axis=1).ravel() - low
+            edges = np.clip(edges, 0, len(place))
+            for k, tree in enumerate(self.trees.values()):
+                costs = np.append(tree.code_lengths(distinct)[place], 0)
+                out[here, k] += np.add.reduceat(costs, edges)[::2]
         return out
 
     def predict(self, raws: list[bytes]) -> tuple[list[str], np.ndarray]:
         """The best language of each text and its share of the total likelihood."""
-        if not self.languages:
+        if not self.trees:
             return [UNDETERMINED] * len(raws), np.zeros(len(raws))
         bits = self.code_lengths(raws)
         best = bits.argmin(axis=1)
         excess = bits - bits[np.arange(len(bits)), best][:, None]
-        return [self.languages[i] for i in best], 1 / np.exp2(-np.minimum(excess, 1000)).sum(axis=1)
-
-
-def _followers(contexts: np.ndarray, symbols: np.ndarray, size: int) -> np.ndarray:
-    """How often each symbol follows each context, as a dense table."""
-    return np.bincount(contexts * SYMBOLS + symbols, minlength=size * SYMBOLS).reshape(size, SYMBOLS).astype(np.float64)
-
-
-def _escaped(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-    """Probabilities of a context from its counts, escaping to those of the shorter context."""
-    distinct = (counts > 0).sum(axis=-1, keepdims=True)
-    total = counts.sum(axis=-1, keepdims=True) + distinct
-    with np.errstate(invalid="ignore", divide="ignore"):
-        mixed = np.where(counts > 0, counts / total, distinct / total * shorter)
-    return np.where(total > 0, mixed, shorter)
-
-
-def fit_languages(raws: list[bytes], langs: list[str], max_contexts: int = 8192) -> LanguageModel:
-    """Count context trees for every language of ``langs`` and tabulate their code lengths.
-
-    The ``max_contexts`` most frequent contexts of three bytes keep their own statistics; all
-    contexts of two bytes or fewer do.
-    """
-    languages = sorted(set(langs))
-    texts = [np.frombuffer(b"".join(b"\n\n\n" + r for r, x in zip(raws, langs) if x == lang), np.uint8) for lang in languages]
-    frequency = sum((np.bincount(t, minlength=256) for t in texts), np.zeros(256))
-    symbol = np.full(256, SYMBOLS - 1, np.int32)
-    common = np.argsort(-frequency, kind="stable")[: SYMBOLS - 1]
-    symbol[common] = np.arange(SYMBOLS - 1)
-    if not languages:
-        return LanguageModel([], symbol, np.zeros(0, np.int32), np.zeros(0, np.float32))
-    coded = [symbol[t] for t in texts]
-    pairs = [s[:-1] * SYMBOLS + s[1:] for s in coded]
-    triples = [p[:-1] * SYMBOLS + s[2:] for p, s in zip(pairs, coded)]
-    seen = sum(np.bincount(t[:-1], minlength=SYMBOLS**3) for t in triples)
-    deep = np.argsort(-seen, kind="stable")[:max_contexts]
-    deep = deep[seen[deep] > 1]
-    two = np.unique(np.concatenate([p[:-1] for p in pairs]))
-    # Rows of the table: the deep contexts, the contexts of two symbols, then those of one.
-    two_row = np.arange(SYMBOLS**2) % SYMBOLS + len(deep) + len(two)
-    two_row[two] = len(deep) + np.arange(len(two))
-    state = np.tile(two_row, SYMBOLS).astype(np.int32)
-    state[deep] = np.arange(len(deep))
-    bits = np.empty((len(deep) + len(two) + SYMBOLS, SYMBOLS, len(languages)), np.float32)
-    rank = np.full(SYMBOLS**3, -1, np.int32)
-    rank[deep] = np.arange(len(deep))
-    for k, (s, p, t) in enumerate(zip(coded, pairs, triples)):
-        none = _escaped(np.bincount(s, minlength=SYMBOLS).astype(np.float64), np.full(SYMBOLS, 1 / 256))
-        one = _escaped(_followers(s[:-1], s[1:], SYMBOLS), none)
-        both = _escaped(_followers(p[:-1], s[2:], SYMBOLS**2)[two], one[two % SYMBOLS])
-        row = rank[t[:-1]]
-        shorter = np.empty((len(deep), SYMBOLS))
-        known = two_row[deep % SYMBOLS**2] - len(deep)
-        shorter[:] = np.where((known < len(two))[:, None], both[np.minimum(known, len(two) - 1)], one[deep % SYMBOLS])
-        three = _escaped(_followers(row[row >= 0], s[3:][row >= 0], len(deep)), shorter)
-        bits[..., k] = -np.log2(np.concatenate((three, both, one)))
-    return LanguageModel(languages, symbol, state, bits)
+        names = list(self.trees)
+        return [names[i] for i in best], 1 / np.exp2(-np.minimum(excess, 1000)).sum(axis=1)
+
+
+def fit_languages(raws: list[bytes], langs: list[str]) -> LanguageModel:
+    """Learn the context tree of every language of ``langs``; one with only empty texts knows nothing
+    and gives every byte eight bits."""
+    trees = {}
+    for lang in sorted(set(langs)):
+        trees[lang] = ContextTree()
+        texts = [_runs(np.frombuffer(START + raw, np.uint8)) for raw, x in zip(raws, langs) if x == lang and raw]
+        if texts:
+            runs = np.concatenate(texts)
+            for _ in range(ORDER + 1):
+                trees[lang].add_order(runs)
+    return LanguageModel(trees)
 
 
 def train_languages(documents: DataFrame, max_documents_per_language: int = 1000) -> LanguageModel:

@@ -71,17 +71,67 @@ def test_language_model_is_exact_and_separates_languages(spark):
     words = {"aa": ["kala", "malo", "sika"], "bb": ["thorn", "strek", "blund"]}
     texts = [(lang, t) for lang in words for t in _sentences(words[lang], 60, 3)]
     model = fit_languages([t.encode() for _, t in texts], [lang for lang, _ in texts])
-    assert np.allclose(np.exp2(-model.bits.astype(float)).sum(axis=1).max(), 1, atol=1e-3)  # probabilities
     raws = [b"kala malo sika. ", b"thorn strek", b"x", b"malo " * 5000]
     together = model.code_lengths(raws)
     assert np.allclose(together, np.vstack([model.code_lengths([r]) for r in raws]))
-    assert [model.languages[i] for i in together.argmin(axis=1)][:2] == ["aa", "bb"]
+    assert [list(model.trees)[i] for i in together.argmin(axis=1)][:2] == ["aa", "bb"]
     rows = spark.createDataFrame([(t,) for t in ODD_TEXTS], "text string").select(language_prediction(F.col("text"), model)["lang_pred"].alias("p"))
     assert [r.p for r in rows.collect()][:3] == ["und"] * 3
     empty = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert train_languages(empty).predict([b"text"])[0] == ["und"]
 
 
+def _chance(followers, context, byte):
+    """Probability of a byte after a context, straight from the definition."""
+    if context is None:
+        return 1 / 256
+    shorter = context[1:] if context else None
+    seen = followers.get(context)
+    if not seen:
+        return _chance(followers, shorter, byte)
+    total = sum(seen.values()) + (len(seen) if len(seen) < 256 else 0)
+    if byte in seen:
+        return seen[byte] / total
+    return len(seen) / total * _chance(followers, shorter, byte) / (1 - sum(_chance(followers, shorter, b) for b in seen))
+
+
+def test_code_lengths_of_many_scripts_equal_a_plain_computation():
+    # Made-up words in thirty alphabets of 20 letters each; every other language also has all byte values.
+    rng = random.Random(5)
+    texts = []
+    for k in range(30):
+        letters = [chr(0x61 + i) if k == 0 else chr(0x250 + 97 * k + i) for i in range(20)]
+        words = ["".join(rng.choices(letters, k=4)) for _ in range(12)]
+        texts += [(f"l{k:02}", t.encode() + bytes(range(256)) * (k % 2)) for t in _sentences(words, 8, k)]
+    model = fit_languages([t for _, t in texts], [lang for lang, _ in texts])
+    for lang in ("l00", "l07", "l12"):
+        followers = {}
+        for raw in (b"\n\n\n" + t for x, t in texts if x == lang):
+            for at in range(3, len(raw)):
+                for size in range(4):
+                    seen = followers.setdefault(raw[at - size : at], {})
+                    seen[raw[at]] = seen.get(raw[at], 0) + 1
+        probe = texts[rng.randrange(len(texts))][1][:40] + texts[int(lang[1:]) * 8][1][:80] + b"\x00\xff"
+        padded = b"\n\n\n" + probe
+        plain = -sum(np.log2(_chance(followers, padded[at - 3 : at], padded[at])) for at in range(3, len(padded)))
+        tree = model.trees[lang]
+        assert np.isclose(model.code_lengths([probe])[0, list(model.trees).index(lang)], plain)
+        for context in (b"\n\n\n", probe[-50:-47], b"\xff\xfe\x00"):
+            after = np.array([int.from_bytes(context + bytes([b])) for b in range(256)], np.uint32)
+            assert np.isclose(np.exp2(-tree.code_lengths(after)).sum(), 1)
+    assert [model.predict([t])[0][0] for _, t in texts] == [lang for lang, _ in texts]
+
+
+def test_texts_longer_than_a_block_cost_the_sum_of_their_bytes(monkeypatch):
+    model = fit_languages([b"kala malo sika", b"thorn strek"], ["aa", "bb"])
+    raws = [b"", b"kala", b"malo sika " * 9, b"", b"x", b"strek thorn kala", b""]
+    whole = model.code_lengths(raws)
+    for size in (1, 2, 3, 5, 16):
+        monkeypatch.setattr("patronage.llm.language_id.BLOCK_BYTES", size)
+        assert np.allclose(model.code_lengths(raws), whole)
+    assert not whole[[0, 3, 6]].any()
+
+
 def test_held_out_languages_of_the_documents(spark, sf_dir):
     docs = spark.read.parquet(os.path.join(sf_dir, "documents.parquet"))
     model = train_languages(docs.where("doc_id % 3 != 0"))
