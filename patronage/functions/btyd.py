@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MAX_SERIES_TERMS = 20000
+LONGEST_SERIES_Z = 0.95  # up to here the series needs at most some 700 terms
 
 
 @dataclass(frozen=True)
@@ -51,12 +51,7 @@ def hyp2f1(A: Column, B: Column, C: Column, z: Column) -> Column:
 
     The number of terms comes from ``z`` (about ln(1e-16) / ln z), so short horizons need few.
     """
-    n_terms = F.when(z <= 0, F.lit(1)).otherwise(
-        F.least(
-            F.greatest(F.ceil(F.lit(-36.9) / F.log(z)) + F.lit(8), F.lit(8)),
-            F.lit(MAX_SERIES_TERMS),
-        )
-    ).cast("int")
+    n_terms = F.when(z <= 0, F.lit(1)).otherwise(F.greatest(F.ceil(F.lit(-36.9) / F.log(z)) + F.lit(8), F.lit(8))).cast("int")
     init = F.struct(F.lit(1.0).alias("t"), F.lit(1.0).alias("s"))
 
     def step(acc, k):
@@ -67,12 +62,39 @@ def hyp2f1(A: Column, B: Column, C: Column, z: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), n_terms), init, step, lambda acc: acc["s"])
 
 
+def _long_run_purchases(x: Column, ratio: Column, r: Column, a: Column, b: Column) -> Column:
+    """Expected purchases of an active customer in a time of ``ratio`` times (alpha + T).
+
+    The mean of (1 - (1 + p ratio)^-(r+x)) / p over the customer's dropout chance p ~ Beta(a, b+x). With
+    p = 1 / (1 + e^-u) the integrand fades at both ends of u, where the trapezoidal rule converges
+    exponentially. The number of points grows with the logarithm of ``ratio``, and the distribution is
+    normalized by the same points.
+    """
+    c = b + x
+    low = F.lit(-30.0) / a - F.log1p(ratio * (r + x)) - F.log1p(c / a)
+    high = F.lit(30.0) / c + F.log1p(a / c)
+    width = F.least(F.lit(0.25), F.lit(0.7) * F.sqrt(F.lit(1.0) / a + F.lit(1.0) / c))
+    peak = a * F.log1p(c / a) + c * F.log1p(a / c)  # keeps the weights of long histories from vanishing
+
+    def step(acc, k):
+        u = low + k * width
+        log_p = F.least(u, F.lit(0.0)) - F.log1p(F.exp(-F.abs(u)))
+        weight = F.exp(peak + a * log_p + c * (log_p - u))
+        log_q = F.greatest(log_p, F.lit(-500.0))  # smaller chances change nothing but would underflow
+        bought = -F.expm1(-(r + x) * F.log1p(F.exp(log_q) * ratio)) * F.exp(-log_q)
+        return F.struct((acc["n"] + weight * bought).alias("n"), (acc["d"] + weight).alias("d"))
+
+    points = F.sequence(F.lit(0), F.ceil((high - low) / width).cast("int"))
+    return F.aggregate(points, F.struct(F.lit(0.0).alias("n"), F.lit(0.0).alias("d")), step, lambda acc: acc["n"] / acc["d"])
+
+
 def expected_purchases(x: Column, t_x: Column, T: Column, t, prm: BgNbdParams) -> Column:
     """Conditional expected number of purchases in the next ``t`` time units.
 
     Uses Euler's transformation of the hypergeometric term, whose series terms stay bounded
     for large ``x``: E = P(alive) * (a+b+x-1)/(a-1) * [1 - (1-z)^(a-1) 2F1(a+b-1-r, a-1; a+b+x-1; z)]
-    with z = t / (alpha + T + t).
+    with z = t / (alpha + T + t). Horizons of over 19 times alpha + T, where the series gets long, are
+    integrated instead.
     """
     r, alpha, a, b = (_c(prm.r), _c(prm.alpha), _c(prm.a), _c(prm.b))
     t = _c(t)
@@ -82,6 +104,7 @@ def expected_purchases(x: Column, t_x: Column, T: Column, t, prm: BgNbdParams) -
     series = hyp2f1(a + b - r - F.lit(1.0), a - F.lit(1.0), a + b + x - F.lit(1.0), z)
     bracket = F.lit(1.0) - F.pow(F.lit(1.0) - z, a - F.lit(1.0)) * series
     value = (a + b + x - F.lit(1.0)) / (a - F.lit(1.0)) * bracket
+    value = F.when(z <= LONGEST_SERIES_Z, value).otherwise(_long_run_purchases(x, t / (alpha + T), r, a, b))
     return F.when(t <= 0, F.lit(0.0)).otherwise(p_alive(x, t_x, T, prm) * value)
 
 

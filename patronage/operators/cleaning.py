@@ -13,9 +13,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from patronage.functions.time import ts_lit
-from patronage.sources.invoices import REQUIRED_COLUMNS, customer_text, require_columns
+from patronage.sources.invoices import REQUIRED_COLUMNS, customer_text, require_columns, typed
 
 CLEAN_COLUMNS = (
     "customer_id",
@@ -49,25 +50,14 @@ def normalize_types(df: DataFrame, strict: bool = True) -> DataFrame:
     (whatever the session's ANSI setting); lenient mode rounds the customer number and turns
     unparsable values into null.
     """
-    cust = F.expr("try_cast(customer_id AS double)")
-    date = F.expr("try_to_timestamp(CAST(invoice_date AS STRING))").cast("timestamp_ntz")
-    qty = F.expr("try_cast(quantity AS bigint)")
-    price = F.expr("try_cast(unit_price AS double)")
-    if strict:
-        def checked(raw: str, parsed: Column) -> Column:
-            bad = F.col(raw).isNotNull() & parsed.isNull()
-            return F.when(bad, F.raise_error(F.concat(F.lit(f"unparsable {raw}: "), F.col(raw).cast("string")))).otherwise(
-                parsed)
-
-        cid = checked("customer_id", cust).cast("bigint").cast("string")
-        date, qty, price = checked("invoice_date", date), checked("quantity", qty), checked("unit_price", price)
-    else:
-        cid = F.rint(cust).cast("bigint").cast("string")
-    return (
-        df.withColumn("customer_id", cid)
-        .withColumn("invoice_date", date)
-        .withColumn("quantity", qty)
-        .withColumn("unit_price", price)
+    number = typed("customer_id", T.DoubleType(), strict)
+    return df.withColumns(
+        {
+            "customer_id": (number if strict else F.rint(number)).cast("bigint").cast("string"),
+            "invoice_date": typed("invoice_date", T.TimestampNTZType(), strict),
+            "quantity": typed("quantity", T.LongType(), strict),
+            "unit_price": typed("unit_price", T.DoubleType(), strict),
+        }
     )
 
 

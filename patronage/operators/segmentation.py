@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from patronage.functions.ranking import exact_percentiles
 from patronage.operators.features import standardize
 from patronage.operators.profiling import unpivot
+from patronage.session import materialize
 from patronage.sources.lookups import bounded_broadcast
 
 RFM_METRICS = ("recency", "frequency", "monetary")
@@ -284,7 +285,10 @@ def best_of_kmeans(X: DataFrame, k: int, seeds: Sequence[int], features: str = "
 def kmeans_segments(rfm: DataFrame, k: int | None = None, n_init: int = 10, seed: int = 42,
                     ks: Sequence[int] = tuple(range(2, 11)), cap: int = 5) -> DataFrame:
     """Cluster customers on standardized (recency, frequency, monetary_log); k given, else chosen
-    by the inertia sweep; best of ``n_init`` seeded runs; clusters relabelled by mean spend."""
+    by the inertia sweep; best of ``n_init`` seeded runs; clusters relabelled by mean spend.
+
+    The input is written once, as every fit and join reads it again."""
+    rfm = materialize(rfm)
     Z = standardize(rfm, ["recency", "frequency", "monetary_log"])
     X = assemble(Z, ["recency_z", "frequency_z", "monetary_log_z"])
     if k is None:
@@ -308,7 +312,10 @@ def one_dim_scores(df: DataFrame, col: str, k: int = 4, seed: int = 0, higher_is
 
 
 def rfm_kmeans_scores(rfm: DataFrame, k: int = 4, seed: int = 0) -> DataFrame:
-    """R, F, M scored 1..4 by a one-dimensional k-means each (4 best; low recency is best)."""
+    """R, F, M scored 1..4 by a one-dimensional k-means each (4 best; low recency is best).
+
+    The input is written once, as all three fits read it."""
+    rfm = materialize(rfm)
     r = one_dim_scores(rfm, "recency", k, seed, higher_is_better=False).withColumnRenamed("score", "r_score")
     f = one_dim_scores(rfm, "frequency", k, seed).withColumnRenamed("score", "f_score")
     m = one_dim_scores(rfm, "monetary", k, seed).withColumnRenamed("score", "m_score")
@@ -325,7 +332,8 @@ PERSONAS = ("Champion", "Loyal", "Recent", "Dormant")
 def persona_segments(scores: DataFrame, k: int = 4, seed: int = 42) -> DataFrame:
     """K-means on standardized log1p of the three RFM scores, named by cluster centroid in RFM
     terms: highest mean spend Champion, next Loyal, the more recent of the rest Recent, the last
-    Dormant (with k other than 4, further clusters are numbered)."""
+    Dormant (with k other than 4, further clusters are numbered). The scores are written once."""
+    scores = materialize(scores)
     Z = standardize(scores, ["r_score", "f_score", "m_score"], log=True)
     X = assemble(Z, ["r_score_z", "f_score_z", "m_score_z"])
     labels = kmeans_fit(X, k, seed).transform(X).select("customer_id", "cluster")

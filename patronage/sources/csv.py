@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from patronage.sources.invoices import INVOICE_LINE_SCHEMA, REQUIRED_COLUMNS, normalize_landing, require_columns
+from patronage.sources.invoices import INVOICE_LINE_SCHEMA, REQUIRED_COLUMNS, normalize_landing, require_columns, typed
 
 NO_TEXT = "\uffff"  # no character of any text, so only fields without quotes and content are null
 
@@ -28,21 +27,16 @@ def read_invoice_csv(spark: SparkSession, path: str, encoding: str = "ISO-8859-1
     return require_columns(spark.read.options(**settings).schema(schema).csv(path), REQUIRED_COLUMNS)
 
 
-def _typed(field: T.StructField) -> Column:
-    """A text column as the field's type; a value that doesn't fit fails the job."""
-    text = F.col(field.name)
-    value = text.try_cast(field.dataType)
-    error = F.raise_error(F.concat(F.lit(f"unparsable {field.name}: "), text)).cast(field.dataType)
-    return F.when(text.isNotNull() & value.isNull(), error).otherwise(value).alias(field.name)
-
-
-def ingest_invoice_csv(spark: SparkSession, source_path: str, landing_path: str, encoding: str = "ISO-8859-1") -> DataFrame:
+def ingest_invoice_csv(
+    spark: SparkSession, source_path: str, landing_path: str, encoding: str = "ISO-8859-1", strict: bool = True
+) -> DataFrame:
     """Type the invoice lines of CSV files and write them as the landing table.
 
-    A missing column or a value that doesn't fit its type fails the job before the table exists.
-    Returns the landing table as read back from ``landing_path``.
+    A missing column fails the job before the table exists. So does a value that doesn't fit its
+    type, unless ``strict`` is off: then it lands as null. Returns the landing table as read back
+    from ``landing_path``.
     """
     raw = read_invoice_csv(spark, source_path, encoding)
-    typed = raw.select(*[_typed(f) for f in INVOICE_LINE_SCHEMA.fields if f.name in raw.columns])
-    normalize_landing(typed).write.mode("errorifexists").parquet(landing_path)
+    lines = raw.select(*[typed(f.name, f.dataType, strict) for f in INVOICE_LINE_SCHEMA.fields if f.name in raw.columns])
+    normalize_landing(lines).write.mode("errorifexists").parquet(landing_path)
     return spark.read.parquet(landing_path)

@@ -47,6 +47,17 @@ def require_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
     return df
 
 
+def typed(name: str, data_type: T.DataType, strict: bool = True) -> Column:
+    """A column as the given type, whatever the session's ANSI setting. A value that doesn't fit fails
+    the job if ``strict``, and is null otherwise."""
+    raw = F.col(name)
+    value = raw.cast("string").try_cast(data_type) if isinstance(data_type, T.TimestampNTZType) else raw.try_cast(data_type)
+    if strict:
+        error = F.raise_error(F.concat(F.lit(f"unparsable {name}: "), raw.cast("string"))).cast(data_type)
+        value = F.when(raw.isNotNull() & value.isNull(), error).otherwise(value)
+    return value.alias(name)
+
+
 def customer_text(c: Column) -> Column:
     """A customer number held as double (10001.0) as whole-number text ('10001'); null/NaN -> null."""
     clean = F.when(~F.isnan(c), c)

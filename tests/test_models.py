@@ -43,6 +43,34 @@ def test_repeat_count_probabilities_sum_to_one(spark):
         assert sum(i * v for i, v in enumerate(r.p[:-1])) == pytest.approx(e.e, rel=1e-8)
 
 
+def _purchases_by_series(x, ratio, prm):
+    """Expected purchases of an active customer, from as many series terms as it takes."""
+    z = ratio / (1 + ratio)
+    A, B, C = prm.a + prm.b - prm.r - 1, prm.a - 1, prm.a + prm.b + x - 1
+    k = np.arange(int(40 / -math.log(z)) + 10)
+    series = 1 + np.cumprod((A + k) * (B + k) / ((C + k) * (k + 1)) * z).sum()
+    return C / (prm.a - 1) * (1 - (1 - z) ** (prm.a - 1) * series)
+
+
+@pytest.mark.parametrize("prm", [CDNOW, BgNbdParams(2.0, 400.0, 0.8, 2.5), BgNbdParams(0.3, 5.0, 0.06, 0.4), BgNbdParams(1.5, 90.0, 12.0, 40.0)])
+def test_long_horizons_equal_the_whole_series(spark, prm):
+    cases = [(float(x), ratio) for x in (0, 1, 7, 300, 20_000) for ratio in (18.9, 19.1, 80.0, 900.0, 2e4)]
+    df = spark.createDataFrame(cases, "x double, ratio double")
+    age = F.lit(50.0)
+    # A customer whose last purchase is as recent as can be, so that the chance of being active is known.
+    t = F.col("ratio") * (age + prm.alpha)
+    rows = df.select((expected_purchases(F.col("x"), age, age, t, prm) / p_alive(F.col("x"), age, age, prm)).alias("e")).collect()
+    for (x, ratio), row in zip(cases, rows):
+        assert row.e == pytest.approx(_purchases_by_series(x, ratio, prm), rel=1e-7), (x, ratio)
+
+
+def test_expected_purchases_keep_growing_over_any_horizon(spark):
+    df = spark.createDataFrame([(10.0**k,) for k in range(1, 13)], "t double")
+    one = F.lit(1.0)
+    got = [r.e for r in df.select(expected_purchases(one, one, one, F.col("t"), CDNOW).alias("e")).collect()]
+    assert all(0 < a < b < math.inf for a, b in zip(got, got[1:]))
+
+
 def _simulate_bgnbd(n, prm, seed):
     rng = np.random.default_rng(seed)
     rows = []

@@ -93,3 +93,17 @@ def test_csv_landing_fails_on_bad_files(spark, tmp_path, text):
     with pytest.raises(MissingColumnsError if "land" in text else Exception, match="required|unparsable|MALFORMED|FAILED_READ"):
         ingest_invoice_csv(spark, str(tmp_path / "in.csv"), str(tmp_path / "out"))
     assert not path_exists(spark, str(tmp_path / "out" / "_SUCCESS")) and not list(tmp_path.glob("out/*.parquet"))
+
+
+def test_csv_landing_takes_misfits_as_null_if_lenient(spark, tmp_path):
+    # Made-up lines, one with values that are no numbers or dates.
+    source = tmp_path / "in.csv"
+    source.write_text(
+        "invoice_no,stock_code,description,quantity,invoice_date,unit_price,customer_id,country\n"
+        "A1,S,mug,3,2010-12-01 08:26:00,2.5,17850.0,France\nA2,S,mug,many,soon,cheap,guest,France\n"
+    )
+    with pytest.raises(Exception, match="unparsable"):
+        ingest_invoice_csv(spark, str(source), str(tmp_path / "strict"))
+    good, bad = ingest_invoice_csv(spark, str(source), str(tmp_path / "lenient"), strict=False).orderBy("invoice_no").collect()
+    assert (good.quantity, good.unit_price, good.customer_id, str(good.invoice_date)) == (3, 2.5, "17850", "2010-12-01 08:26:00")
+    assert (bad.quantity, bad.unit_price, bad.customer_id, bad.invoice_date, bad.country) == (None, None, None, None, "France")
