@@ -1,4 +1,4 @@
-"""Opening or telling passages of common public licences, by label.
+"""Names and opening or telling passages of common public licences, by label.
 
 Only wording counts: notices are compared as lower-cased words without punctuation.
 """
@@ -34,6 +34,19 @@ NOTICES = {
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
         "granted, provided that the above copyright notice and this permission notice appear in all copies"
     ),
+    "lgpl": "GNU Lesser General Public License",
+    "agpl": "GNU Affero General Public License",
+    "bsd-2-clause": "BSD 2-Clause License",
+    "bsd-3-clause": "BSD 3-Clause License",
+    "mpl": "Mozilla Public License",
+    "epl": "Eclipse Public License",
+    "boost": "Boost Software License",
+    "gfdl": "GNU Free Documentation License",
+    "unlicense-notice": "This is free and unencumbered software released into the public domain",
+    "warranty-disclaimer": (
+        "The software is provided \"as is\", without warranty of any kind, express or implied, including but not limited "
+        "to the warranties of merchantability, fitness for a particular purpose and noninfringement"
+    ),
     "mpl-notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "cc-by-nc": "Licensed under CC BY-NC 4.0",
     "cc-by-sa": "Licensed under CC BY-SA 4.0",

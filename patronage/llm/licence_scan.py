@@ -2,8 +2,9 @@
 
 The automaton holds every word sequence that occurs in any notice. A document is streamed through
 it once, which gives at each word the longest stretch ending there that some notice contains
-(matching statistics). Maximal stretches are then chained, in the order of the document and of the
-notice, so a notice is still found where words were changed, added or left out.
+(matching statistics). Maximal stretches that stand close together are then chained, in the order of
+the document and of the notice, into covered spans, so a notice is still found where words were
+changed, added or left out, but not where its pieces are scattered over a document.
 """
 
 from __future__ import annotations
@@ -19,7 +20,35 @@ from pyspark.sql import functions as F
 from patronage.llm.licence_notices import NOTICES, PHRASES
 from patronage.llm.words import plain_words, utf8_values, word_numbers
 
-SCAN_TYPE = "n_words long, phrase_starts array<long>, phrase_labels array<string>, notices array<string>, coverage array<double>"
+SCAN_TYPE = (
+    "n_words long, phrase_starts array<long>, phrase_labels array<string>, notices array<string>, coverage array<double>, "
+    "span_starts array<long>, span_stops array<long>"
+)
+
+
+class Span:
+    """A part of a document in which stretches of one notice follow each other closely.
+
+    best: by place in the notice, how many of its words up to there the best chain covers. whole and
+    found: the same for the best span of the notice that is complete so far, and where that stands.
+    """
+
+    def __init__(self, size: int) -> None:
+        self.size, self.stop, self.whole, self.found = size, None, 0, (0, 0)
+
+    def add(self, start: int, stop: int, ends: list[int], max_gap: int) -> None:
+        """Chain the document's words from start to stop, which end at any of some places in the notice."""
+        if self.stop is None or start - self.stop > max_gap:
+            self.start, self.best = start, [0] * (self.size + 1)
+        self.stop = stop
+        size = stop - start
+        for end, covered in [(end, self.best[end - size] + size) for end in ends]:
+            for place in range(end, self.size + 1):
+                if self.best[place] >= covered:
+                    break
+                self.best[place] = covered
+        if self.best[-1] > self.whole:
+            self.whole, self.found = self.best[-1], (self.start, stop)
 
 
 class NoticeAutomaton:
@@ -41,7 +70,10 @@ class NoticeAutomaton:
                 ends[last].add((text, place + 1))
         for state in sorted(range(1, len(self.link)), key=self.length.__getitem__, reverse=True):
             ends[self.link[state]] |= ends[state]
-        self.ends = [sorted(ends[s]) if s else [] for s in range(len(self.link))]
+        self.ends: list[dict[int, list[int]]] = [{} for _ in self.link]
+        for state in range(1, len(self.link)):
+            for text, end in sorted(ends[state]):
+                self.ends[state].setdefault(text, []).append(end)
         # The phrases that end wherever a state does, with their sizes.
         self.phrases: list[list[tuple[int, int]]] = [[] for _ in self.link]
         whole = defaultdict(list)
@@ -86,18 +118,19 @@ class NoticeAutomaton:
         self.link[new] = target
         return new
 
-    def scan(self, words: list[bytes], least_match: int = 3) -> tuple[list[tuple[int, int]], dict[int, float]]:
-        """Phrase places as (start, phrase), and the covered share of each notice it meets.
+    def scan(self, words: list[bytes], least_match: int = 3, max_gap: int = 10) -> tuple[list[tuple[int, int]], dict[int, Span]]:
+        """Phrase places as (start, phrase), and the best covered span of each notice it meets.
 
         Only stretches whose neighbouring words all occur together in a notice are walked; matches
-        of fewer than ``least_match`` words don't count towards coverage.
+        of fewer than ``least_match`` words don't count towards coverage. A span ends where more than
+        ``max_gap`` words follow without a match of the same notice.
         """
         numbers = word_numbers(words, self.vocabulary)
         joined = np.flatnonzero(self.pairs[numbers[:-1], numbers[1:]])
         if not len(joined):
             return [], {}
         cut = np.flatnonzero(np.diff(joined) > 1) + 1
-        found, chains = [], {}
+        found, spans = [], {}
         for run in np.split(joined, cut):
             state = size = 0
             first, stretch = int(run[0]), numbers[run[0] : run[-1] + 2].tolist()
@@ -109,22 +142,12 @@ class NoticeAutomaton:
                 if word in self.next[state]:
                     state, size = self.next[state][word], size + 1
                 if size <= matched and matched >= least_match:
-                    self._chain(chains, before, matched)
+                    for text, ends in self.ends[before].items():
+                        if text not in spans:
+                            spans[text] = Span(self.sizes[text])
+                        spans[text].add(first + i - matched, first + i, ends, max_gap)
                 found += [(first + i + 1 - n, phrase) for phrase, n in self.phrases[state] if n <= size]
-        return found, {text: max(best) / self.sizes[text] for text, best in chains.items()}
-
-    def _chain(self, chains: dict[int, list[int]], state: int, size: int) -> None:
-        """Append a matched stretch to the best chain that ends before it in each notice."""
-        grown = []
-        for text, end in self.ends[state]:
-            best = chains.get(text) or [0] * (self.sizes[text] + 1)
-            grown.append((text, end, best[end - size] + size))
-        for text, end, covered in grown:
-            best = chains.setdefault(text, [0] * (self.sizes[text] + 1))
-            for place in range(end, len(best)):
-                if best[place] >= covered:
-                    break
-                best[place] = covered
+        return found, spans
 
 
 def licence_matches(text: Column, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES) -> Column:
@@ -132,7 +155,8 @@ def licence_matches(text: Column, phrases: dict[str, str] = PHRASES, notices: di
 
     n_words; phrase_starts and phrase_labels: every place where a phrase's words stand together,
     in order; notices and coverage: the notices that share a stretch with the text, sorted, and
-    the share of each that is covered. A null text is empty.
+    the share of each that is covered by its best span; span_starts and span_stops: the words between
+    which those stand. A null text is empty.
     """
 
     @F.arrow_udf(SCAN_TYPE)
@@ -143,12 +167,14 @@ def licence_matches(text: Column, phrases: dict[str, str] = PHRASES, notices: di
             rows = []
             for raw in utf8_values(texts):
                 words = plain_words(raw)
-                found, covered = automaton.scan(words)
+                found, spans = automaton.scan(words)
                 found.sort()
-                shares = sorted((names[t], share) for t, share in covered.items() if t >= len(phrases))
-                rows.append((len(words), [x[0] for x in found], [names[x[1]] for x in found], *map(list, zip(*shares)), *[[]] * (0 if shares else 2)))
-            types = (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.string()), pa.list_(pa.string()), pa.list_(pa.float64()))
-            fields = ("n_words", "phrase_starts", "phrase_labels", "notices", "coverage")
-            yield pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 5, types)], names=fields)
+                shares = sorted((names[k], s.whole / s.size, *s.found) for k, s in spans.items() if k >= len(phrases))
+                places = [x[0] for x in found], [names[x[1]] for x in found]
+                rows.append((len(words), *places, *(map(list, zip(*shares)) if shares else [[]] * 4)))
+            longs = pa.list_(pa.int64())
+            types = (pa.int64(), longs, pa.list_(pa.string()), pa.list_(pa.string()), pa.list_(pa.float64()), longs, longs)
+            fields = ("n_words", "phrase_starts", "phrase_labels", "notices", "coverage", "span_starts", "span_stops")
+            yield pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 7, types)], names=fields)
 
     return scan(text)

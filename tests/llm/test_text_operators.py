@@ -163,6 +163,26 @@ def test_changed_licence_notice_is_still_covered(spark):
     assert [r.m.n_words for r in rows[1:4]] == [0, 0, 0]
 
 
+def test_scattered_pieces_of_a_notice_are_no_span():
+    automaton = NoticeAutomaton(PHRASES, NOTICES)
+    notice = plain_words(NOTICES["mit-notice"].encode())
+    place = automaton.names.index("mit-notice")
+    pieces = [notice[i : i + 4] for i in range(0, len(notice), 4)]
+    near = [w for piece in pieces for w in [*piece, *[b"other"] * 10]]
+    far = [w for piece in pieces for w in [*piece, *[b"other"] * 11]]
+    assert automaton.scan(near)[1][place].whole >= len(notice) - 2
+    assert automaton.scan(far)[1][place].whole == 4
+    span = automaton.scan([*far, *notice, *far])[1][place]
+    assert span.whole == len(notice) and span.found == (len(far), len(far) + len(notice))
+
+
+def test_named_licences_are_told_apart(spark):
+    texts = {"lgpl": "under the GNU Lesser General Public License v3", "bsd-3-clause": "BSD 3-Clause License", "bsd-2-clause": "the BSD 2-clause license"}
+    rows = spark.createDataFrame([(t,) for t in texts.values()], "text string").select(licence_matches(F.col("text")).alias("m")).collect()
+    for label, row in zip(texts, rows):
+        assert [n for n, share in zip(row.m.notices, row.m.coverage) if share >= jobs.LEAST_COVERAGE] == [label]
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 20, 60])
 def test_benchmark_hits_equal_a_plain_search(spark, block_bytes):
     rng = random.Random(5)
