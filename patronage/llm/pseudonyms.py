@@ -1,7 +1,7 @@
 """Replace personal data in texts by keyed pseudonyms of the same format.
 
-E-mail addresses, phone numbers, network addresses, dates, social security and payment card
-numbers are found by pattern and validated (value ranges, calendar, check digit). Each is read as
+E-mail addresses, phone numbers, network addresses, dates, social security, payment card and bank
+account numbers are found by pattern and validated (value ranges, calendar, check digit). Each is read as
 a row of small digits and permuted by a Feistel network whose shifts come from a keyed SHA-256.
 So a value always gets the same pseudonym, which keeps documents linked, different values get
 different ones, the pseudonym is valid in its format, and whoever holds the key can reverse it.
@@ -17,11 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 8
+MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
 # A pseudonym has the digits of its original in the same places, so patterns look at places and at
 # those digits that stay. The order counts: the first pattern that fits names the kind.
 PRIVATE = "|".join(
     (
         r"(?<![\w.+-])[A-Za-z0-9._+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){0,6}\.[A-Za-z]{2,24}(?![\w-])",  # mail
+        r"(?<!\w)[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?(?=[A-Z]{0,3}\d)[A-Z\d]{4}){1,6}(?: ?(?=[A-Z]{0,2}\d)[A-Z\d]{1,3})?(?!\w)",  # bank account (IBAN)
+        rf"(?<!\w)(?:{MONTH} [1-9]\d?, \d{{4}}|[1-9]\d? {MONTH} \d{{4}})(?!\w)",  # date with its month in words
         r"(?<![\w+])(?:\+\d{1,3}[ -]?)?\(\d{2,5}\)[ -]?\d{3,4}[ -]?\d{3,4}(?!\d)",  # phone with area in brackets
         r"(?<![\w+])\+(?=(?:[ ./-]?(?:\(0\) ?)?\d){7})\d{1,15}(?:[ -]?\(0\))?(?:[ ./-]?\d{1,8})?(?:[ ./-]\d{2,8}){0,5}(?!\d)",  # international phone
         r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\w|\.\d)",  # network address
@@ -108,6 +111,20 @@ def _luhn(number: Column) -> Column:
     return F.aggregate(worth, F.lit(0), lambda total, d: total + d)
 
 
+def _account(value: Column, key: Column, reverse: bool) -> Column:
+    """The pseudonym of a bank account number with its country and new check digits; null if those of
+    ``value`` are wrong."""
+    number = value.substr(F.lit(5), F.length(value))
+
+    def check(number: Column) -> Column:
+        codes = F.transform(F.split(F.concat(F.replace(number, F.lit(" "), F.lit("")), F.left(value, F.lit(2)), F.lit("00")), ""), F.ascii)
+        rest = F.aggregate(codes, F.lit(0), lambda total, c: F.when(c < 65, total * 10 + c - 48).otherwise(total * 100 + c - 55) % 97)
+        return F.lpad((98 - rest).cast("string"), 2, "0")
+
+    moved = _let(_characters(number, key, reverse), lambda n: F.concat(F.left(value, F.lit(2)), check(n), n))
+    return F.when(value.substr(3, 2) == check(number), moved)
+
+
 def _date(value: Column, pattern: str, key: Column, reverse: bool) -> Column:
     """The pseudonym of a date; null if it isn't in the calendar or out of range."""
     start = F.lit(FIRST_DAY).cast("date")
@@ -157,6 +174,9 @@ def pseudonym(value: Column, key: Column, reverse: bool = False) -> Column:
     card = _let(payload, lambda p: F.concat(p, F.pmod(-_luhn(F.concat(p, F.lit("0"))), F.lit(10)).cast("string")))
     return F.coalesce(
         F.when(at > 0, mail)
+        .when(value.rlike(r"^[A-Z]{2}\d"), _account(value, key, reverse))
+        .when(value.rlike("^[A-Z]"), _date(value, "MMMM d, yyyy", key, reverse))
+        .when(value.rlike(r"^\d\d? [A-Z]"), _date(value, "d MMMM yyyy", key, reverse))
         .when(value.rlike(r"^[+(]"), phone(COUNTRY))
         .when(value.rlike(r"^(?:\d{1,3}\.){3}\d{1,3}$"), F.when(F.forall(octets, lambda o: o < 256), address))
         .when(value.rlike(r"^\d{4}-\d\d-\d\d$"), _date(value, "yyyy-MM-dd", key, reverse))

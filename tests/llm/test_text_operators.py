@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -236,6 +237,22 @@ def test_common_phone_and_date_formats_are_replaced(spark):
         assert [r.old for r in got if not r.n] == [r[0] for r in rows if r[0][4:].split(",")[0] in wrong]
 
 
+def test_accounts_and_dates_in_words_are_replaced(spark):
+    # Account numbers from public format examples; all else is made up for the test.
+    accounts = ["DE89 3704 0044 0532 0130 00", "DE89370400440532013000", "GB29 NWBK 6016 1331 9268 19", "FR1420041010050500013M02606", "NO93 8601 1117 947"]
+    dates = ["March 5, 2020", "May 31, 1984", "5 March 2020", "29 February 2020", "December 12, 1999"]
+    wrong = ["DE88 3704 0044 0532 0130 00", "February 30, 2020", "31 June 2021", "March 5, 1850", "AB12 CD34", "May 2020", "SKU AB12 3456 7890 XY"]
+    rows = [(f"{lead}{v}{tail}",) for v in accounts + dates + wrong for lead, tail in (("", ""), ("paid from ", ", THEN CLOSED"), ("(", " TODAY"))]
+    once = spark.createDataFrame(rows, "old string").select("old", pseudonymized(F.col("old"), F.lit("key")).alias("p")).select("old", "p.*")
+    got = once.select("*", pseudonymized(F.col("text"), F.lit("key"), True)["text"].alias("back")).collect()
+    assert [r.back for r in got] == [r.old for r in got]
+    assert [r.old for r in got if not r.n_private] == [r[0] for r in rows if any(w in r[0] for w in wrong)]
+    for r in got:
+        for account in re.findall(r"[A-Z]{2}\d\d ?[A-Z\d]{4}[A-Z\d ]*\d", r.text if r.n_private else ""):
+            plain = account.replace(" ", "")
+            assert int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+
+
 def test_no_plan_shows_the_secret_key(spark, tiny_dir):
     spark.conf.set(jobs.PSEUDONYM_SECRET, "made-up-key")
     try:
