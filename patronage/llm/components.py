@@ -15,12 +15,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     node to the smallest node they can see, first the larger ones, then the smaller ones, until
     each component is a star around its smallest node. Each step is written out, so a lost
     executor costs no earlier step; the number of steps grows with the logarithm of the longest
-    path.
+    path. Tables of nodes grow with the graph, so joins shuffle them and never broadcast them.
     """
     edges = materialize(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     state = _state(edges)
     while True:
-        edges = materialize(_star(_star(edges, larger=True), larger=False))
+        edges = materialize(_star(materialize(_star(edges, larger=True)), larger=False))
         after = _state(edges)
         if after == state:
             break
@@ -43,7 +43,7 @@ def _star(edges: DataFrame, larger: bool) -> DataFrame:
     else:
         seen = edges.select(F.col("a").alias("node"), F.col("b").alias("next"))
     smallest = seen.groupBy("node").agg(F.min("next").alias("low")).select("node", F.least("node", "low").alias("low"))
-    moved = seen.join(smallest, "node")
+    moved = seen.join(smallest.hint("merge"), "node")
     if larger:
         moved = moved.where("next > node")
         links = moved.select(F.col("next").alias("a"), F.col("low").alias("b"))

@@ -8,7 +8,8 @@ in at most one bit, so the anchor nearest to one of them lies within two bits of
 fingerprint is looked up at its nearest anchors and stored at all anchors within two bits.
 
 Equal fingerprints are merged before any join, so a text with very many copies is one entry, and
-a fingerprint's links are bounded by geometry, not by the number of documents.
+a fingerprint's links are bounded by geometry, not by the number of documents. Tables of
+fingerprints grow with the documents, so joins shuffle them and never broadcast them.
 """
 
 from __future__ import annotations
@@ -87,7 +88,7 @@ def linked_fingerprints(fingerprints: DataFrame, max_distance: int = 3) -> DataF
     seekers = _at_anchors(fingerprints, "sought", True)
     stored = _at_anchors(fingerprints, "found", False)
     close = F.expr(f"sought != found AND bit_count(sought ^ found) <= {max_distance}")
-    pairs = seekers.join(stored, (seekers["anchor"] == stored["anchor"]) & close)
+    pairs = seekers.join(stored.hint("merge"), (seekers["anchor"] == stored["anchor"]) & close)
     return pairs.select(F.least("sought", "found").alias("a"), F.greatest("sought", "found").alias("b")).distinct()
 
 
@@ -102,9 +103,9 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_dist
     prints = materialize(documents.select("doc_id", simhash_fingerprint(F.col("text"), shingle_words).alias("fingerprint")))
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest")))
     roots = connected_components(linked_fingerprints(distinct.select("fingerprint"), max_distance))
-    rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+    rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint").hint("merge"), "fingerprint", "left").select(
         "fingerprint", "smallest", F.coalesce("component", "fingerprint").alias("component")
     )
     smallest = rooted.groupBy("component").agg(F.min("smallest").alias("component_id"))
-    groups = rooted.join(smallest, "component").select("fingerprint", "component_id")
-    return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    groups = rooted.join(smallest.hint("merge"), "component").select("fingerprint", "component_id")
+    return prints.join(groups.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")

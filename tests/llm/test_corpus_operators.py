@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from patronage.llm.components import connected_components
+from patronage.llm.components import _star, connected_components
 from patronage.llm.line_dedup import drop_repeated_passages
 from patronage.llm.packing import best_two_fit, pack_pieces, tokenize_pieces
 from patronage.llm.simhash import linked_fingerprints, near_duplicate_groups
@@ -53,6 +53,17 @@ def test_near_duplicate_groups_of_odd_rows(spark):
     assert len(got) == len(rows) and groups == {5: 3, 3: 3, 9: 3, 7: 7, 8: 7, 2: 2, None: None}
 
 
+def test_near_duplicate_joins_broadcast_no_table_that_grows(spark, tiny_dir):
+    """Small tables as here would be broadcast if the joins let Spark choose."""
+    numbers, docs = spark.range(20), spark.read.parquet(f"{tiny_dir}/documents.parquet")
+    edges = numbers.select((F.col("id") + 1).alias("a"), F.col("id").alias("b"))
+    made = {"links": linked_fingerprints(numbers.withColumnRenamed("id", "fingerprint")), "larger": _star(edges, True),
+            "smaller": _star(edges, False), "groups": near_duplicate_groups(docs)}
+    for name, table in made.items():
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan, name
+
+
 def test_repeated_passages_go_and_first_places_stay(spark):
     passage = "".join(f"Clause number {i} of the passage speaks about matter {i * 7}, " for i in range(8))
     rows = [(1, "An opening of its own. " + passage + "and an end."), (2, "Other words stand here. " + passage + "More of them follow."),
