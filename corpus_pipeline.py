@@ -43,7 +43,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     rank = F.struct(F.col("doc.doc_id").isNull().alias("no_id"), F.col("doc.doc_id").alias("id"), "row_key")
     groups = near_duplicate_groups(keyed.select(rank.alias("doc_id"), F.col("doc.text").alias("text")))
     kept = groups.where("doc_id = component_id").select("doc_id.row_key")
-    return keyed.join(kept, "row_key", "left_semi").select("doc.*")
+    return keyed.join(kept.hint("merge"), "row_key", "left_semi").select("doc.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

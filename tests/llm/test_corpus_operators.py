@@ -192,6 +192,7 @@ def test_only_near_duplicates_leave_the_pipeline(spark, tiny_dir):
     docs = spark.createDataFrame([(*r, "en", "s", 0) for r in rows], DOCS)
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, tiny_dir)
     assert kept.columns == docs.columns
+    assert "Broadcast" not in kept._jdf.queryExecution().executedPlan().toString()  # the kept rows grow with the documents
     assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted((i or 0, t) for i, t in [*rows[:4], (8, copied)])
 
 
