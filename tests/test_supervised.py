@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from patronage import session
 from patronage.operators import features as feat
 from patronage.operators import supervised as sup
 
@@ -108,3 +109,13 @@ def test_out_of_time_targets_never_pass_the_validation_date(spark):
     assert sets["train"].clv_90d == 20.0 and sets["validation"].clv_90d == 40.0
     with pytest.raises(ValueError):
         feat.snapshot_targets(clean, "2011-06-30", -1)
+
+
+def test_training_rows_are_spread_over_all_cores(spark, monkeypatch):
+    monkeypatch.setattr(session, "FEWEST_ROWS", 20)
+    monkeypatch.setattr(session, "MOST_ROWS", 100)
+    cores, seen = spark.sparkContext.defaultParallelism, []
+    monkeypatch.setattr(sup.GBTRegressor, "fit", lambda self, X: seen.append(X.rdd.getNumPartitions()))
+    for n in (10, 50, 20 * cores, 100 * cores + 1):
+        sup.train_clv_regressor(_planted(spark, n))
+    assert seen == [1, 3, cores, 2 * cores]
