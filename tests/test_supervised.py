@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from patronage import session
 from patronage.operators import features as feat
+from patronage.operators import segmentation as seg
 from patronage.operators import supervised as sup
 
 
@@ -119,3 +120,14 @@ def test_training_rows_are_spread_over_all_cores(spark, monkeypatch):
     for n in (10, 50, 20 * cores, 100 * cores + 1):
         sup.train_clv_regressor(_planted(spark, n))
     assert seen == [1, 3, cores, 2 * cores]
+
+
+def test_kmeans_fits_read_spread_rows_that_are_not_cached_twice(spark, monkeypatch):
+    monkeypatch.setattr(session, "FEWEST_ROWS", 20)
+    fit, seen = seg.kmeans_fit, []
+    monkeypatch.setattr(seg, "kmeans_fit", lambda X, *args: seen.append((X.rdd.getNumPartitions(), X.storageLevel.useMemory)) or fit(X, *args))
+    X = seg.assemble(spark.range(0, 60, 1, 1), ["id"])
+    sweep = seg.kmeans_sweep(X, (3, 2)).collect()
+    best = seg.best_of_kmeans(X, 2, [1, 2])
+    assert seen == [(3, False)] * 4
+    assert [r.k for r in sweep] == [3, 2] and best.summary.trainingCost == pytest.approx(2 * sum((i - 14.5) ** 2 for i in range(30)))
