@@ -112,6 +112,18 @@ def test_out_of_time_targets_never_pass_the_validation_date(spark):
         feat.snapshot_targets(clean, "2011-06-30", -1)
 
 
+def test_outcomes_read_the_lines_once_for_all_snapshots(spark):
+    rows = [("c", "i1", "A", 1, dt.datetime(2011, 3, 1), 10.0), ("c", "i2", "A", 1, dt.datetime(2011, 5, 2), 20.0),
+            ("c", "i3", "A", 1, dt.datetime(2011, 6, 1), 40.0), ("d", "i4", "A", 1, dt.datetime(2011, 3, 1), 5.0)]
+    clean = spark.createDataFrame(rows, "customer_id string, invoice_no string, stock_code string, quantity bigint, invoice_date timestamp_ntz, total_sales double")
+    sets = feat.out_of_time_sets(clean, "2011-05-03", 90, 60, training_snapshot="2011-03-05")
+    found = {(r.split, r.customer_id): (r.frequency, r.future_purchases, r.clv_90d, r.churn_90d) for r in sets.collect()}
+    assert found == {("train", "c"): (1, 1, 20.0, 0), ("train", "d"): (1, 0, 0.0, 1),
+                     ("validation", "c"): (2, 1, 40.0, 0), ("validation", "d"): (1, 0, 0.0, 1)}
+    reads = sets._jdf.queryExecution().optimizedPlan().collectLeaves().size()
+    assert reads == 4  # invoices, products, first purchases and outcomes
+
+
 def test_training_rows_are_spread_over_all_cores(spark, monkeypatch):
     monkeypatch.setattr(session, "FEWEST_ROWS", 20)
     monkeypatch.setattr(session, "MOST_ROWS", 100)
