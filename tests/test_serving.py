@@ -1,6 +1,7 @@
 """Promotion of trained runs, publishing of result files, and the champion against the newest run."""
 
 import datetime as dt
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from patronage.operators import features as feat
 from patronage.operators import publishing, registry
 from patronage.operators import supervised as sup
 from patronage.plans import common, models, serving
+from patronage.session import remembered, side_by_side
 
 DAY = dt.datetime(2012, 7, 1)
 
@@ -129,3 +131,29 @@ def test_champion_and_newest_run_are_judged_on_the_same_customers(spark, tiny_di
     sup.save_model_run(spark, str(lasting / "models"), _run("20990101000000"))
     registry.record_decision(spark, str(lasting / "models"), "20990101000000", True)
     assert models.challenger_evaluation(spark, tiny_dir).count() == 0
+
+
+def _meeting(monkeypatch, *steps):
+    """Each of the steps waits until the others have begun as well."""
+    all_begun = threading.Barrier(len(steps))
+
+    def waiting(step):
+        def run(*args, **kwargs):
+            all_begun.wait(60)
+            return step(*args, **kwargs)
+        return run
+
+    for module, name in steps:
+        monkeypatch.setattr(module, name, waiting(getattr(module, name)))
+
+
+def test_training_run_fits_segments_and_forecasts_side_by_side(spark, tiny_dir, monkeypatch):
+    _meeting(monkeypatch, (models.seg, "kmeans_segments"), (models.btyd, "fit_bgnbd"), (models.btyd, "fit_gamma_gamma"))
+    row = models.clv_training_run(spark, tiny_dir, boosted=False).first()
+    assert row.segments >= 2 and row.customers == spark.read.parquet(f"{row.output_dir}/clv_predictions").count() > 0
+
+
+def test_steps_side_by_side_share_what_one_of_them_builds(spark, tiny_dir):
+    built = []
+    asked = side_by_side(lambda _: remembered(spark, "made up for the test", [tiny_dir], lambda: built.append(1) or threading.Event().wait(0.5) or len(built)), range(4))
+    assert asked == [1, 1, 1, 1]
