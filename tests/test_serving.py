@@ -153,6 +153,11 @@ def test_training_run_fits_segments_and_forecasts_side_by_side(spark, tiny_dir,
     assert row.segments >= 2 and row.customers == spark.read.parquet(f"{row.output_dir}/clv_predictions").count() > 0
 
 
+def test_served_files_are_made_side_by_side(spark, tiny_dir, lasting, short_training, monkeypatch):
+    _meeting(monkeypatch, (serving.models, "champion_models"), (serving.segments, "kmeans_segments"), (serving.decisions, "recommendations"))
+    assert serving.publish_serving_files(spark, tiny_dir).count() == 6
+
+
 def test_steps_side_by_side_share_what_one_of_them_builds(spark, tiny_dir):
     built = []
     asked = side_by_side(lambda _: remembered(spark, "made up for the test", [tiny_dir], lambda: built.append(1) or threading.Event().wait(0.5) or len(built)), range(4))
