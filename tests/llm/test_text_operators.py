@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -15,7 +16,7 @@ from patronage.llm.licence_notices import NOTICES, PHRASES
 from patronage.llm.licence_scan import NoticeAutomaton, licence_matches
 from patronage.llm.pseudonyms import pseudonymized, with_secret
 from patronage.llm.syncmers import anchor_fingerprint, fingerprint_text, likeness, syncmer_anchors
-from patronage.llm.toxicity import fit_toxicity, toxicity_score, train_toxicity
+from patronage.llm.toxicity import _fit_svm, fit_toxicity, toxicity_score, train_toxicity
 from patronage.llm.words import plain_words
 
 ODD_TEXTS = [None, "", " \n\t", "a", "\u00e9\u00df \u4e2d\u6587", "%%% ... 123", "word " * 30_000]
@@ -38,6 +39,17 @@ def _toxic_corpus(n, seed):
     return [t.replace(" ", f" {rng.choice(INSULTS)} ", 1) if y else t for t, y in zip(texts, labels)], np.array(labels)
 
 
+def test_fitting_the_toxicity_machine_copies_no_whole_table():
+    rng = np.random.default_rng(1)
+    x = np.hstack([rng.normal(size=(60_000, 40)), np.ones((60_000, 1))])
+    y = np.where(x[:, 0] + rng.normal(size=len(x)) > 0, 1.0, -1.0)
+    tracemalloc.start()
+    w = _fit_svm(x, y, np.ones(len(x)), 0.3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < x.nbytes / 2 and np.mean((x @ w > 0) == (y > 0)) > 0.7
+
+
 def test_toxicity_finds_held_out_and_altered_insults(spark):
     texts, labels = _toxic_corpus(400, 1)
     model = fit_toxicity([t.encode() for t in texts], labels)
