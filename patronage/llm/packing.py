@@ -8,20 +8,22 @@ which costs at most about one unfilled sequence per group.
 
 from __future__ import annotations
 
+import string
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from patronage.llm.words import utf8_values
-
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 300_000
+PART_BYTES = 4 << 20  # texts are tokenized in parts of about this size
+MARKS = string.punctuation.encode()
 LATIN_END = "\u0250"  # letters before it are composed and have simple lower cases
 
 # Byte-level vocabularies write printable bytes as themselves and the others as characters from 256 on.
@@ -32,47 +34,64 @@ _BYTE_CHARACTERS = {b: 256 + i for i, b in enumerate(_UNPRINTABLE)}
 class WordwiseTokenizer:
     """Token ids of texts as little-endian 32-bit numbers, remembering the ids of each word.
 
-    Valid for byte-level tokenizers that lower-case, drop white space and never join words or
-    split letters, as the result is then that of the words one by one. Words of plain Latin
-    letters go to the merge rules directly, which skips the costly general preparation. Strings
-    of special tokens in a text are ordinary text.
+    Valid for byte-level tokenizers that lower-case, drop white space, never join words or split
+    letters, and keep marks after letters apart from them, as the result is then that of the words
+    one by one. Words of plain Latin letters go to the merge rules directly, which skips the costly
+    general preparation. Strings of special tokens in a text are ordinary text.
     """
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.model = self.tokenizer.model
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [text.replace("\n", " ").split(" ") for text in texts]
+        self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}  # words known before; those that come again are kept
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text; each different word is looked up once. Null texts are empty."""
+        lines = pc.replace_substring(texts.cast(pa.binary()).fill_null(b""), b"\n", b" ")
+        split = pc.split_pattern(lines, b" ")
+        words = split.flatten().dictionary_encode()
+        ids = pa.array(self._word_ids(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.binary()).take(words.indices)
+        ends = np.frombuffer(ids.buffers()[1], np.int32)[split.offsets.to_numpy()].tolist()
+        data = memoryview(ids.buffers()[2] or b"")
+        return [bytes(data[start:end]) for start, end in zip(ends, ends[1:])]
+
+    def _word_ids(self, words: list[bytes]) -> list[bytes]:
         if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        known = self.known
-        cut = [(word, *_stem(word)) for word in set().union(*split).difference(known)]
-        fresh = {part for _, *parts in cut for part in parts}.difference(known)
+            self.older, self.known = self.known, {}
+        known, older = self.known, self.older
+        fresh = set(words).difference(known)
+        again = fresh.intersection(older)
+        known.update((word, older[word]) for word in again)
         others = []
-        for word in fresh:
-            lower = word.lower()
-            if not (word.isalpha() and lower.isalpha() and (word.isascii() or max(word) < LATIN_END)):
+        for word in fresh - again:
+            stem = word.rstrip(MARKS)
+            text = stem.decode("utf-8", "replace")
+            if not _is_plain(text):
                 others.append(word)
                 continue
-            if not word.isascii():
-                lower = lower.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
-            known[word] = array("I", [token.id for token in self.model.tokenize(lower)]).tobytes()
-        for word, encoded in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
-            known[word] = np.array(encoded.ids, "<u4").tobytes()
-        known.update((word, known[stem] + known[tail]) for word, stem, tail in cut)
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+            ids = known.get(stem) or older.get(stem) or self._plain_ids(text.lower())
+            known[stem] = ids
+            if tail := word[len(stem) :]:
+                if tail not in known:
+                    known[tail] = self._ids([tail])[0]
+                known[word] = ids + known[tail]
+        known.update(zip(others, self._ids(others)))
+        return [known[word] for word in words]
 
+    def _plain_ids(self, word: str) -> bytes:
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+        return array("I", [token.id for token in self.tokenizer.model.tokenize(word)]).tobytes()
 
-def _stem(word: str) -> tuple[str, str]:
-    """A word as letters and closing marks, if it is that, so that both are tokenized only once.
+    def _ids(self, words: list[bytes]) -> list[bytes]:
+        texts = [word.decode("utf-8", "replace") for word in words]
+        return [np.array(found.ids, "<u4").tobytes() for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    Some letters become a letter and a mark when lower-cased; such a mark would join the closing ones.
-    """
-    stem = word.rstrip(".,;:!?")
-    return (stem, word[len(stem) :]) if stem.isalpha() and stem.lower().isalpha() else (word, "")
+
+def _is_plain(word: str) -> bool:
+    """Whether a word has only Latin letters, also when lower-cased: some become a letter and a mark."""
+    return word.isalpha() and (word.isascii() or (max(word) < LATIN_END and word.lower().isalpha()))
 
 
 @lru_cache(maxsize=1)
@@ -98,12 +117,11 @@ def tokenize_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = 4
         tokenizer = _tokenizer(definition.value)
         for batch in batches:
             texts = batch.column(1)
-            at = 0
-            while at < len(texts):  # bounded parts of the batch, by the size of their texts
-                part = texts.slice(at, 256)
-                raws = utf8_values(part)
+            at, step = 0, max(1, PART_BYTES * len(texts) // max(1, texts.nbytes))
+            while at < len(texts):
+                part = texts.slice(at, step)
                 rows = [[], [], [], []]
-                for i, ids in enumerate(tokenizer.encode([raw.decode("utf-8", "replace") for raw in raws])):
+                for i, ids in enumerate(tokenizer.encode(part)):
                     ids += end
                     for piece, start in enumerate(range(0, len(ids), width)):
                         for column, value in zip(rows, (at + i, piece, start // 4, ids[start : start + width])):

@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -12,6 +13,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from patronage.llm.components import _star, connected_components
 from patronage.llm.line_dedup import drop_repeated_passages
+from patronage.llm import packing
 from patronage.llm.packing import best_two_fit, pack_pieces, tokenize_pieces
 from patronage.llm.simhash import linked_fingerprints, near_duplicate_groups
 from patronage.llm.url_templates import judge_urls
@@ -172,6 +174,19 @@ def test_pieces_hold_the_tokenizers_ids(spark, sf_dir):
         assert all(r.length == 256 for r in own[:-1]) and zlib.crc32(bytes(own[0].ids)) == zlib.crc32(ids[:256].tobytes())
 
 
+def test_each_word_is_tokenized_once_whatever_marks_follow(monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED_WORDS", 5)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        plain = Tokenizer.from_str(definition := f.read())
+    words = packing.WordwiseTokenizer(definition)
+    tokenized, plain_ids = [], words._plain_ids
+    monkeypatch.setattr(words, "_plain_ids", lambda word: tokenized.append(word) or plain_ids(word))
+    for texts in (["stone&&& stone### Stone,", None], ["stone river\u20ac. \u20ac.", ""], ["r\u00edo$ stone_"]):
+        ids = [np.array(plain.encode(t or "", add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+        assert words.encode(pa.array(texts, pa.string())) == ids
+    assert sorted(tokenized) == ["r\u00edo", "stone", "stone"]  # once for each way of writing it
+
+
 def test_url_rules_and_templates(spark):
     rules = {"com/": "allow", "bad.com/x/": "block"}
     urls = [None, "no scheme", "http://A.Com/q?x#y", "https://www.bad.com/x/1", "http://bad.com/y", "ftp://notbad.org", "http://notcom/a://b"]
